@@ -116,7 +116,7 @@ FROM d JOIN delivered USING (_version) GROUP BY d._version
 """
 
 REPLAYED_VERSIONS_SQL = """
-WITH g AS (SELECT _version, count(*) AS c FROM registry_changes GROUP BY ALL)
+WITH g AS (SELECT *, count(*) AS c FROM registry_changes GROUP BY ALL)
 SELECT _version, sum(c) AS n_rows, count(*) AS n_distinct, sum(c) - count(*) AS n_repeated
 FROM g GROUP BY _version HAVING sum(c) > count(*)
 """
