@@ -54,3 +54,28 @@ def registry_as_of_version(spark: SparkSession, warehouse: str, version: int | N
 def stale_overwrites(spark: SparkSession, warehouse: str) -> DataFrame:
     """Updates where an older source record overwrote a newer one."""
     return C.stale_overwrites(change_log(spark, warehouse))
+
+
+# Plain SQL (DuckDB dialect) stating what the reports below compute, over the tables as views.
+
+CHANGE_COUNTS_BY_VERSION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM registry_changes),
+     delivered AS (SELECT _version, count(*) AS n_delivered FROM registry_changes GROUP BY _version)
+SELECT d._version,
+       count(*) FILTER (WHERE _action = 'INSERT' AND NOT _is_update) AS n_inserts,
+       count(*) FILTER (WHERE _action = 'INSERT' AND _is_update) AS n_updates,
+       count(*) FILTER (WHERE _action = 'DELETE') AS n_deletes,
+       count(DISTINCT _row_id) AS n_rows_touched,
+       any_value(n_delivered) AS n_delivered
+FROM d JOIN delivered USING (_version) GROUP BY d._version
+"""
+
+REPLAYED_VERSIONS_SQL = """
+WITH g AS (SELECT *, count(*) AS c FROM registry_changes GROUP BY ALL)
+SELECT _version, sum(c) AS n_rows, count(*) AS n_distinct, sum(c) - count(*) AS n_repeated
+FROM g GROUP BY _version HAVING sum(c) > count(*)
+"""
+
+CHANGE_FEED_POST_IMAGES_SQL = """
+SELECT DISTINCT * FROM registry_changes WHERE _action = 'INSERT'
+"""

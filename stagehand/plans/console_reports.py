@@ -171,3 +171,13 @@ def generate_sql_batch(spark: SparkSession, warehouse: str) -> DataFrame:
     return recorded_completions(inputs, replies_log(spark, warehouse)).select(
         "session_id", "turn", "response", "model_error"
     )
+
+
+# Plain SQL (DuckDB dialect) stating what the reports below compute, over the tables as views.
+
+SCHEMA_TEXT_SQL = """
+WITH c AS (SELECT DISTINCT table_name, position, column_name, data_type FROM column_catalog)
+SELECT table_name, count(*) AS n_columns,
+       string_agg(column_name || ' (' || data_type || ')', chr(10) ORDER BY position) AS schema_text
+FROM c GROUP BY table_name
+"""

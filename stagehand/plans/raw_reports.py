@@ -162,3 +162,19 @@ def raw_merge_actions(spark: SparkSession, warehouse: str, now: dt.datetime | No
     )
     action = F.when(F.col("n_raw_rows") == 0, "insert").when(F.col("_diff") == 1, "update").otherwise("keep")
     return per.select("file_name", action.alias("action"), "n_raw_rows")
+
+
+# Plain SQL (DuckDB dialect) stating what the reports below compute, over the tables as views.
+
+RAW_DUPLICATE_ROWS_SQL = """
+SELECT file_name, s3_last_modified, load_timestamp, raw_data, count(*) AS n_copies
+FROM raw_docs GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LOAD_FRESHNESS_SQL = """
+SELECT load_timestamp, count(*) AS n_rows, count(DISTINCT file_name) AS n_files,
+       min((epoch_us(load_timestamp) - epoch_us(s3_last_modified)) / 1e6) AS min_lag_seconds,
+       max((epoch_us(load_timestamp) - epoch_us(s3_last_modified)) / 1e6) AS max_lag_seconds,
+       avg((epoch_us(load_timestamp) - epoch_us(s3_last_modified)) / 1e6) AS avg_lag_seconds
+FROM raw_docs GROUP BY load_timestamp
+"""

@@ -1,136 +1,38 @@
-"""Plain SQL statements of what several reports compute, over the tables as views.
+"""Index of the plain-SQL statements that state what several reports compute.
 
-They state the reports' results independently of the DataFrame code (standard
-SQL with DuckDB's functions) so tests can compare the two on the same tables.
+Each statement lives beside its report's code; this maps report names to them.
 """
 
-REGISTERED_AFTER_2020_SQL = """
-SELECT * FROM registry WHERE registration_date > DATE '2020-01-01'
-"""
-
-UPDATED_ROWS_SQL = """
-SELECT * FROM registry WHERE updated_at IS NOT NULL
-"""
-
-REGISTRY_STATUS_SUMMARY_SQL = """
-SELECT status, business_type_slug, count(*) AS n_rows,
-       count(*) FILTER (WHERE verified) AS n_verified,
-       count(*) FILTER (WHERE NOT verified) AS n_unverified,
-       count(*) FILTER (WHERE verified IS NULL) AS n_verified_null,
-       count(email) AS n_email, count(phone_number) AS n_phone
-FROM registry GROUP BY status, business_type_slug
-"""
-
-REGISTRATIONS_BY_YEAR_SQL = """
-SELECT CAST(year(registration_date) AS INTEGER) AS year, count(*) AS n_rows,
-       count(*) FILTER (WHERE status = 'active') AS n_active,
-       count(DISTINCT registration_number) AS n_distinct_keys
-FROM registry GROUP BY 1
-"""
-
-DATASET_DISTRIBUTION_SQL = """
-SELECT dataset_id, count(*) AS n_rows,
-       count(*) / (SELECT count(*) FROM registry)::DOUBLE AS share,
-       count(DISTINCT entity_type) AS n_entity_types
-FROM registry GROUP BY dataset_id
-"""
-
-EMAIL_DOMAIN_COUNTS_SQL = """
-SELECT lower(trim(split_part(email, '@', -1))) AS domain, count(*) AS n_rows,
-       count(DISTINCT registration_number) AS n_businesses
-FROM registry WHERE email LIKE '%@%' GROUP BY 1
-"""
-
-STAGE_LISTING_SQL = """
-SELECT file_name, arg_max(size, upload_id) AS size, arg_max(last_modified, upload_id) AS last_modified
-FROM stage_uploads GROUP BY file_name
-"""
-
-UPLOAD_VOLUME_BY_DAY_SQL = """
-SELECT CAST(last_modified AS DATE) AS day, count(*) AS n_uploads, sum(size) AS n_bytes,
-       count(DISTINCT file_name) AS n_paths, count(*) FILTER (WHERE size = 0) AS n_empty
-FROM stage_uploads GROUP BY 1
-"""
-
-FILE_VERSION_HISTORY_SQL = """
-WITH v AS (
-  SELECT *, lag(last_modified) OVER (PARTITION BY file_name ORDER BY upload_id) AS prev FROM stage_uploads
+from stagehand.plans.registry_reports import (
+    REGISTERED_AFTER_2020_SQL,
+    UPDATED_ROWS_SQL,
+    REGISTRY_STATUS_SUMMARY_SQL,
+    REGISTRATIONS_BY_YEAR_SQL,
+    DATASET_DISTRIBUTION_SQL,
+    EMAIL_DOMAIN_COUNTS_SQL,
 )
-SELECT file_name, count(*) AS n_versions, min(upload_id) AS first_upload_id, max(upload_id) AS last_upload_id,
-       min(last_modified) AS min_last_modified, max(last_modified) AS max_last_modified,
-       count(*) FILTER (WHERE last_modified < prev) AS n_time_reversals,
-       count(*) FILTER (WHERE last_modified = prev) AS n_same_time
-FROM v GROUP BY file_name
-"""
-
-LATE_UPLOADS_SQL = """
-WITH h AS (
-  SELECT upload_id, file_name, last_modified,
-         max(last_modified) OVER (ORDER BY upload_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
-  FROM stage_uploads
+from stagehand.plans.stage_reports import (
+    STAGE_LISTING_SQL,
+    UPLOAD_VOLUME_BY_DAY_SQL,
+    FILE_VERSION_HISTORY_SQL,
+    LATE_UPLOADS_SQL,
+)
+from stagehand.plans.task_reports import (
+    TASK_RUN_SUMMARY_SQL,
+    TASK_HISTORY_SQL,
+)
+from stagehand.plans.raw_reports import (
+    RAW_DUPLICATE_ROWS_SQL,
+    LOAD_FRESHNESS_SQL,
+)
+from stagehand.plans.change_reports import (
+    CHANGE_COUNTS_BY_VERSION_SQL,
+    REPLAYED_VERSIONS_SQL,
+    CHANGE_FEED_POST_IMAGES_SQL,
+)
+from stagehand.plans.console_reports import (
+    SCHEMA_TEXT_SQL,
 )
-SELECT upload_id, file_name, last_modified, high_water,
-       CAST(floor((epoch_us(high_water) - epoch_us(last_modified)) / 1000000) AS BIGINT) AS lag_seconds
-FROM h WHERE last_modified < high_water - INTERVAL 7 DAY
-"""
-
-TASK_RUN_SUMMARY_SQL = """
-SELECT name, count(*) AS n_runs,
-       count(*) FILTER (WHERE state = 'SUCCEEDED') AS n_succeeded,
-       count(*) FILTER (WHERE state = 'FAILED') AS n_failed,
-       count(*) FILTER (WHERE state = 'SKIPPED') AS n_skipped,
-       coalesce(sum(n_inserted), 0) AS rows_inserted, coalesce(sum(n_updated), 0) AS rows_updated,
-       avg((epoch_us(completed_time) - epoch_us(query_start_time)) / 1e6) AS avg_duration_s,
-       max((epoch_us(completed_time) - epoch_us(query_start_time)) / 1e6) AS max_duration_s
-FROM task_runs GROUP BY name
-"""
-
-TASK_HISTORY_SQL = """
-SELECT row_number() OVER (ORDER BY scheduled_time DESC, run_id DESC) AS position, *
-FROM task_runs
-"""
-
-RAW_DUPLICATE_ROWS_SQL = """
-SELECT file_name, s3_last_modified, load_timestamp, raw_data, count(*) AS n_copies
-FROM raw_docs GROUP BY ALL HAVING count(*) >= 2
-"""
-
-LOAD_FRESHNESS_SQL = """
-SELECT load_timestamp, count(*) AS n_rows, count(DISTINCT file_name) AS n_files,
-       min((epoch_us(load_timestamp) - epoch_us(s3_last_modified)) / 1e6) AS min_lag_seconds,
-       max((epoch_us(load_timestamp) - epoch_us(s3_last_modified)) / 1e6) AS max_lag_seconds,
-       avg((epoch_us(load_timestamp) - epoch_us(s3_last_modified)) / 1e6) AS avg_lag_seconds
-FROM raw_docs GROUP BY load_timestamp
-"""
-
-CHANGE_COUNTS_BY_VERSION_SQL = """
-WITH d AS (SELECT DISTINCT * FROM registry_changes),
-     delivered AS (SELECT _version, count(*) AS n_delivered FROM registry_changes GROUP BY _version)
-SELECT d._version,
-       count(*) FILTER (WHERE _action = 'INSERT' AND NOT _is_update) AS n_inserts,
-       count(*) FILTER (WHERE _action = 'INSERT' AND _is_update) AS n_updates,
-       count(*) FILTER (WHERE _action = 'DELETE') AS n_deletes,
-       count(DISTINCT _row_id) AS n_rows_touched,
-       any_value(n_delivered) AS n_delivered
-FROM d JOIN delivered USING (_version) GROUP BY d._version
-"""
-
-REPLAYED_VERSIONS_SQL = """
-WITH g AS (SELECT *, count(*) AS c FROM registry_changes GROUP BY ALL)
-SELECT _version, sum(c) AS n_rows, count(*) AS n_distinct, sum(c) - count(*) AS n_repeated
-FROM g GROUP BY _version HAVING sum(c) > count(*)
-"""
-
-CHANGE_FEED_POST_IMAGES_SQL = """
-SELECT DISTINCT * FROM registry_changes WHERE _action = 'INSERT'
-"""
-
-SCHEMA_TEXT_SQL = """
-WITH c AS (SELECT DISTINCT table_name, position, column_name, data_type FROM column_catalog)
-SELECT table_name, count(*) AS n_columns,
-       string_agg(column_name || ' (' || data_type || ')', chr(10) ORDER BY position) AS schema_text
-FROM c GROUP BY table_name
-"""
 
 BY_QUERY = {
     "registered_after_2020": REGISTERED_AFTER_2020_SQL,

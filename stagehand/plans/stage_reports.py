@@ -181,3 +181,39 @@ def key_inventory(docs: DataFrame) -> DataFrame:
 def document_key_inventory(spark: SparkSession, warehouse: str) -> DataFrame:
     """Which top-level and entity keys occur in staged documents, how often and with which JSON types."""
     return key_inventory(S.upload_documents(uploads_log(spark, warehouse)))
+
+
+# Plain SQL (DuckDB dialect) stating what the reports below compute, over the tables as views.
+
+STAGE_LISTING_SQL = """
+SELECT file_name, arg_max(size, upload_id) AS size, arg_max(last_modified, upload_id) AS last_modified
+FROM stage_uploads GROUP BY file_name
+"""
+
+UPLOAD_VOLUME_BY_DAY_SQL = """
+SELECT CAST(last_modified AS DATE) AS day, count(*) AS n_uploads, sum(size) AS n_bytes,
+       count(DISTINCT file_name) AS n_paths, count(*) FILTER (WHERE size = 0) AS n_empty
+FROM stage_uploads GROUP BY 1
+"""
+
+FILE_VERSION_HISTORY_SQL = """
+WITH v AS (
+  SELECT *, lag(last_modified) OVER (PARTITION BY file_name ORDER BY upload_id) AS prev FROM stage_uploads
+)
+SELECT file_name, count(*) AS n_versions, min(upload_id) AS first_upload_id, max(upload_id) AS last_upload_id,
+       min(last_modified) AS min_last_modified, max(last_modified) AS max_last_modified,
+       count(*) FILTER (WHERE last_modified < prev) AS n_time_reversals,
+       count(*) FILTER (WHERE last_modified = prev) AS n_same_time
+FROM v GROUP BY file_name
+"""
+
+LATE_UPLOADS_SQL = """
+WITH h AS (
+  SELECT upload_id, file_name, last_modified,
+         max(last_modified) OVER (ORDER BY upload_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+  FROM stage_uploads
+)
+SELECT upload_id, file_name, last_modified, high_water,
+       CAST(floor((epoch_us(high_water) - epoch_us(last_modified)) / 1000000) AS BIGINT) AS lag_seconds
+FROM h WHERE last_modified < high_water - INTERVAL 7 DAY
+"""

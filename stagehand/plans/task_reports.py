@@ -83,3 +83,22 @@ def task_run_summary(spark: SparkSession, warehouse: str) -> DataFrame:
         F.avg(duration).alias("avg_duration_s"),
         F.max(duration).alias("max_duration_s"),
     )
+
+
+# Plain SQL (DuckDB dialect) stating what the reports below compute, over the tables as views.
+
+TASK_RUN_SUMMARY_SQL = """
+SELECT name, count(*) AS n_runs,
+       count(*) FILTER (WHERE state = 'SUCCEEDED') AS n_succeeded,
+       count(*) FILTER (WHERE state = 'FAILED') AS n_failed,
+       count(*) FILTER (WHERE state = 'SKIPPED') AS n_skipped,
+       coalesce(sum(n_inserted), 0) AS rows_inserted, coalesce(sum(n_updated), 0) AS rows_updated,
+       avg((epoch_us(completed_time) - epoch_us(query_start_time)) / 1e6) AS avg_duration_s,
+       max((epoch_us(completed_time) - epoch_us(query_start_time)) / 1e6) AS max_duration_s
+FROM task_runs GROUP BY name
+"""
+
+TASK_HISTORY_SQL = """
+SELECT row_number() OVER (ORDER BY scheduled_time DESC, run_id DESC) AS position, *
+FROM task_runs
+"""
