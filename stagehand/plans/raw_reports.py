@@ -14,13 +14,18 @@ from stagehand.operators.upsert import merge_files
 from stagehand.plans.stage_reports import stage_now, uploads_log
 from stagehand.schemas import CURATED_COLUMNS, DOCUMENT_COLUMNS, RAW_COLUMNS
 from stagehand.sources import stage as S
-from stagehand.sources.tables import next_midnight, read_table, ts_literal
+from stagehand.sources.tables import next_midnight, read_table, spread, ts_literal
 
 
 def raw_table(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_table(spark, warehouse, "raw_docs").select(*RAW_COLUMNS)
 
 
+def raw_documents(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The raw table prepared for parsing every document: spread over all cores."""
+    return spread(raw_table(spark, warehouse))
+
+
 def with_doc(raw: DataFrame) -> DataFrame:
     """Add ``doc``: the raw_data text parsed as one JSON value (NULL if it is not)."""
     return raw.withColumn("doc", parse_one(F.col("raw_data")))
@@ -28,12 +33,12 @@ def with_doc(raw: DataFrame) -> DataFrame:
 
 def flatten_documents(spark: SparkSession, warehouse: str) -> DataFrame:
     """Raw object documents as file_name plus the 15 typed business columns."""
-    return flatten(with_doc(raw_table(spark, warehouse)), "doc", keep=["file_name"])
+    return flatten(with_doc(raw_documents(spark, warehouse)), "doc", keep=["file_name"])
 
 
 def cast_failures(spark: SparkSession, warehouse: str) -> DataFrame:
     """Present values that cannot be cast to their curated column type."""
-    return _cast_failures(with_doc(raw_table(spark, warehouse)), "doc", keep=["file_name"])
+    return _cast_failures(with_doc(raw_documents(spark, warehouse)), "doc", keep=["file_name"])
 
 
 def missing_key_reasons(raw: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def missing_key_reasons(raw: DataFrame) -> DataFrame:
 
 def documents_missing_key(spark: SparkSession, warehouse: str) -> DataFrame:
     """Raw documents with no usable registration number."""
-    m = missing_key_reasons(raw_table(spark, warehouse))
+    m = missing_key_reasons(raw_documents(spark, warehouse))
     return m.select("file_name", "s3_last_modified", "reason", "raw_data")
 
 
@@ -101,7 +106,7 @@ def bootstrap(raw: DataFrame, now: dt.datetime) -> DataFrame:
 def bootstrap_curated(spark: SparkSession, warehouse: str, now: dt.datetime | None = None) -> DataFrame:
     """The curated table as its first load from the raw table would build it."""
     raw = raw_table(spark, warehouse)
-    return bootstrap(raw, raw_now(raw, now)).select(*CURATED_COLUMNS)
+    return bootstrap(spread(raw), raw_now(raw, now)).select(*CURATED_COLUMNS)
 
 
 def bulk_load(uploads: DataFrame, raw: DataFrame, now: dt.datetime) -> DataFrame:
@@ -126,7 +131,7 @@ def bulk_load(uploads: DataFrame, raw: DataFrame, now: dt.datetime) -> DataFrame
 def bulk_load_stage(spark: SparkSession, warehouse: str, now: dt.datetime | None = None) -> DataFrame:
     """Documents of the current stage files that a bulk load would append to raw."""
     u = uploads_log(spark, warehouse)
-    return bulk_load(u, raw_table(spark, warehouse), stage_now(u, now))
+    return bulk_load(spread(u), raw_table(spark, warehouse), stage_now(u, now))
 
 
 def ingest_source(uploads: DataFrame, now: dt.datetime, days: int = 7) -> DataFrame:

@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from stagehand.functions.json_docs import is_object, json_kind
 from stagehand.operators.ordered import DEFAULT_SPAN, previous_in_group, running_max_before
 from stagehand.sources import stage as S
-from stagehand.sources.tables import next_midnight, read_table
+from stagehand.sources.tables import next_midnight, read_table, spread
 
 
 def uploads_log(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_table(spark, warehouse, "stage_uploads").select(*S.UPLOAD_COLUMNS)
 
 
+def upload_bodies(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The upload log prepared for parsing every body: spread over all cores."""
+    return spread(uploads_log(spark, warehouse))
+
+
 def stage_now(uploads: DataFrame, now: dt.datetime | None) -> dt.datetime:
     """The given time, or by default the midnight after the stage's latest modification."""
     if now is not None:
@@ -27,7 +32,7 @@ def stage_now(uploads: DataFrame, now: dt.datetime | None) -> dt.datetime:
 
 def stage_documents(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every upload's JSON documents with file, time and position."""
-    docs = S.upload_documents(uploads_log(spark, warehouse))
+    docs = S.upload_documents(upload_bodies(spark, warehouse))
     return docs.select(
         "upload_id", "file_name", "last_modified", "doc_index", F.to_json("doc").alias("document")
     )
@@ -35,7 +40,7 @@ def stage_documents(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def stage_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
     """Staged lines that are not valid JSON, with their 1-based line numbers."""
-    rej = S.upload_rejects(uploads_log(spark, warehouse))
+    rej = S.upload_rejects(upload_bodies(spark, warehouse))
     return rej.select("upload_id", "file_name", "line_no", "line")
 
 
@@ -99,7 +104,7 @@ def late_uploads(spark: SparkSession, warehouse: str, days: int = 7, span: int =
 
 def missed_content_changes(spark: SparkSession, warehouse: str, span: int = DEFAULT_SPAN) -> DataFrame:
     """Re-uploads with new content but an unchanged modification time."""
-    u = S.with_first_document(uploads_log(spark, warehouse)).select(
+    u = S.with_first_document(upload_bodies(spark, warehouse)).select(
         "upload_id", "file_name", "last_modified", F.to_json("doc").alias("doc_json")
     )
     paired = previous_in_group(u, ["file_name"], "upload_id", ["last_modified", "doc_json"], span=span)
@@ -126,7 +131,7 @@ def upload_volume_by_day(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def approx_distinct_businesses_by_day(spark: SparkSession, warehouse: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct registration numbers in staged documents per day."""
-    docs = S.upload_documents(uploads_log(spark, warehouse))
+    docs = S.upload_documents(upload_bodies(spark, warehouse))
     reg = F.variant_get(F.col("doc"), "$.registration_number", "variant")
     keyed = docs.where(is_object(F.col("doc")) & (json_kind(reg) == "string")).select(
         F.to_date("last_modified").alias("day"),
@@ -180,7 +185,7 @@ def key_inventory(docs: DataFrame) -> DataFrame:
 
 def document_key_inventory(spark: SparkSession, warehouse: str) -> DataFrame:
     """Which top-level and entity keys occur in staged documents, how often and with which JSON types."""
-    return key_inventory(S.upload_documents(uploads_log(spark, warehouse)))
+    return key_inventory(S.upload_documents(upload_bodies(spark, warehouse)))
 
 
 # Plain SQL (DuckDB dialect) stating what the reports below compute, over the tables as views.
