@@ -202,7 +202,9 @@ def _run_one(spark: SparkSession, sql: str, capped: bool, cap: int | None):
 # --------------------------------------------------------------- the turns
 
 
-def answer_turns(spark: SparkSession, warehouse: str, cap: int | None = DEFAULT_ROW_CAP) -> DataFrame:
+def answer_turns(
+    spark: SparkSession, warehouse: str, cap: int | None = DEFAULT_ROW_CAP, questions: DataFrame | None = None
+) -> DataFrame:
     """Every logged input with its routing, generated SQL, outcome, repair and memory flag.
 
     One row per distinct (session_id, turn). Columns include ``kind``,
@@ -212,7 +214,9 @@ def answer_turns(spark: SparkSession, warehouse: str, cap: int | None = DEFAULT_
     """
     catalog = column_catalog(spark, warehouse)
     schemas = schema_texts(catalog)
-    q = route(classify_inputs(questions_log(spark, warehouse)), schemas)
+    if questions is None:
+        questions = questions_log(spark, warehouse)
+    q = route(classify_inputs(questions.dropDuplicates(["session_id", "turn"])), schemas)
     replies = replies_log(spark, warehouse).withColumn("sql", T.extract_sql(F.col("reply")))
     r1 = replies.where(F.col("attempt") == 1).select(
         "session_id", "turn", F.col("reply").alias("response"), F.col("error").alias("model_error"), "sql"
