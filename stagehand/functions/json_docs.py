@@ -62,8 +62,13 @@ def json_kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True for a JSON object, false for anything else including NULL."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object, false for anything else including NULL.
+
+    Only an object casts to a struct; asking for one (absent) field avoids
+    walking the whole document, which describing its type would do.
+    """
+    probe = F.try_variant_get(v, "$", "struct<__is_object_probe:boolean>")
+    return F.coalesce(probe.isNotNull(), F.lit(False))
 
 
 def _parsed_lines(body: Column) -> Column:
