@@ -24,7 +24,7 @@ def _parse(text):
 
 
 def brute_documents(body):
-    """Reference splitting rule written directly in Python."""
+    """The splitting rule written directly in Python."""
     if body.strip():
         ok, v = _parse(body.strip())
         if ok:

@@ -11,7 +11,7 @@ from stagehand.plans import (
     change_reports,
     console_reports,
     raw_reports,
-    reference_sql,
+    report_sql,
     registry_reports,
     stage_reports,
     task_reports,
@@ -63,7 +63,7 @@ def duck(tables_dir):
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_report_matches_sql(spark, duck, tables_dir, name):
     got = REPORTS[name](spark, tables_dir)
-    expected = duck.execute(reference_sql.BY_QUERY[name]).fetchall()
+    expected = duck.execute(report_sql.BY_QUERY[name]).fetchall()
     cols = [d[0] for d in duck.description]
     assert cols == got.columns
     a = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
