@@ -107,3 +107,8 @@ def within_lookback(df: DataFrame, ts_col: str, now: dt.datetime, days: int = 7)
     """Rows with ``ts_col >= now - days`` (boundary kept, no upper bound)."""
     cutoff = ts_literal(now - dt.timedelta(days=days))
     return df.where(F.col(ts_col) >= cutoff)
+
+
+def list_stage(spark: SparkSession, root: str) -> DataFrame:
+    """The stage's file inventory read from storage: relative name, size and modification time."""
+    return read_stage(spark, root).select("file_name", "size", "last_modified")
