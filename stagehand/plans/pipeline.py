@@ -19,7 +19,8 @@ from stagehand.operators import changes as C
 from stagehand.operators.flatten import flatten
 from stagehand.operators.upsert import latest_per_key, merge_changed, merge_files, replicate
 from stagehand.plans.curation import change_rows
-from stagehand.plans.raw_reports import bootstrap, ingest_source, with_doc
+from stagehand.operators.flatten import cast_failures
+from stagehand.plans.raw_reports import bootstrap, ingest_source, missing_key_reasons, with_doc
 from stagehand.schemas import CURATED_COLUMNS, DOCUMENT_COLUMNS, KEY, RAW_COLUMNS
 from stagehand.sources.store import VersionedTable
 from stagehand.sources.tables import ts_literal
@@ -48,9 +49,18 @@ def refresh(
     if t.raw.latest() is None:
         t.raw.commit(-1, raw.select(*RAW_COLUMNS))
     if t.curated.latest() is None:
-        boot = bootstrap(t.raw.read(), now).withColumn(
+        first_raw = t.raw.read()
+        # Documents the bootstrap cannot take whole: values that fail their cast, and missing keys.
+        cast_failures(with_doc(first_raw), "doc", keep=["file_name", "s3_last_modified"]).write.mode(
+            "overwrite"
+        ).parquet(f"{root}/quarantine/bootstrap_cast_failures")
+        missing_key_reasons(first_raw).drop("doc").write.mode("overwrite").parquet(
+            f"{root}/quarantine/bootstrap_missing_key"
+        )
+        boot = bootstrap(first_raw, now).withColumn(
             "_row_id", F.format_string("r%016x", F.monotonically_increasing_id())
         )
+        # Version -1 marks where the curated change feed starts: changes begin after the bootstrap.
         t.curated.commit(-1, boot)
         t.analysis.commit(-1, boot.select(*CURATED_COLUMNS).limit(0))
     counts = {"raw": 0, "curated": 0, "analysis": 0}
@@ -69,6 +79,7 @@ def refresh(
     # raw to curated: the changed raw documents, one per key (newest file time, then name)
     docs = flatten(with_doc(t.raw.read(rv).join(raw_changes.select("file_name").distinct(), "file_name", "left_semi")),
                    "doc", keep=["s3_last_modified", "file_name"])
+    docs.where(F.col(KEY).isNull()).write.mode("overwrite").parquet(f"{root}/quarantine/null_key/v={rv}")
     source = latest_per_key(docs.where(F.col(KEY).isNotNull()), KEY, ["s3_last_modified", "file_name"])
     merged = merge_changed(t.curated.read(), source.select(*DOCUMENT_COLUMNS), stamp, extra=["_row_id"]).persist()
     cv = _next_version(t.curated)
