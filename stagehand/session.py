@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,13 +13,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep stream state write below it, so it must be
-    storage every executor can reach. It is read from the session; callers set
-    it (for example with ``SparkContext.setCheckpointDir``) before running them.
+    storage every executor can reach. It is read from the session. Only where it
+    is unset and the whole application is one local process does a fresh
+    temporary folder take its place; on a cluster an unset folder is an error.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         value = jdir.get() if jdir.isDefined() else None
+    if not value and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stagehand-"))
+        value = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running this job"
