@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import bpe, line_dedup, mixing, pii, simhash
+from stagehand.llm import bpe, chat_format, line_dedup, mixing, pii, simhash
 from stagehand.sources.tables import read_table
 
 #: The kinds whose spans depend on the text alone.
@@ -22,6 +22,25 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted and read back: its turns, and the text that a model learns to write."""
+    chats = chat_format.message_records(conversations).select(
+        "conv_id", chat_format.segments(chat_format.canonical_turns("record")).alias("segments")
+    )
+    chats = chats.withColumn("formatted", F.array_join("segments.text", ""))
+    learned = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: chat_format.unescaped(s["text"])), "")
+    turns = chat_format.parsed(F.col("formatted"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return chats.select("conv_id", turns.alias("turns"), learned.alias("learned"), "formatted").select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.char_length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Documents encoded and decoded again: number of tokens and digests of the ids and the decoded text."""
     encode, decode = bpe.tokenizer(spark)
