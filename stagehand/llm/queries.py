@@ -9,13 +9,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import bpe, chat_format, line_dedup, mixing, pii, simhash
+from stagehand.llm import bpe, chat_format, line_dedup, mixing, pii, quality, simhash, topk_search
 from stagehand.sources.tables import read_table
 
 #: The kinds whose spans depend on the text alone.
 PLAIN_KINDS = pii.KINDS[:4]
 
 
+def held_out() -> Column:
+    """Whether a document's labels are kept for measuring a model instead of training it."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.score("text", quality.learn(docs, labels)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    return topk_search.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that five or more of them share: line counts and a digest of what stays."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
