@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import bpe, chat_format, line_dedup, mixing, pii, quality, simhash, topk_search
+from stagehand.llm import bpe, chat_format, line_dedup, mixing, pii, quality, simhash, topk_search, toxicity
 from stagehand.sources.tables import read_table
 
 #: The kinds whose spans depend on the text alone.
@@ -29,6 +29,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score("text", *toxicity.learn(docs, labels)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     return topk_search.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
