@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import bpe, chat_format, line_dedup, mixing, pii, quality, simhash, topk_search, toxicity
+from stagehand.llm import bpe, chat_format, line_dedup, mixing, pii, quality, simhash, topk_search, toxicity, vector_dedup
 from stagehand.sources.tables import read_table
 
 #: The kinds whose spans depend on the text alone.
@@ -37,6 +37,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's near duplicates of the same label: their number and the smallest id among them."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     return topk_search.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
