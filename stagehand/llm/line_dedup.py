@@ -115,7 +115,8 @@ def drop_repeated_lines(
     runs = LineRuns(min_docs, fan_in)
     for part in range(batches):
         runs.add(lines.where(F.col("part") == part))
-    repeated = runs.counted().where(F.col("n_docs") >= min_docs)
+    # Read from a table, this side needs no grouping, so Spark can split the join at a line that fills much of the corpus.
+    repeated = stored(runs.counted().where(F.col("n_docs") >= min_docs), "repeated-lines")
     gone = (
         lines.join(repeated, "line")
         .where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))

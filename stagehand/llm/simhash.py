@@ -139,4 +139,5 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3) -> DataFrame:
     named = distinct.join(groups, F.col("first") == F.col("node"), "left").select(
         F.col("fingerprint").alias("_print"), F.coalesce("component", "first").alias("component_id")
     )
+    named = stored(named, "groups")  # so that the join below can be split at a fingerprint with very many copies
     return prints.join(named, F.col("fingerprint") == F.col("_print"), "left").drop("_print")
