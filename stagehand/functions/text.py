@@ -24,12 +24,11 @@ def extract_sql(reply: Column) -> Column:
     are not understood.
     """
     text = strip(F.replace(F.replace(reply, F.lit("```sql"), F.lit("")), F.lit("```"), F.lit("")))
-    to_semicolon = F.regexp_extract(text, r"(?i)(select[\s\S]+?;)", 1)
-    to_end = F.regexp_extract(text, r"(?i)(select[\s\S]+)", 1)
-    return (
-        F.when(to_semicolon != "", strip(to_semicolon))
-        .when(to_end != "", strip(to_end))
-    )
+    around = F.split(text, "(?i)select", 2)
+    statement = F.substr(text, F.char_length(around[0]) + 1)
+    # The word has six letters, one more character belongs to the statement whatever it is.
+    end = F.locate(";", statement, 8)
+    return F.when(F.size(around) == 2, strip(F.when(end > 0, F.left(statement, end)).otherwise(statement)))
 
 
 def memory_limit(memory_input: Column, default: int = 3) -> Column:

@@ -33,8 +33,6 @@ def conform(
     for field in schema.fields:
         if field.name in df.columns:
             c = F.col(field.name).try_cast(field.dataType)
-            if field.name in defaults:
-                c = F.coalesce(c, defaults[field.name])
         else:
             c = defaults.get(field.name, F.lit(None)).cast(field.dataType)
         cols.append(c.alias(field.name))

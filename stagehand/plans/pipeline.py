@@ -83,7 +83,7 @@ def refresh(
     source = latest_per_key(docs.where(F.col(KEY).isNotNull()), KEY, ["s3_last_modified", "file_name"])
     merged = merge_changed(t.curated.read(), source.select(*DOCUMENT_COLUMNS), stamp, extra=["_row_id"]).persist()
     cv = _next_version(t.curated)
-    new_id = F.format_string("i%d-%s", F.lit(cv), F.sha2(F.col(KEY), 256).substr(1, 16))
+    new_id = F.format_string("i%d-%s", F.lit(cv), F.sha2(F.col(KEY), 256))
     curated_changes = change_rows(merged, cv, new_id)
     counts["curated"] = merged.where(F.col("_op") != "keep").count()
     if counts["curated"] == 0:

@@ -16,8 +16,12 @@ distributed job, and only its row count and a five-row preview come back.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import islice
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,37 +34,32 @@ from stagehand.plans.console_reports import (
     route,
     schema_texts,
 )
+from stagehand.session import scratch_path, stored
 from stagehand.sources.tables import read_table
 
 DEFAULT_ROW_CAP = 50
 PREVIEW_ROWS = 5
 
-# Rules given to the model with every question (our own wording).
-GENERATION_RULES = """You write Spark SQL for one table.
-Rules:
-- Query only the table {table}.
-- Write a single SELECT statement.
-- Reply with SQL only: no explanation, no markdown.
-- Use the column names exactly as in the schema.
-- Add LIMIT 50 unless the question asks for another number of rows.
-- Use the earlier questions and results below when the question refers to them."""
+# What the model is told. A statement is planned by Spark in a session that holds this
+# one table, so these are the conditions under which an answer can run at all.
+GENERATION_PROMPT = """Turn the user's question into one query for Apache Spark SQL.
+The query runs in a session where {table} is the only table; its typed columns are listed under "Columns".
+It is planned as a subquery, so it has to start with SELECT and may not change data or settings.
+Unless the question names a number of rows, {cap} rows are shown.
+The answer is executed as it stands: send the bare statement."""
 
-REPAIR_RULES = """This SQL failed.
+REPAIR_PROMPT = """Spark could not run this query on {table}:
 
-SQL:
 {sql}
 
-Error:
+It reported:
+
 {error}
 
-Correct it. Rules:
-- A single SELECT statement.
-- Query only the table {table}.
-- Use the column names of the schema.
-- Reply with SQL only: no explanation, no markdown.
+Columns:
+{schema}
 
-Schema:
-{schema}"""
+Send a corrected statement that Spark can plan as a subquery on {table} alone, and nothing else."""
 
 # Host column types of the catalog and the Spark types used for tables that are
 # described but hold no rows here.
@@ -74,26 +73,29 @@ HOST_TYPES = [
     (r"^VARIANT|^OBJECT|^ARRAY", "string"),
 ]
 
-_WRITE_WORDS = r"(?i)\b(insert|update|delete|merge|drop|create|alter|truncate|grant|revoke|replace|call|set|use|refresh|cache|uncache|add|msck|load|analyze)\b"
-_UNSAFE_FUNCS = r"(?i)\b(reflect|java_method|try_reflect|read_files|input_file_name)\s*\("
+#: Functions that reach outside the query: other classes, files or hosts.
+UNSAFE_FUNCTIONS = r"(?i)\b(reflect|java_method|try_reflect|read_files|input_file_name)\s*\("
 _LIMIT = r"(?i)\blimit\s+\d+"
-_ASKED_ROWS = r"(?i)\b(top|first|last|latest|limit|newest|oldest)\s+\d+\b|\b\d+\s+(rows|results|records|businesses)\b"
+_PERIOD = r"(?!\s*(years?|months?|weeks?|days?|hours?|minutes?))"
+_ASKED_ROWS = rf"(?i)\b(top|first|last|latest|limit|newest|oldest)\s+\d+\b{_PERIOD}|\b\d+\s+(rows|results|records|businesses)\b"
+#: Statements planned between two writes of their outcomes.
+STATEMENT_BATCH = 200
 
 
 # ------------------------------------------------------------------ tables
 
 
-def country_tables(spark: SparkSession, warehouse: str, catalog: DataFrame) -> dict[str, DataFrame]:
-    """The country tables a generated query may use, by name.
+def country_tables(warehouse: str, catalog: DataFrame) -> dict[str, Callable[[SparkSession], DataFrame]]:
+    """The country tables a generated query may use: by name, what opens each in a session.
 
     ``KE_DATA`` is the curated registry, ``KE_ANALYSIS`` its analysis copy and
     ``KE_RAW_JSON`` the raw table. Other described tables have no rows here and
     are empty tables with their described columns.
     """
     tables = {
-        "KE_DATA": read_table(spark, warehouse, "registry"),
-        "KE_ANALYSIS": read_table(spark, warehouse, "registry_analysis"),
-        "KE_RAW_JSON": read_table(spark, warehouse, "raw_docs"),
+        "KE_DATA": partial(read_table, warehouse=warehouse, name="registry"),
+        "KE_ANALYSIS": partial(read_table, warehouse=warehouse, name="registry_analysis"),
+        "KE_RAW_JSON": partial(read_table, warehouse=warehouse, name="raw_docs"),
     }
     described = catalog.select("table_name", "position", "column_name", "data_type").collect()
     by_table: dict[str, list] = {}
@@ -103,7 +105,7 @@ def country_tables(spark: SparkSession, warehouse: str, catalog: DataFrame) -> d
         if name in tables:
             continue
         ddl = ", ".join(f"`{c['column_name']}` {_spark_type(c['data_type'])}" for c in sorted(cols, key=lambda c: c["position"]))
-        tables[name] = spark.createDataFrame([], ddl)
+        tables[name] = partial(SparkSession.createDataFrame, data=[], schema=ddl)
     return tables
 
 
@@ -117,27 +119,40 @@ def _spark_type(host: str) -> str:
 # ------------------------------------------------------------- safety check
 
 
-def safety_verdict(sql: Column, table: Column) -> Column:
-    """'ok', or why a generated statement must not run: no_sql, multiple_statements,
-    not_a_query, unsafe_function or other_table."""
-    body = F.regexp_replace(sql, r";\s*$", "")
-    no_strings = F.regexp_replace(body, r"'(?:[^']|'')*'", "''")
-    starts_query = F.lower(no_strings).rlike(r"^\s*(\(\s*)*(select|with)\b")
-    tables_used = F.regexp_extract_all(no_strings, F.lit(r"(?i)\b(?:from|join)\s+([A-Za-z_][\w.]*)"), F.lit(1))
-    ctes = F.regexp_extract_all(no_strings, F.lit(r"(?i)(?:\bwith|,)\s*([A-Za-z_]\w*)\s+as\s*\("), F.lit(1))
-    foreign = F.filter(
-        tables_used,
-        lambda t: (F.upper(F.element_at(F.split(t, r"\."), -1)) != F.upper(table))
-        & ~F.array_contains(F.transform(ctes, lambda c: F.upper(c)), F.upper(t)),
-    )
-    return (
-        F.when(sql.isNull(), "no_sql")
-        .when(no_strings.contains(";"), "multiple_statements")
-        .when(~starts_query | no_strings.rlike(_WRITE_WORDS), "not_a_query")
-        .when(no_strings.rlike(_UNSAFE_FUNCS), "unsafe_function")
-        .when(F.size(foreign) > 0, "other_table")
-        .otherwise("ok")
-    )
+class Sandbox:
+    """A Spark session of its own for each routed table, which is the only one that its queries find.
+
+    The caller's session keeps its settings and views. Tables of a shared catalog
+    stay reachable by their full names; run generated SQL where there are none.
+    """
+
+    def __init__(self, spark: SparkSession, tables: dict[str, Callable[[SparkSession], DataFrame]]):
+        self.sessions = {}
+        for name, opened in tables.items():
+            session = spark.newSession()
+            session.conf.set("spark.sql.runSQLOnFiles", "false")
+            session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+            opened(session).createOrReplaceTempView(name)
+            self.sessions[name] = session
+
+    def plan(self, table: str, sql: str) -> tuple[str, DataFrame | None, str | None]:
+        """``(verdict, query, error)``; only a statement with the verdict 'ok' may run.
+
+        Spark's own analysis decides: 'not_a_query' for what can't stand as a subquery,
+        'other_table' for tables that the session lacks. A query that fails for another
+        reason, such as a wrong column, is accepted and has its error. Functions that
+        reach outside are refused by name, wherever they stand outside a string.
+        """
+        text = re.sub(r";\s*$", "", sql.strip())
+        if re.search(UNSAFE_FUNCTIONS, re.sub(r"'(?:[^']|'')*'", "''", text)):
+            return "unsafe_function", None, None
+        try:
+            return "ok", self.sessions[table].sql(f"SELECT * FROM (\n{text}\n)"), None
+        except ParseException as e:
+            return "not_a_query", None, str(e)
+        except AnalysisException as e:
+            missing = (e.getCondition() or "").startswith("TABLE_OR_VIEW_NOT_FOUND")
+            return "other_table" if missing else "ok", None, str(e)
 
 
 def limit_requested(question: Column, sql: Column) -> Column:
@@ -148,55 +163,52 @@ def limit_requested(question: Column, sql: Column) -> Column:
 # --------------------------------------------------------------- execution
 
 
+OUTCOMES = (
+    "table_name string, sql string, capped boolean, verdict string, status string, n_rows bigint, "
+    "columns array<string>, preview string, error string"
+)
+
+
 def run_statements(
-    spark: SparkSession, statements: DataFrame, tables: dict[str, DataFrame], cap: int | None = DEFAULT_ROW_CAP,
-    parallelism: int = 8,
+    spark: SparkSession, statements: DataFrame, tables: dict[str, Callable[[SparkSession], DataFrame]], cap: int | None = DEFAULT_ROW_CAP,
+    parallelism: int = 8, execute: bool = True,
 ) -> DataFrame:
-    """Run each distinct (table_name, sql, capped) statement once and record its outcome.
-
-    Columns added: ``status`` ('rows', 'empty' or 'error'), ``n_rows``,
-    ``columns``, ``preview`` (first five rows as JSON lines) and ``error``. The
-    statement is wrapped as a subquery, so anything but a query fails analysis
-    instead of running; with ``capped`` true the result is limited to ``cap``
-    rows (planned as a limit pushed into the scan).
+    """Judge each distinct (table_name, sql, capped) statement once, run it if accepted, and record its outcome.
+
+    Columns added: ``verdict`` (see :class:`Sandbox`), ``status`` ('rows', 'empty',
+    'error', or 'rejected' for what never ran), ``n_rows``, ``columns``, ``preview``
+    (first five rows as JSON lines) and ``error``, the whole message. With ``capped``
+    true the result is limited to ``cap`` rows. Without ``execute`` accepted
+    statements are only planned. Outcomes are appended to a table batch by batch, so
+    the driver never holds more than one batch.
     """
-    distinct = statements.select("table_name", "sql", "capped").distinct().collect()
-    previous = spark.conf.get("spark.sql.runSQLOnFiles", "true")
-    spark.conf.set("spark.sql.runSQLOnFiles", "false")
-    out = []
+    sandbox = Sandbox(spark, tables)
+    path = scratch_path(spark, "outcomes")
+    spark.createDataFrame([], OUTCOMES).write.parquet(path)
+    todo = statements.select("table_name", "sql", "capped").where("sql IS NOT NULL").distinct().toLocalIterator()
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        while batch := list(islice(todo, STATEMENT_BATCH)):
+            done = pool.map(lambda r: (*r, *_run_one(sandbox, r["table_name"], r["sql"], cap if r["capped"] else None, execute)), batch)
+            spark.createDataFrame(list(done), OUTCOMES).write.mode("append").parquet(path)
+    return spark.read.schema(OUTCOMES).parquet(path)
+
+
+def _run_one(sandbox: Sandbox, table: str, sql: str, cap: int | None, execute: bool) -> tuple:
+    verdict, df, error = sandbox.plan(table, sql)
+    if verdict != "ok":
+        return verdict, "rejected", None, None, None, error or verdict
+    if df is None:
+        return verdict, "error", None, None, None, error
+    if not execute:
+        return verdict, None, None, df.columns, None, None
     try:
-        for name, df in tables.items():
-            df.createOrReplaceTempView(name)
-        # Independent statements are submitted from a few threads so their jobs share the cluster.
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = pool.map(lambda r: _run_one(spark, r["sql"], r["capped"], cap), distinct)
-            for r, res in zip(distinct, results):
-                out.append((r["table_name"], r["sql"], r["capped"], *res))
-    finally:
-        spark.conf.set("spark.sql.runSQLOnFiles", previous)
-        for name in tables:
-            spark.catalog.dropTempView(name)
-    schema = (
-        "table_name string, sql string, capped boolean, status string, n_rows bigint, "
-        "columns array<string>, preview string, error string"
-    )
-    return spark.createDataFrame(out, schema)
-
-
-def _run_one(spark: SparkSession, sql: str, capped: bool, cap: int | None):
-    text = re.sub(r";\s*$", "", sql.strip())
-    try:
-        df = spark.sql(f"SELECT * FROM (\n{text}\n)")
-        if capped and cap is not None:
-            df = df.limit(cap)
-        stats = df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("j"))
-        first = [r["j"] for r in stats.limit(PREVIEW_ROWS).collect()]
-        n = stats.count() if len(first) == PREVIEW_ROWS else len(first)
-        status = "rows" if n > 0 else "empty"
-        return status, n, list(df.columns), "\n".join(first), None
-    except Exception as e:  # analysis and run-time failures are outcomes of the turn
-        message = str(e).strip().splitlines()[0] if str(e).strip() else type(e).__name__
-        return "error", None, None, None, message[:2000]
+        df = df if cap is None else df.limit(cap)
+        lines = df.select(F.to_json(F.struct("*")).alias("j"))
+        first = [r["j"] for r in lines.limit(PREVIEW_ROWS).collect()]
+        n = df.count() if len(first) == PREVIEW_ROWS else len(first)
+        return verdict, "rows" if n else "empty", n, df.columns, "\n".join(first), None
+    except Exception as e:  # a failure at run time is an outcome of the turn
+        return verdict, "error", None, None, None, str(e).strip() or type(e).__name__
 
 
 # --------------------------------------------------------------- the turns
@@ -227,33 +239,32 @@ def answer_turns(
     )
     asked = (F.col("kind") == "question") & (F.col("status") == "ok")
     turns = q.join(r1, ["session_id", "turn"], "left").join(r2, ["session_id", "turn"], "left")
-    turns = turns.withColumn("sql", F.when(asked, F.col("sql"))).withColumn(
-        "safety", F.when(asked, safety_verdict(F.col("sql"), F.col("table_name")))
-    ).withColumn("capped", ~limit_requested(F.col("text"), F.col("sql")))
-    turns = turns.persist()
-
-    # Attempt 1 runs whenever SQL was extracted; the safety verdict is reported alongside.
-    first = turns.where(asked & F.col("sql").isNotNull()).select("table_name", "sql", "capped")
-    # Repairs run for attempt-1 errors that have a repair reply with SQL.
-    tables = country_tables(spark, warehouse, catalog)
-    outcomes1 = run_statements(spark, first, tables, cap)
+    turns = turns.withColumn("sql", F.when(asked, F.col("sql"))).withColumn("capped", ~limit_requested(F.col("text"), F.col("sql")))
+    turns = stored(turns, "turns")
+
+    # A rejected statement counts as failed, so its one repair is tried; that is judged and capped alike.
+    tables = country_tables(warehouse, catalog)
+    outcomes1 = run_statements(spark, turns.where(asked), tables, cap)
     o1 = outcomes1.select(
-        "table_name", "sql", "capped",
-        F.col("status").alias("outcome"), F.col("n_rows").alias("n_rows_1"), F.col("preview").alias("preview_1"),
-        F.col("error").alias("error_1"),
+        "table_name", "sql", "capped", F.col("verdict").alias("_verdict"),
+        F.when(F.col("status") == "rejected", "error").otherwise(F.col("status")).alias("outcome"),
+        F.col("n_rows").alias("n_rows_1"), F.col("preview").alias("preview_1"), F.col("error").alias("error_1"),
     )
-    with1 = turns.join(o1, ["table_name", "sql", "capped"], "left")
+    with1 = turns.join(o1, ["table_name", "sql", "capped"], "left").withColumn(
+        "safety", F.when(asked, F.coalesce("_verdict", F.lit("no_sql")))
+    ).drop("_verdict")
     needs_repair = (F.col("outcome") == "error") & F.col("repair_sql").isNotNull()
+    with1 = with1.withColumn("repair_capped", ~limit_requested(F.col("text"), F.col("repair_sql")))
     second = with1.where(needs_repair).select(
-        "table_name", F.col("repair_sql").alias("sql"), F.lit(False).alias("capped")
+        "table_name", F.col("repair_sql").alias("sql"), F.col("repair_capped").alias("capped")
     )
     outcomes2 = run_statements(spark, second, tables, cap)
     o2 = outcomes2.select(
-        "table_name", F.col("sql").alias("repair_sql"),
-        F.col("status").alias("repair_outcome"), F.col("n_rows").alias("n_rows_2"), F.col("preview").alias("preview_2"),
-        F.col("error").alias("error_2"),
+        "table_name", F.col("sql").alias("repair_sql"), F.col("capped").alias("repair_capped"),
+        F.when(F.col("status") == "rejected", "error").otherwise(F.col("status")).alias("repair_outcome"),
+        F.col("n_rows").alias("n_rows_2"), F.col("preview").alias("preview_2"), F.col("error").alias("error_2"),
     )
-    both = with1.join(o2, ["table_name", "repair_sql"], "left").withColumn(
+    both = with1.join(o2, ["table_name", "repair_sql", "repair_capped"], "left").withColumn(
         "repair_outcome", F.when(needs_repair, F.col("repair_outcome"))
     )
     repaired = F.col("repair_outcome").isNotNull()
@@ -285,16 +296,17 @@ def with_memory(turns: DataFrame, sessions: DataFrame) -> DataFrame:
     by_session = Window.partitionBy("session_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     t = turns.join(size, "session_id", "left").withColumn("_n", F.coalesce("_n", F.lit(3)))
     t = t.withColumn("_before", F.coalesce(F.sum(F.col("remembered").cast("int")).over(by_session), F.lit(0)))
-    stored = t.where("remembered").select(
+    answers = t.where("remembered").select(
         "session_id",
         (F.col("_before") + 1).alias("_idx"),
         F.struct(F.col("text").alias("question"), F.col("final_sql").alias("sql"), F.col("preview").alias("result")).alias("_entry"),
     )
-    wanted = t.select(
+    # Without an earlier answer there is nothing to list; a sequence from 1 to 0 would count down.
+    wanted = t.where((F.col("_n") > 0) & (F.col("_before") > 0)).select(
         "session_id", "turn",
         F.explode(F.sequence(F.greatest(F.col("_before") - F.col("_n") + 1, F.lit(1)), F.col("_before"))).alias("_idx"),
-    ).where(F.col("_n") > 0)
-    mem = wanted.join(stored, ["session_id", "_idx"]).groupBy("session_id", "turn").agg(
+    )
+    mem = wanted.join(answers, ["session_id", "_idx"]).groupBy("session_id", "turn").agg(
         F.array_sort(F.collect_list(F.struct("_idx", "_entry"))).alias("_m")
     ).select("session_id", "turn", F.transform("_m", lambda x: x["_entry"]).alias("memory"))
     empty = F.array().cast("array<struct<question:string,sql:string,result:string>>")
@@ -319,8 +331,8 @@ def render_memory(memory: Column) -> Column:
 
 def prompts(turns: DataFrame) -> DataFrame:
     """Add ``messages``: the system message (rules, table, schema, memory) and the user question."""
-    rules = F.replace(F.lit(GENERATION_RULES), F.lit("{table}"), F.col("table_name"))
-    system = F.concat_ws("\n\n", rules, F.concat(F.lit("Table schema:\n"), F.col("schema_text")), render_memory(F.col("memory")))
+    rules = F.replace(F.lit(GENERATION_PROMPT.replace("{cap}", str(DEFAULT_ROW_CAP))), F.lit("{table}"), F.col("table_name"))
+    system = F.concat_ws("\n\n", rules, F.concat(F.lit("Columns:\n"), F.col("schema_text")), render_memory(F.col("memory")))
     return turns.withColumn(
         "messages",
         F.array(
@@ -332,7 +344,7 @@ def prompts(turns: DataFrame) -> DataFrame:
 
 def repair_prompt(turns: DataFrame) -> DataFrame:
     """Add ``repair_messages`` for failed turns: the SQL, its error, the table and schema."""
-    content = F.lit(REPAIR_RULES)
+    content = F.lit(REPAIR_PROMPT)
     for key, col in (("{sql}", "sql"), ("{error}", "error_text"), ("{table}", "table_name"), ("{schema}", "schema_text")):
         content = F.replace(content, F.lit(key), F.coalesce(F.col(col), F.lit("")))
     return turns.withColumn(
@@ -409,7 +421,7 @@ def default_row_cap(spark: SparkSession, warehouse: str) -> DataFrame:
     t = answer_turns(spark, warehouse).where(F.col("outcome").isNotNull())
     return t.select(
         "session_id", "turn", "sql", (~F.col("capped")).alias("limit_requested"),
-        F.when(F.col("capped"), F.lit(DEFAULT_ROW_CAP)).alias("row_cap"), "outcome", "n_rows",
+        F.when(F.col("capped"), F.lit(DEFAULT_ROW_CAP)).alias("row_cap"), "outcome", F.col("first_n_rows").alias("n_rows"),
     )
 
 
@@ -421,9 +433,12 @@ def sql_safety_check(spark: SparkSession, warehouse: str) -> DataFrame:
     )
     r = replies_log(spark, warehouse).withColumn("sql", T.extract_sql(F.col("reply")))
     j = r.join(q, ["session_id", "turn"], "inner").where(F.col("status") == "ok")
-    verdict = safety_verdict(F.col("sql"), F.col("table_name"))
-    return j.select("session_id", "turn", "attempt", "table_name", "sql", verdict.alias("verdict"),
-                    (verdict == "ok").alias("accepted"))
+    j = stored(j.withColumn("capped", F.lit(False)), "statements")
+    judged = run_statements(spark, j, country_tables(warehouse, catalog), execute=False)
+    verdict = F.coalesce("verdict", F.lit("no_sql"))
+    return j.join(judged.select("table_name", "sql", "verdict"), ["table_name", "sql"], "left").select(
+        "session_id", "turn", "attempt", "table_name", "sql", verdict.alias("verdict"), (verdict == "ok").alias("accepted")
+    )
 
 
 def generation_prompts(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -14,7 +14,7 @@ from stagehand.operators.upsert import merge_files
 from stagehand.plans.stage_reports import stage_now, uploads_log
 from stagehand.schemas import CURATED_COLUMNS, DOCUMENT_COLUMNS, RAW_COLUMNS
 from stagehand.sources import stage as S
-from stagehand.sources.tables import next_midnight, read_table, spread, ts_literal
+from stagehand.sources.tables import next_midnight, read_table, ts_literal
 
 
 def raw_table(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -22,8 +22,8 @@ def raw_table(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def raw_documents(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The raw table prepared for parsing every document: spread over all cores."""
-    return spread(raw_table(spark, warehouse))
+    """The raw table prepared for parsing every document."""
+    return raw_table(spark, warehouse)
 
 
 def with_doc(raw: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def bootstrap(raw: DataFrame, now: dt.datetime) -> DataFrame:
 def bootstrap_curated(spark: SparkSession, warehouse: str, now: dt.datetime | None = None) -> DataFrame:
     """The curated table as its first load from the raw table would build it."""
     raw = raw_table(spark, warehouse)
-    return bootstrap(spread(raw), raw_now(raw, now)).select(*CURATED_COLUMNS)
+    return bootstrap(raw, raw_now(raw, now)).select(*CURATED_COLUMNS)
 
 
 def bulk_load(uploads: DataFrame, raw: DataFrame, now: dt.datetime) -> DataFrame:
@@ -131,7 +131,7 @@ def bulk_load(uploads: DataFrame, raw: DataFrame, now: dt.datetime) -> DataFrame
 def bulk_load_stage(spark: SparkSession, warehouse: str, now: dt.datetime | None = None) -> DataFrame:
     """Documents of the current stage files that a bulk load would append to raw."""
     u = uploads_log(spark, warehouse)
-    return bulk_load(spread(u), raw_table(spark, warehouse), stage_now(u, now))
+    return bulk_load(u, raw_table(spark, warehouse), stage_now(u, now))
 
 
 def ingest_source(uploads: DataFrame, now: dt.datetime, days: int = 7) -> DataFrame:

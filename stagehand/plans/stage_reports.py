@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stagehand.functions.json_docs import is_object, json_kind
 from stagehand.operators.ordered import DEFAULT_SPAN, previous_in_group, running_max_before
 from stagehand.sources import stage as S
-from stagehand.sources.tables import next_midnight, read_table, spread
+from stagehand.sources.tables import next_midnight, read_table
 
 
 def uploads_log(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -18,8 +18,8 @@ def uploads_log(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def upload_bodies(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The upload log prepared for parsing every body: spread over all cores."""
-    return spread(uploads_log(spark, warehouse))
+    """The upload log prepared for parsing every body."""
+    return uploads_log(spark, warehouse)
 
 
 def stage_now(uploads: DataFrame, now: dt.datetime | None) -> dt.datetime:

@@ -10,6 +10,7 @@ takes the upload-log shape.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,28 +24,28 @@ UPLOAD_COLUMNS = ("upload_id", "file_name", "last_modified", "size", "body")
 def read_stage(spark: SparkSession, root: str) -> DataFrame:
     """Current files below ``root`` in upload-log shape, names relative to ``root``.
 
-    ``upload_id`` is NULL (a listing has no arrival order). Spark's file listing
-    skips empty files and names starting with '_' or '.', so those are not seen.
+    ``upload_id`` is NULL: a listing has no arrival order, and each name occurs once.
+    ``root`` may have a scheme or not. Spark's file listing skips empty files and
+    names starting with '_' or '.', so those are not seen.
     """
-    root_uri = root.rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root_uri)
-    path = F.col("path")
-    # Listing paths are URIs with percent-escapes; '+' is literal and must survive decoding.
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    prefix_len = F.length(F.url_decode(F.lit(_as_uri(root_uri)))) + 2
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    # Paths are percent-escaped URIs of the qualified root; '+' is literal and must survive decoding.
+    decoded = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+    below = re.sub("^[a-z0-9.+-]+:/*", "/", qualified(spark, root)).rstrip("/") + "/"
+    plain = F.regexp_replace(decoded, "^[a-zA-Z0-9.+-]+:/*", "/")
     return files.select(
         F.lit(None).cast("bigint").alias("upload_id"),
-        F.substring(decoded, prefix_len, 1 << 30).alias("file_name"),
+        F.substr(plain, F.lit(len(below) + 1)).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
         F.col("length").alias("size"),
         F.decode(F.col("content"), "UTF-8").alias("body"),
     )
 
 
-def _as_uri(path: str) -> str:
-    if "://" in path or path.startswith("file:"):
-        return path
-    return "file:" + path
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and the absolute folder that Spark resolves it to."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
 
 
 def with_whole(uploads: DataFrame) -> DataFrame:
@@ -84,14 +85,13 @@ def with_document_count(uploads: DataFrame, out: str = "n_records") -> DataFrame
 def current_files(uploads: DataFrame) -> DataFrame:
     """What the stage holds now: per file_name the upload with the greatest upload_id.
 
-    A max-by aggregate, combined map-side, so a path rewritten many times is
-    reduced to one candidate per input partition before the shuffle.
+    The winners are chosen among ids alone, so bodies are neither sorted nor
+    grouped. Uploads without an id come from a listing, which holds current files only.
     """
-    cols = [c for c in uploads.columns if c != "file_name"]
-    latest = uploads.groupBy("file_name").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("upload_id")).alias("_u")
-    )
-    return latest.select("file_name", *[F.col(f"_u.{c}").alias(c) for c in cols])
+    newest = uploads.where("upload_id IS NOT NULL").groupBy("file_name").agg(F.max("upload_id").alias("_id"))
+    newest = newest.select("_id")
+    listed = uploads.where("upload_id IS NULL")
+    return uploads.join(newest, F.col("upload_id") == F.col("_id"), "left_semi").unionByName(listed)
 
 
 def newest_version_per_file(uploads: DataFrame) -> DataFrame:

@@ -29,23 +29,3 @@ def ts_literal(value: dt.datetime | str):
     """A ``timestamp_ntz`` literal column for a fixed instant (one per statement)."""
     text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
     return F.lit(text).cast("timestamp_ntz")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work when the scan is too coarse.
-
-    A small table in one Parquet row group scans as one task; parsing its
-    documents would then use one core. When the scan yields fewer partitions
-    than the cluster's default parallelism, rows are hashed on their position
-    in the input split to that many partitions (a cheap shuffle of the raw
-    rows). Large inputs already scan as many splits and are left as they are.
-
-    The position (``monotonically_increasing_id``) is stable for a given split
-    but counts as non-deterministic, which keeps the optimizer from pushing
-    later filters on parsed values below the shuffle, where they would parse
-    every row a second time on the coarse scan.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, F.monotonically_increasing_id())
-    return df

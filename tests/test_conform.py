@@ -18,3 +18,9 @@ def test_conform_types_defaults_and_violations(spark):
     assert all(g[2] == dt.datetime(2025, 5, 1) for g in got)
     rules = sorted((r["rule"], r["detail"]) for r in bad.collect())
     assert rules == [("duplicate_key", '{"registration_number":"R1"} x2'), ("not_null", "{}")]
+
+
+def test_defaults_fill_omitted_columns_only(spark):
+    df = spark.createDataFrame([(None,)], "status string")
+    rows, _ = conform(df, StructType.fromDDL("status string, country string"), {"status": F.lit("new"), "country": F.lit("KE")})
+    assert tuple(rows.first()) == (None, "KE")

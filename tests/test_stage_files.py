@@ -1,7 +1,10 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from stagehand.plans.raw_reports import bulk_load, stage_ingest
+from stagehand.session import stored
 from stagehand.sources import stage as S
 
 
@@ -31,3 +34,23 @@ def test_read_stage_names_and_documents(spark, tmp_path):
     }
     rejects = S.upload_rejects(uploads).select("file_name", "line_no").collect()
     assert [(r["file_name"], r["line_no"]) for r in rejects] == [("ke/fixes+retries/R2.json", 3)]
+
+
+def test_files_on_a_stage_load_and_reload(spark, tmp_path):
+    """Documents are made up for the test."""
+    root = str(tmp_path / "stage")
+    _write(root, "ke/a.json", '{"registration_number":"R1"}')
+    os.utime(_write(root, "ke/b.json", '{"registration_number":"R2"}'), (1_700_000_000, 1_700_000_000))
+    assert {r["file_name"] for r in S.list_stage(spark, "file://" + root).collect()} == {"ke/a.json", "ke/b.json"}
+    raw = spark.createDataFrame([], "file_name string, s3_last_modified timestamp_ntz, load_timestamp timestamp_ntz, raw_data string")
+    now = dt.datetime(2023, 11, 15)
+    first = stored(stage_ingest(S.read_stage(spark, root), raw, now).drop("_op"), "raw")
+    assert {r["file_name"]: r["raw_data"] for r in first.collect()} == {
+        "ke/a.json": '{"registration_number":"R1"}', "ke/b.json": '{"registration_number":"R2"}'
+    }
+    os.utime(_write(root, "ke/b.json", '{"registration_number":"R3"}'), (1_700_000_100, 1_700_000_100))
+    second = stage_ingest(S.read_stage(spark, root), first, now)
+    assert {r["file_name"]: (r["_op"], r["raw_data"]) for r in second.collect()} == {
+        "ke/a.json": ("keep", '{"registration_number":"R1"}'), "ke/b.json": ("update", '{"registration_number":"R3"}')
+    }
+    assert bulk_load(S.read_stage(spark, root), raw, now).count() == 2
