@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagehand.llm.tables import SPACES, rows, sql_type, stored
+from stagehand.llm.tables import SPACES, rows, sql_type
+from stagehand.session import stored
 
 
 def line_digest(line: str, min_chars: int) -> bytes | None:

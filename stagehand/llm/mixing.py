@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagehand.llm.tables import WORD, stored
+from stagehand.llm.tables import WORD
+from stagehand.session import stored
 
 MAX_REPEATS = 3
 #: Running totals are summed in ranges: so many of a source's shuffled documents, and of one unit of virtual time.

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagehand.llm.components import connected_components
-from stagehand.llm.tables import rows, sql_type, stored
+from stagehand.llm.tables import rows, sql_type
+from stagehand.session import stored
 
 MAX_BITS = 2
 #: Groups of up to this many rows are compared together, larger ones one by one.

@@ -1,4 +1,4 @@
-"""Small helpers shared by the operators: intermediate tables and Arrow batches."""
+"""Small helpers shared by the operators."""
 
 from __future__ import annotations
 
@@ -7,21 +7,12 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stagehand.session import scratch_path
-
 #: What separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 #: One word, for Spark's (Java) regular expressions.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to shared storage and read back: later jobs reuse it and survive lost executors."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def sql_type(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 
