@@ -22,6 +22,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 #: Added to the character of a word's last byte: it carries the word's end with it.
 LAST = 0x400
 NEVER = 1 << 60
-#: Encoded words kept by each worker process; all are forgotten when there are more.
-CACHED_WORDS = 300_000
+#: Encoded words kept by each worker process. When there are more, those not asked for since the last time go.
+CACHED_WORDS = 200_000
 CACHED_PAIRS = 500_000
 
 
@@ -71,7 +72,7 @@ class Vocabulary(dict):
         model, suffix = spec["model"], spec["model"]["end_of_word_suffix"]
         self.special = {t["content"]: np.int32(t["id"]).tobytes() for t in spec["added_tokens"]}
         self.ids = model["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = np.array(sorted(self.ids, key=self.ids.get), dtype=object)
+        self.tokens = pa.array(sorted(self.ids, key=self.ids.get))
         self.letters = byte_letters()
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split)
@@ -100,26 +101,32 @@ class Vocabulary(dict):
             self.automaton.add_word(key, (len(key), i))
         self.automaton.make_automaton()
         self.apart = Apart(self.edges, self.ranks)
+        self.older: dict[str, bytes] = {}
 
     @staticmethod
     def _ended(letters: str) -> str:
         return letters[:-1] + chr(ord(letters[-1]) + LAST)
 
     def __missing__(self, word: str) -> bytes:
-        letters = self._ended("".join([self.letters[b] for b in word.encode()]))
+        if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        if found := self.older.pop(word, None):
+            self[word] = found
+            return found
+        plain = word.isascii() and word.isprintable()  # then every byte stands for itself
+        letters = self._ended(word if plain else "".join([self.letters[b] for b in word.encode()]))
         n = len(letters)
-        last = [-1] * n  # the last token of the prefix that ends at each letter
+        last = [-1] * n  # the last token of the prefix that ends at each letter, as the left half of a pair
         sizes = [0] * n
         apart = self.apart
         for end, (size, token) in self.automaton.iter(letters):
-            if last[end] < 0 and (size > end or apart[last[end - size] << 20 | token]):
-                last[end], sizes[end] = token, size
+            if last[end] < 0 and (size > end or apart[last[end - size] | token]):
+                last[end], sizes[end] = token << 20, size
         ids, n = [], n - 1
         while n >= 0:
-            ids.append(last[n])
+            ids.append(last[n] >> 20)
             n -= sizes[n]
-        if len(self) >= CACHED_WORDS:
-            self.clear()
         self[word] = found = array("i", reversed(ids)).tobytes()
         return found
 
@@ -138,9 +145,11 @@ class Vocabulary(dict):
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return b"".join(map(self.__getitem__, self.words.findall(text)))
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens' texts with a space between; the vocabulary names no other decoder."""
-        return " ".join(self.tokens[ids])
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """For each list of ids the tokens' texts with a space between; the vocabulary names no other decoder."""
+        tokens = self.tokens.take(ids.flatten())
+        starts = pa.array(np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))], pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(starts, tokens), " ")
 
 
 @lru_cache(2)
@@ -169,8 +178,7 @@ def tokenizer(spark: SparkSession, path: str | None = None) -> tuple[Callable, C
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(shared.value)
-        return pa.array([vocabulary.decode(np.asarray(x.values)) if x.is_valid else "" for x in ids], pa.string())
+        return _vocabulary(shared.value).decode(ids)
 
     def encoded(text: Column | str) -> Column:
         return encode(text)
