@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stagehand.session import stored
 
 
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``; a component is named by its smallest node.
 

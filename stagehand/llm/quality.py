@@ -47,7 +47,7 @@ def buckets(text: str) -> Iterator[np.ndarray]:
 
 
 def feature_counts(docs: DataFrame) -> DataFrame:
-    """``(label, buckets, counts)`` of each text, of no more than ``BUCKETS`` entries however long it is."""
+    """``(doc_id, label, buckets, counts)`` of each text, of no more than ``BUCKETS`` entries however long it is."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
@@ -59,17 +59,18 @@ def feature_counts(docs: DataFrame) -> DataFrame:
                 found.append((np.flatnonzero(counts), counts[counts > 0]))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("label"),
+                    *batch.columns[:2],
                     pa.array([x for x, _ in found], pa.list_(pa.int32())),
-                    pa.array([x for _, x in found], pa.list_(pa.int64())),
+                    pa.array([x for _, x in found], pa.list_(pa.int32())),
                 ],
-                ["label", "buckets", "counts"],
+                ["doc_id", "label", "buckets", "counts"],
             )
 
-    return docs.select(F.col("label").cast("int"), "text").mapInArrow(run, "label int, buckets array<int>, counts array<bigint>")
+    kept = docs.select(F.col("doc_id").cast("bigint"), F.col("label").cast("int"), "text")
+    return kept.mapInArrow(run, "doc_id bigint, label int, buckets array<int>, counts array<int>")
 
 
-def train(examples: list, dims: int = 8, epochs: int = 6, rate: float = 0.5, seed: int = 0) -> np.ndarray:
+def train(examples: pa.Table, dims: int = 8, epochs: int = 6, rate: float = 0.5, seed: int = 0) -> np.ndarray:
     """Learns from rows of ``feature_counts``; returns each bucket's part of the log-odds, then the bias.
 
     After training a bucket's vector only matters through its product with the
@@ -78,14 +79,14 @@ def train(examples: list, dims: int = 8, epochs: int = 6, rate: float = 0.5, see
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (BUCKETS, dims))
     layer, bias = random.normal(0, 0.1, (dims, 2)), np.zeros(2)
-    docs = [
-        (np.asarray(r["buckets"]), np.asarray(r["counts"]) / max(1, sum(r["counts"])), r["label"])
-        for r in examples
-    ]
+    examples = examples.sort_by("doc_id").combine_chunks()  # whatever order the tasks ended in
+    columns = [examples.column(c) for c in ("buckets", "counts", "label")]
+    docs = [(np.asarray(b.values), np.asarray(c.values), y.as_py()) for b, c, y in zip(*columns, strict=True)]
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in random.permutation(len(docs)):
-            features, share, label = docs[i]
+            features, counts, label = docs[i]
+            share = counts / max(1, counts.sum())
             mean = share @ vectors[features]
             odds = np.exp((z := mean @ layer + bias) - z.max())
             error = odds / odds.sum()
@@ -107,9 +108,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 4000) -> np.ndarra
     order = F.xxhash64("doc_id"), F.col("doc_id")
     known = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "label")
     sample = known.orderBy(*order).limit(max_rows)
-    examples = feature_counts(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")).collect()
-    examples.sort(key=lambda r: (r["label"], len(r["buckets"]), r["buckets"]))
-    return train(examples)
+    return train(feature_counts(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")).toArrow())
 
 
 def score(text: Column | str, model: np.ndarray) -> Column:

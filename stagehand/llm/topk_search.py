@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from stagehand.session import stored
 
-
 TILE = 2048
 #: Lists merged at a time.
 FAN_IN = 16

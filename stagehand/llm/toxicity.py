@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from stagehand.session import stored
 
-
 #: Word lists to start from, in English, German, French and Spanish.
 INSULTS = ("asshole", "bastard", "bitch", "dumbass", "idiot", "imbecile", "moron", "retard", "scum", "arschloch", "connard", "pendejo")
 WORDS = {
