@@ -118,6 +118,17 @@ def _links(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(*held)
 
 
+def fingerprint_links(distinct: DataFrame) -> DataFrame:
+    """``(a, b)``: pairs of ``first`` among rows ``(fingerprint, first)`` whose fingerprints are within the distance."""
+    half = "IF(bit < 32, fingerprint & 4294967295L, shiftrightunsigned(fingerprint, 32))"
+    variants = distinct.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).select(
+        F.expr(f"({half} & ~shiftleft(1L, bit % 32)) | shiftleft(CAST(bit AS BIGINT), 32)").alias("variant"),
+        "fingerprint",
+        F.col("first").cast("bigint"),
+    )
+    return variants.repartition("variant").sortWithinPartitions("variant").mapInArrow(_links, "a bigint, b bigint")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 3) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for each row of ``docs``.
 
@@ -129,14 +140,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3) -> DataFrame:
     """
     prints = stored(fingerprints(docs, words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).where("first IS NOT NULL")
-    half = "IF(bit < 32, fingerprint & 4294967295L, shiftrightunsigned(fingerprint, 32))"
-    variants = distinct.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).select(
-        F.expr(f"({half} & ~shiftleft(1L, bit % 32)) | shiftleft(CAST(bit AS BIGINT), 32)").alias("variant"),
-        "fingerprint",
-        F.col("first").cast("bigint"),
-    )
-    links = variants.repartition("variant").sortWithinPartitions("variant").mapInArrow(_links, "a bigint, b bigint")
-    groups = connected_components(links)
+    groups = connected_components(fingerprint_links(distinct))
     named = distinct.join(groups, F.col("first") == F.col("node"), "left").select(
         F.col("fingerprint").alias("_print"), F.coalesce("component", "first").alias("component_id")
     )
