@@ -141,13 +141,15 @@ def found_in(docs: DataFrame, starts: frozenset[str]) -> DataFrame:
     return docs.select("text").mapInArrow(run, "start string, docs bigint").groupBy("start").agg(F.sum("docs").alias("docs"))
 
 
-def harmful_beginnings(toxic: DataFrame, others: DataFrame, least: int = 6, clean_share: float = 0.15) -> list[str]:
+def harmful_beginnings(toxic: DataFrame, others: DataFrame, least_share: float = 0.01, clean_share: float = 0.15) -> list[str]:
     """Word beginnings that hardly occur but in toxic texts: in at most ``clean_share`` as many others.
 
-    They must occur in ``least`` texts and between as many different neighbours: words
-    that a copied text brings along stand between the same ones each time. Of
-    beginnings of the same words the longest is kept, and none that another one covers.
+    They must occur in six toxic texts, or in ``least_share`` of them if that is more,
+    and between as many different neighbours: words that a copied text brings along
+    stand between the same ones each time. Of beginnings of the same words the longest
+    is kept, and none that another one covers.
     """
+    least = max(6, int(least_share * toxic.count()))
     lengths = F.sequence(F.lit(SHORTEST), F.least(F.lit(LONGEST), F.char_length("word")))
     starts = occurrences(toxic).withColumn("n", F.explode(lengths)).withColumn("start", F.expr("left(word, n)"))
     support = (
