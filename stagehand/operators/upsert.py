@@ -145,7 +145,10 @@ def merge_files(raw: DataFrame, source: DataFrame, now: Column) -> DataFrame:
     """
     t = raw.select(*[F.col(c).alias("t_" + c) for c in raw.columns]).withColumn("_t", F.lit(True))
     s = source.select(*[F.col(c).alias("s_" + c) for c in ("file_name", "s3_last_modified", "raw_data")]).withColumn("_s", F.lit(True))
-    j = t.join(s, F.col("t_file_name") == F.col("s_file_name"), "full_outer")
+    # A file of many raw rows can be split in a left join, but not in a full outer one.
+    same = F.col("t_file_name") == F.col("s_file_name")
+    unseen = s.join(t.select("t_file_name"), same, "left_anti")
+    j = t.join(s, same, "left").unionByName(unseen, allowMissingColumns=True)
     inserted = F.col("_t").isNull()
     updated = F.col("_s").isNotNull() & F.col("_t").isNotNull() & F.coalesce(
         F.col("t_s3_last_modified") != F.col("s_s3_last_modified"), F.lit(False)

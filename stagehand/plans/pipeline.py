@@ -3,9 +3,10 @@
 Bootstrap (first run only) builds the curated table from the raw table. Each
 run then does, in order: stage ingest (files → raw, with raw change rows),
 raw to curated (the changed raw documents → curated, with curated change rows)
-and curated to analysis (the curated post-images → analysis). A hop whose
-input has no changes commits nothing, so a rerun without new files changes no
-table.
+and curated to analysis (the curated post-images → analysis). Each hop records
+up to which upstream version it has read, together with its own new version. A
+run that dies between two hops is therefore made good by the next one, and a
+rerun without new files changes no table.
 """
 
 from __future__ import annotations
@@ -16,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.operators import changes as C
-from stagehand.operators.flatten import flatten
-from stagehand.operators.upsert import latest_per_key, merge_changed, merge_files, replicate
-from stagehand.plans.curation import change_rows
-from stagehand.operators.flatten import cast_failures
+from stagehand.operators.flatten import cast_failures, flatten
+from stagehand.operators.upsert import latest_per_key, merge_files, replicate
+from stagehand.plans.curation import merge_with_log
 from stagehand.plans.raw_reports import bootstrap, ingest_source, missing_key_reasons, with_doc
 from stagehand.schemas import CURATED_COLUMNS, DOCUMENT_COLUMNS, KEY, RAW_COLUMNS
-from stagehand.sources.store import VersionedTable
+from stagehand.sources.store import VersionedTable, cached
 from stagehand.sources.tables import ts_literal
 
 
@@ -30,14 +30,76 @@ class PipelineTables:
     """The raw, curated and analysis tables of one pipeline below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.raw = VersionedTable(spark, f"{root}/raw")
-        self.curated = VersionedTable(spark, f"{root}/curated")
-        self.analysis = VersionedTable(spark, f"{root}/analysis")
+        self.raw = VersionedTable(spark, f"{root}/raw", "file_name")
+        self.curated = VersionedTable(spark, f"{root}/curated", KEY)
+        self.analysis = VersionedTable(spark, f"{root}/analysis", KEY)
 
 
 def _next_version(table: VersionedTable) -> int:
-    head = table.latest()
-    return 0 if head is None else int(head["version"]) + 1
+    return int(table.latest()["version"]) + 1
+
+
+def bootstrap_tables(t: PipelineTables, raw: DataFrame, now: dt.datetime) -> None:
+    """Give each table that has none its first version, -1.
+
+    The curated table's outputs hold what the bootstrap could not take whole:
+    ``cast_failures`` and documents with a ``missing_key``.
+    """
+    if t.raw.latest() is None:
+        t.raw.commit(-1, raw.select(*RAW_COLUMNS))
+    if t.curated.latest() is None:
+        first = t.raw.read(-1)
+        rows = bootstrap(first, now).withColumn("_row_id", F.format_string("r%016x", F.monotonically_increasing_id()))
+        rejected = {
+            "cast_failures": cast_failures(with_doc(first), "doc", keep=["file_name", "s3_last_modified"]),
+            "missing_key": missing_key_reasons(first).drop("doc"),
+        }
+        t.curated.commit(-1, rows, offset=-1, outputs=rejected)
+    if t.analysis.latest() is None:
+        t.analysis.commit(-1, t.curated.read(-1).select(*CURATED_COLUMNS).limit(0), offset=-1)
+
+
+def ingest(t: PipelineTables, uploads: DataFrame, now: dt.datetime, days: int = 7) -> int:
+    """Merge new and re-uploaded files of the lookback into the raw table; returns the raw rows changed."""
+    with cached(ingest_source(uploads, now, days)) as files:
+        # Most files of the lookback are known already. Names and times alone tell which are not.
+        due = merge_files(t.raw.read(), files, ts_literal(now)).where("_op != 'keep'").select("file_name").distinct()
+        with cached(files.join(due, "file_name", "left_semi")) as source:
+            if source.isEmpty():
+                return 0
+            version = _next_version(t.raw)
+
+            def changes(rows: DataFrame) -> dict[str, DataFrame]:
+                changed = rows.where("_op != 'keep'").select(*RAW_COLUMNS)
+                return {"changes": changed.withColumn("_version", F.lit(version).cast("bigint"))}
+
+            return t.raw.merge(version, source, lambda raw: merge_files(raw, source, ts_literal(now)), outputs=changes)
+
+
+def curate(t: PipelineTables, now: dt.datetime) -> int:
+    """Merge the raw documents changed since the last run into the curated table; returns the rows changed.
+
+    Per business the newest raw version counts, then the newest file. Documents
+    without a key go to the output ``null_key``.
+    """
+    head = t.raw.latest()["version"]
+    changed = t.raw.output("changes", after=t.curated.latest()["feed_offset"])
+    if changed is None:
+        return 0
+    order = ["_version", "s3_last_modified", "file_name"]
+    with cached(flatten(with_doc(changed), "doc", keep=order)) as docs:
+        source = latest_per_key(docs.where(F.col(KEY).isNotNull()), KEY, order).select(*DOCUMENT_COLUMNS)
+        return merge_with_log(t.curated, _next_version(t.curated), source, now, docs.where(F.col(KEY).isNull()), head)
+
+
+def publish(t: PipelineTables) -> int:
+    """Replicate the curated changes since the last run into the analysis table; returns the rows written."""
+    head = t.curated.latest()["version"]
+    log = t.curated.output("changes", after=t.analysis.latest()["feed_offset"])
+    if log is None:
+        return 0
+    with cached(C.latest_post_image_per_key(log, None)) as source:
+        return t.analysis.merge(_next_version(t.analysis), source, lambda rows: replicate(rows, source), head)
 
 
 def refresh(
@@ -45,63 +107,10 @@ def refresh(
 ) -> dict[str, int]:
     """Run bootstrap (if needed) and the three hops once; returns rows changed per hop."""
     t = PipelineTables(spark, root)
-    stamp = ts_literal(now)
-    if t.raw.latest() is None:
-        t.raw.commit(-1, raw.select(*RAW_COLUMNS))
-    if t.curated.latest() is None:
-        first_raw = t.raw.read()
-        # Documents the bootstrap cannot take whole: values that fail their cast, and missing keys.
-        cast_failures(with_doc(first_raw), "doc", keep=["file_name", "s3_last_modified"]).write.mode(
-            "overwrite"
-        ).parquet(f"{root}/quarantine/bootstrap_cast_failures")
-        missing_key_reasons(first_raw).drop("doc").write.mode("overwrite").parquet(
-            f"{root}/quarantine/bootstrap_missing_key"
-        )
-        boot = bootstrap(first_raw, now).withColumn(
-            "_row_id", F.format_string("r%016x", F.monotonically_increasing_id())
-        )
-        # Version -1 marks where the curated change feed starts: changes begin after the bootstrap.
-        t.curated.commit(-1, boot)
-        t.analysis.commit(-1, boot.select(*CURATED_COLUMNS).limit(0))
-    counts = {"raw": 0, "curated": 0, "analysis": 0}
-
-    # stage ingest
-    merged_raw = merge_files(t.raw.read(), ingest_source(uploads, now, days), stamp).persist()
-    raw_changes = merged_raw.where(F.col("_op") != "keep").select(*RAW_COLUMNS)
-    counts["raw"] = raw_changes.count()
-    if counts["raw"] == 0:
-        merged_raw.unpersist()
-        return counts
-    rv = _next_version(t.raw)
-    t.raw.commit(rv, merged_raw.select(*RAW_COLUMNS), raw_changes)
-    merged_raw.unpersist()
-
-    # raw to curated: the changed raw documents, one per key (newest file time, then name)
-    docs = flatten(with_doc(t.raw.read(rv).join(raw_changes.select("file_name").distinct(), "file_name", "left_semi")),
-                   "doc", keep=["s3_last_modified", "file_name"])
-    docs.where(F.col(KEY).isNull()).write.mode("overwrite").parquet(f"{root}/quarantine/null_key/v={rv}")
-    source = latest_per_key(docs.where(F.col(KEY).isNotNull()), KEY, ["s3_last_modified", "file_name"])
-    merged = merge_changed(t.curated.read(), source.select(*DOCUMENT_COLUMNS), stamp, extra=["_row_id"]).persist()
-    cv = _next_version(t.curated)
-    new_id = F.format_string("i%d-%s", F.lit(cv), F.sha2(F.col(KEY), 256))
-    curated_changes = change_rows(merged, cv, new_id)
-    counts["curated"] = merged.where(F.col("_op") != "keep").count()
-    if counts["curated"] == 0:
-        merged.unpersist()
-        return counts
-    t.curated.commit(
-        cv, merged.withColumn("_row_id", F.coalesce(F.col("_row_id"), new_id)).select(*CURATED_COLUMNS, "_row_id"),
-        curated_changes,
-    )
-    merged.unpersist()
-
-    # curated to analysis
-    post = C.latest_post_image_per_key(t.curated.changes().where(F.col("_version") == cv), None)
-    replicated = replicate(t.analysis.read(), post).persist()
-    counts["analysis"] = replicated.where(F.col("_op") != "keep").count()
-    t.analysis.commit(_next_version(t.analysis), replicated.select(*CURATED_COLUMNS))
-    replicated.unpersist()
-    return counts
+    bootstrap_tables(t, raw, now)
+    n_raw = ingest(t, uploads, now, days)
+    n_curated = curate(t, now)
+    return {"raw": n_raw, "curated": n_curated, "analysis": publish(t)}
 
 
 def current_analysis(spark: SparkSession, root: str) -> DataFrame:

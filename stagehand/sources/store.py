@@ -1,72 +1,153 @@
-"""Versioned Parquet tables with commit markers, for jobs that update a table per batch.
-
-Plain Parquet cannot be updated in place, and overwriting a folder that is being
-read fails. A table here is a folder holding ``data/v=<n>/`` (one complete
-version per batch) and ``commits/`` (one marker row per finished version, with
-optional metadata such as a consumed feed offset). A version is visible only
-once its marker is appended, so a batch that dies half-way leaves no trace, and
-a replayed batch finds its marker and is skipped. ``changes/v=<n>/`` holds the
-change rows a version produced, written before its marker.
+"""Versioned Parquet tables in key buckets, for jobs that update a table per batch.
+
+Plain Parquet cannot be updated in place. A table here is a set of folders, one or more
+per batch, and ``commits/`` with one marker row per version. The marker lists the folders
+that make up the version, so a batch writes only the buckets that it changed and takes the
+others over. It also holds the offset consumed upstream and where the batch's other
+outputs lie, such as its change rows. A version is visible only once its marker is
+appended: a batch that dies half-way leaves no trace, since every attempt writes to new
+folders, and a replayed batch finds its marker.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+MARKER = (
+    "version bigint, feed_offset bigint, parts array<string>, columns string, "
+    "outputs map<string,string>, committed_at timestamp_ntz"
+)
+BUCKET = "_bucket"
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept for several passes and released afterwards."""
+    df = df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
+    """The table below ``root``. With ``key`` its rows lie in ``buckets`` folders by the key's hash.
+
+    Key and number of buckets must stay the same for the life of a table. A bucket is
+    the unit of rewriting, so their number should grow with the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str | None = None, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/commits")
+            return self.spark.read.schema(MARKER).parquet(f"{self.root}/commits")
         except AnalysisException:
             return None
 
     def latest(self) -> dict | None:
-        """The newest committed version's marker row as a dict, or None for an empty table."""
+        """The newest version's marker, or None for a table without versions."""
         c = self._commits()
-        if c is None:
-            return None
-        row = c.orderBy(F.col("version").desc()).limit(1).collect()
-        return row[0].asDict() if row else None
+        row = None if c is None else c.orderBy(F.col("version").desc()).first()
+        return row and row.asDict()
 
     def is_committed(self, version: int) -> bool:
         c = self._commits()
-        return c is not None and c.where(F.col("version") == version).limit(1).count() > 0
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The table at ``version`` (default: the newest committed one); None if there is none."""
-        if version is None:
-            head = self.latest()
-            if head is None:
-                return None
-            version = head["version"]
-        return self.spark.read.parquet(f"{self.root}/data/v={version}")
-
-    def changes(self) -> DataFrame | None:
-        """Change rows of all committed versions (uncommitted folders are ignored)."""
+        return c is not None and not c.where(F.col("version") == version).isEmpty()
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, df: DataFrame) -> list[int]:
+        """The buckets that the keys of ``df`` belong to."""
+        return [r[0] for r in df.select(self.bucket()).distinct().collect()]
+
+    def read(self, version: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame | None:
+        """The table at ``version`` (default: the newest), or only some of its buckets; None if there is none."""
+        c = self._commits()
+        marker = self.latest() if version is None or c is None else c.where(F.col("version") == version).first()
+        if marker is None:
+            return None
+        parts = marker["parts"]
+        if buckets is not None:
+            ends = tuple(f"/{BUCKET}={b}" for b in buckets)
+            parts = [p for p in parts if p.endswith(ends)]
+        schema = StructType.fromJson(json.loads(marker["columns"]))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{p}" for p in parts])
+
+    def output(self, name: str, after: int | None = None) -> DataFrame | None:
+        """What the versions newer than ``after`` wrote under ``name``; None if they wrote nothing."""
         c = self._commits()
         if c is None:
             return None
-        versions = [r["version"] for r in c.where(F.col("has_changes")).select("version").collect()]
-        if not versions:
-            return None
-        return self.spark.read.parquet(*[f"{self.root}/changes/v={v}" for v in versions])
-
-    def commit(self, version: int, table: DataFrame, changes: DataFrame | None = None, offset: int | None = None) -> None:
-        """Write ``table`` (and its change rows) as ``version``, then publish it with a marker."""
-        table.write.mode("overwrite").parquet(f"{self.root}/data/v={version}")
-        if changes is not None:
-            changes.write.mode("overwrite").parquet(f"{self.root}/changes/v={version}")
-        marker = self.spark.createDataFrame(
-            [(int(version), offset, changes is not None, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version bigint, feed_offset bigint, has_changes boolean, committed_at timestamp_ntz",
-        )
-        marker.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        newer = c if after is None else c.where(F.col("version") > after)
+        paths = [r[0] for r in newer.select(F.col("outputs")[name].alias("p")).where("p IS NOT NULL").collect()]
+        return self.spark.read.parquet(*[f"{self.root}/{p}" for p in paths]) if paths else None
+
+    def commit(
+        self, version: int, table: DataFrame, offset: int | None = None,
+        outputs: dict[str, DataFrame] | None = None, buckets: Iterable[int] | None = None,
+    ) -> None:
+        """Write ``table`` and the other outputs, then publish them as ``version``.
+
+        With ``buckets``, ``table`` holds the new rows of these buckets only and the
+        others stay as they are.
+        """
+        attempt = f"{version}-{uuid.uuid4().hex[:12]}"
+        data, kept = f"data/{attempt}", []
+        if self.key is None:
+            table.write.parquet(f"{self.root}/{data}")
+            parts = [data]
+        else:
+            if buckets is not None:
+                buckets = list(buckets)
+                ends = tuple(f"/{BUCKET}={b}" for b in buckets)
+                kept = [p for p in self.latest()["parts"] if not p.endswith(ends)]
+            parts = [] if buckets == [] else self._write_buckets(table, data)
+        written = {}
+        for name, rows in (outputs or {}).items():
+            written[name] = f"{name}/{attempt}"
+            rows.write.parquet(f"{self.root}/{written[name]}")
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        marker = (int(version), offset, kept + parts, table.schema.json(), written, now)
+        self.spark.createDataFrame([marker], MARKER).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+
+    def _write_buckets(self, table: DataFrame, data: str) -> list[str]:
+        rows = table.withColumn(BUCKET, self.bucket())
+        # Rebalancing gives each bucket few files, and a large bucket several tasks.
+        rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.root}/{data}")
+        found = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{data}").select(BUCKET).distinct().collect()
+        return [f"{data}/{BUCKET}={r[0]}" for r in found]
+
+    def merge(
+        self, version: int, source: DataFrame, merged: Callable[[DataFrame], DataFrame], offset: int | None = None,
+        outputs: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
+    ) -> int:
+        """Commit a keyed merge of ``source`` and return how many rows it changed.
+
+        ``merged`` takes the rows of the buckets that ``source`` has keys in and returns
+        them after the merge, with ``_op`` ('keep' for an unchanged row). Only buckets
+        with changes are written. ``outputs`` derives the other outputs from that result.
+        """
+        current = self.read(buckets=self.buckets_of(source))
+        with cached(merged(current)) as rows:
+            counts = rows.where("_op != 'keep'").groupBy(self.bucket().alias(BUCKET)).count().collect()
+            changed = [r[BUCKET] for r in counts]
+            table = rows.where(self.bucket().isin(changed)).select(*current.columns)
+            self.commit(version, table, offset, outputs(rows) if outputs else None, changed)
+        return sum(r["count"] for r in counts)

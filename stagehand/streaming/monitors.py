@@ -38,7 +38,7 @@ def start_stage_listing(spark: SparkSession, uploads: DataFrame, root: str, chec
 
     def apply(batch, state, batch_id):
         new = batch.select("file_name", "upload_id", "size", "last_modified")
-        return S.current_files(state.unionByName(new)).select("file_name", "upload_id", "size", "last_modified"), None, None
+        return S.current_files(state.unionByName(new)).select("file_name", "upload_id", "size", "last_modified")
 
     return run_stream(uploads, _versioned_handler(table, apply), checkpoint, trigger, "stage_listing")
 
@@ -55,7 +55,7 @@ def start_upload_volume(spark: SparkSession, uploads: DataFrame, root: str, chec
 
     Additive counts are summed per day; distinct paths per day are kept as a
     (day, path) set so a path seen again on the same day is not counted twice.
-    Each batch also writes the totals of the days it changed to ``changes/``.
+    Each batch also writes the totals of the days it changed as the output ``changes``.
     """
     totals = VersionedTable(spark, f"{root}/totals")
     paths = VersionedTable(spark, f"{root}/paths")
@@ -81,7 +81,7 @@ def start_upload_volume(spark: SparkSession, uploads: DataFrame, root: str, chec
             paths.commit(batch_id, new_paths)
         changed_days = add.select("day")
         day_rows = new_totals.join(changed_days, "day", "left_semi")
-        totals.commit(batch_id, new_totals, day_rows)
+        totals.commit(batch_id, new_totals, outputs={"changes": day_rows})
 
     return run_stream(uploads, handle, checkpoint, trigger, "upload_volume")
 

@@ -6,7 +6,7 @@ from stagehand.schemas import RAW_DDL, UPLOAD_DDL
 NOW = dt.datetime(2025, 5, 1)
 
 
-def test_refresh_then_rerun_changes_nothing(spark, scratch):
+def _inputs(spark):
     raw = spark.createDataFrame(
         [("a.json", NOW - dt.timedelta(days=30), NOW - dt.timedelta(days=29), '{"registration_number":"R1","name":"old"}'),
          ("b.json", NOW - dt.timedelta(days=30), NOW - dt.timedelta(days=29), '{"name":"no key"}'),
@@ -19,10 +19,32 @@ def test_refresh_then_rerun_changes_nothing(spark, scratch):
          (2, "d.json", NOW - dt.timedelta(days=1), 30, '{"registration_number":"R4"}')],
         UPLOAD_DDL,
     )
+    return uploads, raw
+
+
+def test_refresh_then_rerun_changes_nothing(spark, scratch):
+    uploads, raw = _inputs(spark)
     first = P.refresh(spark, uploads, raw, scratch, NOW)
     assert first == {"raw": 2, "curated": 2, "analysis": 2}
     assert P.refresh(spark, uploads, raw, scratch, NOW) == {"raw": 0, "curated": 0, "analysis": 0}
     names = {r["registration_number"]: r["name"] for r in P.current_analysis(spark, scratch).collect()}
     assert names == {"R1": "new", "R4": None}
-    assert spark.read.parquet(f"{scratch}/quarantine/bootstrap_cast_failures").count() == 1
-    assert spark.read.parquet(f"{scratch}/quarantine/bootstrap_missing_key").count() == 1
+    curated = P.PipelineTables(spark, scratch).curated
+    assert curated.output("cast_failures").count() == 1
+    assert curated.output("missing_key").count() == 1
+
+
+def test_a_run_that_stopped_between_hops_is_made_good(spark, scratch):
+    uploads, raw = _inputs(spark)
+    t = P.PipelineTables(spark, scratch)
+    P.bootstrap_tables(t, raw, NOW)
+    assert P.ingest(t, uploads, NOW) == 2  # stops after the raw commit
+    assert P.refresh(spark, uploads, raw, scratch, NOW) == {"raw": 0, "curated": 2, "analysis": 2}
+
+    body = '{"registration_number":"R4","name":"named"}'
+    later = uploads.unionByName(spark.createDataFrame([(3, "e.json", NOW, len(body), body)], UPLOAD_DDL))
+    assert P.ingest(t, later, NOW) == 1
+    assert P.curate(t, NOW) == 1  # stops after the curated commit
+    assert P.refresh(spark, later, raw, scratch, NOW) == {"raw": 0, "curated": 0, "analysis": 1}
+    names = {r["registration_number"]: r["name"] for r in P.current_analysis(spark, scratch).collect()}
+    assert names == {"R1": "new", "R4": "named"}

@@ -3,7 +3,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from stagehand.schemas import RAW_DDL, UPLOAD_DDL
+from stagehand.plans.curation import curated_to_analysis
+from stagehand.schemas import CHANGE_COLUMNS, CHANGE_DDL, CURATED_COLUMNS, CURATED_DDL, KEY, RAW_DDL, UPLOAD_DDL
 from stagehand.sources.store import VersionedTable
 from stagehand.streaming import monitors as M
 from stagehand.streaming import pipeline as SP
@@ -92,7 +93,7 @@ def test_replayed_batch_is_skipped(spark, scratch):
 
     def apply(batch, state, batch_id):
         new = batch.select("file_name", "upload_id", "size", "last_modified")
-        return state.unionByName(new), None, None
+        return state.unionByName(new)
 
     handler = SP._versioned_handler(table, apply)
     handler(uploads, 0)
@@ -110,3 +111,37 @@ def test_listing_stream_equals_batch(spark, scratch):
         M.start_stage_listing(spark, stream, root, ckpt).awaitTermination()
     got = {r["file_name"]: r["upload_id"] for r in M.read_listing(spark, root).collect()}
     assert got == {"a.json": 8, "b.json": 4, "c.json": 5, "d.json": 7, "e.json": 9, "raw.json": 10}
+
+
+def _change(key, name, version, row_id, action="INSERT"):
+    given = {KEY: key, "name": name, "_action": action, "_is_update": True, "_row_id": row_id, "_version": version}
+    return tuple(given.get(c) for c in CHANGE_COLUMNS)
+
+
+def test_analysis_ignores_batch_boundaries(spark, scratch):
+    batches = [
+        [_change("K", "from z", 5, "z"), _change("L", "new", 7, "l"), _change("M", "middle", 4, "m")],
+        [_change("K", "from a", 5, "a")],  # the same version goes on; row z stays the newest
+        [_change("L", "old", 6, "l"), _change("N", "late", 2, "n")],  # older versions, one of an unseen business
+        [_change("M", "middle", 4, "m", "DELETE"), _change("M", "end", 4, "m")],  # the version's chain ends here
+        [_change("K", "from z", 5, "z")],  # delivered again
+    ]
+    analysis = spark.createDataFrame([], CURATED_DDL).select(*CURATED_COLUMNS)
+    SP.seed(SP.curated_table(spark, scratch), analysis)
+    handler = SP.analysis_handler(spark, scratch)
+    for i, rows in enumerate(batches):
+        handler(spark.createDataFrame(rows, CHANGE_DDL), i)
+    got = {r[KEY]: r["name"] for r in VersionedTable(spark, scratch).read().collect()}
+    assert got == {"K": "from z", "L": "new", "M": "end", "N": "late"}
+    log = spark.createDataFrame(sum(batches, []), CHANGE_DDL)
+    assert got == {r[KEY]: r["name"] for r in curated_to_analysis(log, analysis).collect()}
+
+
+def test_curated_stream_keeps_documents_without_a_key(spark, scratch):
+    bodies = ['{"registration_number":"R1","name":"one"}', '{"name":"nobody"}']
+    uploads = spark.createDataFrame([(i, f"{i}.json", NOW, len(b), b) for i, b in enumerate(bodies)], UPLOAD_DDL)
+    table = SP.curated_table(spark, scratch)
+    SP.seed(table, spark.createDataFrame([], CURATED_DDL + ", _row_id string"))
+    SP.curated_handler(spark, scratch)(uploads, 0)
+    assert [(r[KEY], r["name"]) for r in table.read().collect()] == [("R1", "one")]
+    assert [(r["file_name"], r["name"]) for r in table.output("null_key").collect()] == [("1.json", "nobody")]
