@@ -22,17 +22,17 @@ from stagehand.operators.upsert import latest_per_key, merge_files, replicate
 from stagehand.plans.curation import merge_with_log
 from stagehand.plans.raw_reports import bootstrap, ingest_source, missing_key_reasons, with_doc
 from stagehand.schemas import CURATED_COLUMNS, DOCUMENT_COLUMNS, KEY, RAW_COLUMNS
-from stagehand.sources.store import VersionedTable, cached
+from stagehand.sources.store import BUCKETS, VersionedTable, cached
 from stagehand.sources.tables import ts_literal
 
 
 class PipelineTables:
     """The raw, curated and analysis tables of one pipeline below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.raw = VersionedTable(spark, f"{root}/raw", "file_name")
-        self.curated = VersionedTable(spark, f"{root}/curated", KEY)
-        self.analysis = VersionedTable(spark, f"{root}/analysis", KEY)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        self.raw = VersionedTable(spark, f"{root}/raw", "file_name", buckets)
+        self.curated = VersionedTable(spark, f"{root}/curated", KEY, buckets)
+        self.analysis = VersionedTable(spark, f"{root}/analysis", KEY, buckets)
 
 
 def _next_version(table: VersionedTable) -> int:
@@ -103,10 +103,13 @@ def publish(t: PipelineTables) -> int:
 
 
 def refresh(
-    spark: SparkSession, uploads: DataFrame, raw: DataFrame, root: str, now: dt.datetime, days: int = 7
+    spark: SparkSession, uploads: DataFrame, raw: DataFrame, root: str, now: dt.datetime, days: int = 7, buckets: int = BUCKETS
 ) -> dict[str, int]:
-    """Run bootstrap (if needed) and the three hops once; returns rows changed per hop."""
-    t = PipelineTables(spark, root)
+    """Run bootstrap (if needed) and the three hops once; returns rows changed per hop.
+
+    ``buckets`` is the number of parts that each table is rewritten in, the same in every run.
+    """
+    t = PipelineTables(spark, root, buckets)
     bootstrap_tables(t, raw, now)
     n_raw = ingest(t, uploads, now, days)
     n_curated = curate(t, now)

@@ -3,8 +3,8 @@
 Per logged turn: classify the input, route it to ``<CC>_DATA``, build the
 model messages (rules, table, schema text, remembered results), take the
 model's completion, extract the SQL, check it, run it, repair once on failure
-and remember successful non-empty answers. The model is pluggable; the
-recorded replies table stands in for it here, so completions do not depend on
+and remember successful non-empty answers. The table of recorded replies
+stands in for the model, so completions do not depend on
 prompts and all turns can be answered at once, with each session's memory
 then derived by ordered window steps.
 

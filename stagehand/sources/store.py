@@ -27,6 +27,8 @@ MARKER = (
     "outputs map<string,string>, committed_at timestamp_ntz"
 )
 BUCKET = "_bucket"
+#: Enough for tables of a few gigabytes; give large ones a bucket for each gigabyte or so.
+BUCKETS = 8
 
 
 @contextmanager
@@ -46,7 +48,7 @@ class VersionedTable:
     the unit of rewriting, so their number should grow with the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str | None = None, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, key: str | None = None, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
