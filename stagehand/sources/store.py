@@ -125,9 +125,12 @@ class VersionedTable:
         for name, rows in (outputs or {}).items():
             written[name] = f"{name}/{attempt}"
             rows.write.parquet(f"{self.root}/{written[name]}")
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        marker = (int(version), offset, kept + parts, table.schema.json(), written, now)
-        self.spark.createDataFrame([marker], MARKER).coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        marker = {
+            "version": int(version), "feed_offset": offset, "parts": kept + parts, "columns": table.schema.json(), "outputs": written,
+            "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(timespec="milliseconds"),
+        }
+        row = self.spark.range(0, 1, 1, 1).select(F.from_json(F.lit(json.dumps(marker)), MARKER).alias("m")).select("m.*")
+        row.write.mode("append").parquet(f"{self.root}/commits")
 
     def _write_buckets(self, table: DataFrame, data: str) -> list[str]:
         rows = table.withColumn(BUCKET, self.bucket())

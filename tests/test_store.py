@@ -22,7 +22,7 @@ def test_a_merge_writes_only_the_buckets_it_changes(spark, scratch):
     after = table.latest()
     assert len(before) == len(after["parts"]) == 8
     assert len(set(before) - set(after["parts"])) == 1
-    assert after["feed_offset"] == 3
+    assert after["feed_offset"] == 3 and after["committed_at"] is not None
     rows = {r["k"]: r["v"] for r in table.read().collect()}
     assert len(rows) == 100 and [k for k, v in rows.items() if v == "new"] == ["7"]
     assert table.read(0).where("v = 'new'").isEmpty()
