@@ -77,3 +77,23 @@ def running_max_before(
     return joined.withColumn(out, F.greatest("_in_bucket", "_before_bucket")).drop(
         "_bucket", "_in_bucket", "_before_bucket"
     )
+
+
+def running_sum(
+    df: DataFrame, group: Sequence[str], seq: str, value: str, out: str, span: int = DEFAULT_SPAN
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the group's rows up to and including this one, in order of ``seq``.
+
+    ``group`` may be empty; its columns must not be NULL.
+    """
+    keys = [*group, "_bucket"]
+    b = df.withColumn("_bucket", F.floor(F.col(seq) / F.lit(span)).cast("bigint"))
+    in_bucket = Window.partitionBy(*keys).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = b.groupBy(*keys).agg(F.sum(value).alias("_bucket_sum")).select(
+        *keys, F.coalesce(F.sum("_bucket_sum").over(earlier), F.lit(0)).alias("_before_bucket")
+    )
+    joined = b.withColumn("_in_bucket", F.sum(value).over(in_bucket)).join(per_bucket, keys)
+    return joined.withColumn(out, F.col("_in_bucket") + F.col("_before_bucket")).drop(
+        "_bucket", "_in_bucket", "_before_bucket"
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stagehand.operators.components import connected_components
 from stagehand.schemas import CURATED_COLUMNS, KEY
 from stagehand.sources.tables import read_table
 
@@ -32,6 +33,11 @@ def strip_ws(c):
     return F.regexp_replace(c, _WS_TRIM, "")
 
 
+def normal_email():
+    """The e-mail address without outer white space and in lower case."""
+    return F.lower(strip_ws(F.col("email")))
+
+
 def registry(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_table(spark, warehouse, "registry").select(*CURATED_COLUMNS)
 
@@ -138,17 +144,42 @@ def entity_type_mismatches(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def contact_duplicates(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Normalised e-mail addresses used by two or more distinct registration numbers."""
+    """Normalised e-mail addresses used by two or more distinct registration numbers.
+
+    Addresses are counted first, so that only the numbers of shared ones are gathered.
+    """
     r = registry(spark, warehouse)
-    email = F.lower(strip_ws(F.col("email")))
-    pairs = r.select(email.alias("email"), KEY).where(
-        F.col("email").isNotNull() & (F.col("email") != "")
-    ).distinct()
-    return (
-        pairs.groupBy("email")
-        .agg(F.count(F.lit(1)).alias("n_businesses"), F.array_sort(F.collect_list(KEY)).alias("registration_numbers"))
-        .where(F.col("n_businesses") >= 2)
+    pairs = r.select(normal_email().alias("email"), KEY).where("email != ''").distinct()
+    shared = pairs.groupBy("email").agg(F.count(F.lit(1)).alias("n_businesses")).where("n_businesses >= 2")
+    numbers = pairs.join(shared.select("email"), "email", "left_semi").groupBy("email").agg(
+        F.array_sort(F.collect_list(KEY)).alias("registration_numbers")
+    )
+    return shared.join(numbers, "email").select("email", "n_businesses", "registration_numbers")
+
+
+def linked(curated: DataFrame) -> DataFrame:
+    """``(registration_number, group_id, group_size)`` of businesses connected through shared contacts.
+
+    Businesses and contacts are the nodes of one graph, with a link for each use of a
+    contact. A contact of many businesses therefore adds a link for each, not for each
+    pair. Nodes of businesses sort before those of contacts, so a group is named by its
+    smallest registration number.
+    """
+    phone = F.regexp_replace("phone_number", "[^0-9]", "")
+    contact = F.explode(F.array(F.struct(F.lit("1 email ").alias("kind"), normal_email().alias("at")),
+                                F.struct(F.lit("1 phone ").alias("kind"), phone.alias("at"))))
+    uses = curated.where(F.col(KEY).isNotNull()).select(KEY, contact.alias("c")).where("c.at != ''")
+    links = uses.select(F.concat(F.lit("0 "), KEY).alias("a"), F.concat("c.kind", "c.at").alias("b"))
+    business = connected_components(links).where("startswith(node, '0')").select(
+        F.expr("substring(node, 3)").alias(KEY), F.expr("substring(component, 3)").alias("group_id")
     )
+    sizes = business.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).where("group_size >= 2")
+    return business.join(sizes, "group_id").select(KEY, "group_id", "group_size")
+
+
+def linked_businesses(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Networks of businesses that share e-mail addresses or phone numbers, directly or through others."""
+    return linked(registry(spark, warehouse))
 
 
 def key_violations(curated: DataFrame, table_name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.functions.json_docs import is_object, json_kind
+from stagehand.functions.reject_reasons import reject_reason
 from stagehand.operators.ordered import DEFAULT_SPAN, previous_in_group, running_max_before
 from stagehand.sources import stage as S
 from stagehand.sources.tables import next_midnight, read_table
@@ -44,6 +45,16 @@ def stage_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
     return rej.select("upload_id", "file_name", "line_no", "line")
 
 
+def stage_reject_reasons(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rejected lines of our own and partners' uploads with why each failed, to route fixes."""
+    tables = [
+        read_table(spark, warehouse, name).select(F.lit(name).alias("table_name"), *S.UPLOAD_COLUMNS)
+        for name in ("stage_uploads", "partner_uploads")
+    ]
+    rejects = S.upload_rejects(tables[0].unionByName(tables[1]))
+    return rejects.select("table_name", "upload_id", "file_name", "line_no", "line", reject_reason("line").alias("reason"))
+
+
 def stage_listing(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stage's current inventory: each path with its size and modification time."""
     cur = S.current_files(uploads_log(spark, warehouse).select("upload_id", "file_name", "last_modified", "size"))

@@ -77,6 +77,12 @@ class VersionedTable:
         """The buckets that the keys of ``df`` belong to."""
         return [r[0] for r in df.select(self.bucket()).distinct().collect()]
 
+    def rewritten(self) -> list[int]:
+        """The buckets that the newest version wrote; it took the others over from older ones."""
+        marker = self.latest()
+        own = f"data/{marker['version']}-"
+        return [int(p.rpartition("=")[2]) for p in marker["parts"] if p.startswith(own)]
+
     def read(self, version: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame | None:
         """The table at ``version`` (default: the newest), or only some of its buckets; None if there is none."""
         c = self._commits()
