@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.functions import text as T
+from stagehand.plans.completions import completed
+from stagehand.session import scratch_path
 from stagehand.sources.tables import read_table
 
 
@@ -165,12 +167,15 @@ def recorded_completions(inputs: DataFrame, replies: DataFrame, attempt: int = 1
     ).drop("_err", "_has")
 
 
-def generate_sql_batch(spark: SparkSession, warehouse: str) -> DataFrame:
-    """One completion per routed question, read from the recorded replies."""
+def generate_sql_batch(spark: SparkSession, warehouse: str, path: str | None = None) -> DataFrame:
+    """One completion per routed question, kept in the table at ``path`` (by default a fresh one).
+
+    The recorded replies stand in for the model.
+    """
     inputs = answerable_questions(spark, warehouse).select("session_id", "turn")
-    return recorded_completions(inputs, replies_log(spark, warehouse)).select(
-        "session_id", "turn", "response", "model_error"
-    )
+    replies = replies_log(spark, warehouse)
+    path = path or scratch_path(spark, "completions")
+    return completed(inputs, ["session_id", "turn"], lambda new: recorded_completions(new, replies), path)
 
 
 # Plain SQL (DuckDB dialect) stating what the reports below compute, over the tables as views.

@@ -215,21 +215,25 @@ def _run_one(sandbox: Sandbox, table: str, sql: str, cap: int | None, execute: b
 
 
 def answer_turns(
-    spark: SparkSession, warehouse: str, cap: int | None = DEFAULT_ROW_CAP, questions: DataFrame | None = None
+    spark: SparkSession, warehouse: str, cap: int | None = DEFAULT_ROW_CAP, questions: DataFrame | None = None,
+    replies: DataFrame | None = None,
 ) -> DataFrame:
     """Every logged input with its routing, generated SQL, outcome, repair and memory flag.
 
     One row per distinct (session_id, turn). Columns include ``kind``,
     ``status`` (routing), ``sql``, ``safety``, ``outcome`` (attempt 1),
     ``repair_sql``, ``repair_outcome``, ``final_sql``, ``final_outcome``,
-    ``attempts``, ``n_rows``, ``preview``, ``error`` and ``remembered``.
+    ``attempts``, ``n_rows``, ``preview``, ``error`` and ``remembered``. ``questions``
+    and ``replies`` default to the logged ones.
     """
     catalog = column_catalog(spark, warehouse)
     schemas = schema_texts(catalog)
     if questions is None:
         questions = questions_log(spark, warehouse)
     q = route(classify_inputs(questions.dropDuplicates(["session_id", "turn"])), schemas)
-    replies = replies_log(spark, warehouse).withColumn("sql", T.extract_sql(F.col("reply")))
+    if replies is None:
+        replies = replies_log(spark, warehouse)
+    replies = replies.withColumn("sql", T.extract_sql(F.col("reply")))
     r1 = replies.where(F.col("attempt") == 1).select(
         "session_id", "turn", F.col("reply").alias("response"), F.col("error").alias("model_error"), "sql"
     )
