@@ -4,8 +4,13 @@ A first graph comes from random cuts of the space. Neighbours of a vector are th
 compared with each other, since they are likely neighbours themselves, until no new
 links turn up. Only neighbours that can lead to a link are kept. A list that is full of
 links can't show all of them: it is enlarged to the whole component that its vectors
-form, which is compared tile by tile. An audit against exact search repeats the search
-with more cuts if too few links were found.
+form, which is compared tile by tile.
+
+A pair without other neighbours is found only if a cut leaves it together, so the number
+of cuts follows from the size of the table. Made-up partners of some vectors go through
+the same cuts and show how many such pairs are found, however rare real ones are; an
+exact search checks vectors with known links. The search is repeated with more cuts until
+both find enough.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ GUIDE = 0.6
 #: Vectors compared with each other at a time, and in one tile of a component.
 BLOCK, TILE = 256, 1024
 AUDITED = 500
+#: Vectors in a cell of which one gets a made-up partner.
+SPREAD = 16
 
 
 def unit(vectors: pa.Array) -> np.ndarray:
@@ -75,7 +82,7 @@ def compared(rows: DataFrame, order: list[str], threshold: float) -> DataFrame:
             ids, vectors = np.asarray(group.column("vec_id")), unit(group.column("embedding"))
             cosines = vectors @ vectors.T
             cosines[ids[:, None] == ids] = -1
-            keep = cosines >= GUIDE
+            keep = cosines >= min(GUIDE, threshold)
             for row in np.flatnonzero(keep.sum(axis=1) > 2 * NEIGHBOURS):
                 by_cosine = np.argsort(cosines[row])
                 by_cosine = by_cosine[cosines[row, by_cosine] >= min(threshold, cosines[row, by_cosine[-NEIGHBOURS]])]
@@ -89,9 +96,21 @@ def compared(rows: DataFrame, order: list[str], threshold: float) -> DataFrame:
     return dealt.mapInArrow(run, "vec_id bigint, near bigint, cosine double")
 
 
+def half_spaces(count: int) -> int:
+    """How many half-spaces cut ``count`` vectors into cells of about a block."""
+    return max(0, math.ceil(math.log2(max(1, count / BLOCK))))
+
+
+def cuts_needed(count: int, threshold: float, least_recall: float) -> int:
+    """Cuts after which only half of the pairs that may be missed were never together, if all just link."""
+    together = (1 - math.acos(min(1, max(0, threshold))) / math.pi) ** half_spaces(count)
+    missed = max(1 - least_recall, 1 / AUDITED) / 2
+    return 1 if together == 1 else math.ceil(math.log(missed) / math.log1p(-together))
+
+
 def random_cuts(vectors: DataFrame, count: int, width: int, trees: int, seed: int) -> DataFrame:
     """``vectors`` once for each tree, with the ``spot`` of its label and random half-spaces, about a block for each."""
-    bits = max(0, math.ceil(math.log2(max(1, count / BLOCK))))
+    bits = half_spaces(count)
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(seed)
@@ -100,8 +119,9 @@ def random_cuts(vectors: DataFrame, count: int, width: int, trees: int, seed: in
             if not batch.num_rows:
                 continue
             ids, labels, embeddings = batch.columns
+            rows = unit(embeddings)
             for tree, plane in enumerate(planes):
-                sides = unit(embeddings) @ plane
+                sides = rows @ plane
                 code = (sides[:, :bits] > 0) @ (1 << np.arange(bits, dtype=np.int64)) + (tree << 48)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(code), labels, pa.array(sides[:, bits]), ids, embeddings], ["code", "label", "place", "vec_id", "embedding"]
@@ -123,10 +143,48 @@ def best(edges: DataFrame) -> DataFrame:
     return ranked.where((F.col("_near") <= NEIGHBOURS) | (F.col("_far") <= NEIGHBOURS)).drop("_near", "_far")
 
 
-def descend(vectors: DataFrame, count: int, width: int, threshold: float, trees: int, seed: int) -> DataFrame:
-    """``(a, b)``: pairs of vectors that link, from cuts of the space and rounds of refinement."""
+def partners(vectors: DataFrame, count: int, width: int, threshold: float, seed: int) -> DataFrame:
+    """``(vec_id, label, embedding)``: made-up vectors that each just link with one of ``vectors``.
+
+    Those are drawn from different small cells, so that dense groups don't outweigh the rest.
+    """
+    cells = random_cuts(vectors, count * BLOCK // SPREAD, width, 1, seed).groupBy("spot")
+    drawn = cells.agg(F.min_by(F.struct("vec_id", "label", "embedding"), F.xxhash64("vec_id")).alias("v"))
+    sample = drawn.orderBy(F.xxhash64("spot"), "spot").limit(AUDITED).select("v.*").collect()
+    random = np.random.default_rng(seed)
+    ids = random.integers(-(2**63), 2**63 - 1, len(sample)).tolist()
+    taken = {r["vec_id"] for r in vectors.where(F.col("vec_id").isin(ids)).select("vec_id").collect()}
+    cosine = threshold + (1 - threshold) / 1000
+    made = []
+    for vec_id, r in zip(ids, sample, strict=True):
+        own = unit(pa.array([r["embedding"]]))[0]
+        aside = random.normal(size=width)
+        aside -= (aside @ own) * own
+        partner = own if width == 1 or cosine >= 1 else cosine * own + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside)
+        partner = partner.astype(np.float32).astype(np.float64)
+        # Close to a threshold of one, rounding can part the two.
+        if vec_id not in taken and partner @ own / np.linalg.norm(partner) >= threshold + 1e-12:
+            made.append((vec_id, r["label"], partner.tolist()))
+    kind = vectors.schema["embedding"].dataType
+    rows = vectors.sparkSession.createDataFrame(made, "vec_id bigint, label bigint, embedding array<double>")
+    return rows.withColumn("embedding", F.col("embedding").cast(kind))
+
+
+def descend(vectors: DataFrame, count: int, width: int, threshold: float, trees: int, seed: int) -> tuple[DataFrame, float]:
+    """``(a, b)``: pairs of vectors that link, from cuts of the space and rounds of refinement.
+
+    Also the share of made-up pairs without other neighbours that the cuts left together.
+    """
     label = vectors.select("vec_id", "label")
-    edges = stored(best(compared(random_cuts(vectors, count, width, trees, seed), ["spot", "place"], threshold)), "neighbours")
+    made = partners(vectors, count, width, threshold, seed)
+    links = {r["vec_id"]: 0 for r in made.select("vec_id").collect()}
+    both = vectors.select("vec_id", F.col("label").cast("bigint"), "embedding").unionByName(made)
+    edges = stored(best(compared(random_cuts(both, count, width, trees, seed), ["spot", "place"], threshold)), "neighbours")
+    is_made = F.col("vec_id").isin(list(links))
+    for r in edges.where(is_made & (F.col("cosine") >= threshold)).groupBy("vec_id").count().collect():
+        links[r["vec_id"]] = r["count"]
+    alone = [n for n in links.values() if n <= 1]
+    edges = edges.where(~is_made & ~F.col("near").isin(list(links)))
     linked = edges.where(F.col("cosine") >= threshold).count()
     while linked:
         # Everybody in a list, and everybody who lists the same vector, meets at that vector.
@@ -142,7 +200,7 @@ def descend(vectors: DataFrame, count: int, width: int, threshold: float, trees:
             break
     pairs = edges.where(F.col("cosine") >= threshold).select(F.col("vec_id").alias("a"), F.col("near").alias("b"))
     labelled = pairs.join(label.toDF("a", "_of_a"), "a").join(label.toDF("b", "_of_b"), "b")
-    return labelled.where("_of_a = _of_b").select("a", "b")
+    return labelled.where("_of_a = _of_b").select("a", "b"), sum(alone) / len(alone) if alone else 1.0
 
 
 def links_in_components(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
@@ -176,22 +234,37 @@ def links_in_components(vectors: DataFrame, components: DataFrame, threshold: fl
     return dealt.mapInArrow(run, "vec_id bigint, links bigint").groupBy("vec_id").agg(F.sum("links").alias("links"))
 
 
-def recall(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the true links of ``AUDITED`` vectors that were found; they are compared with all others."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).join(links, "vec_id", "left").collect()
+def audit(vectors: DataFrame, components: DataFrame, threshold: float, seed: int) -> tuple[float, list[tuple[int, int]]]:
+    """How much of its true links the component of a linked vector holds, and links that lead out of components.
+
+    The share is the mean over ``AUDITED`` vectors, which are compared with all others.
+    """
+    placed = vectors.join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    linked = placed.where("component IS NOT NULL").orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id")
+    sample = linked.limit(AUDITED).collect()
+    if not sample:
+        return 1.0, []
     asked = unit(pa.array([r["embedding"] for r in sample]))
-    labels = np.array([r["label"] for r in sample])
+    asked_ids, asked_labels, asked_components = (np.array([r[c] for r in sample]) for c in ("vec_id", "label", "component"))
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
-            if batch.num_rows:
-                close = unit(batch.column("embedding")) @ asked.T >= threshold
-                close &= np.asarray(batch.column("label"))[:, None] == labels
-                yield pa.RecordBatch.from_arrays([pa.array([int(np.asarray(batch.column("copies")) @ close.sum(axis=1))])], ["links"])
-
-    true = vectors.select("embedding", "label", "copies").mapInArrow(run, "links bigint").agg(F.sum("links")).first()[0]
-    own = sum(r["copies"] for r in sample)
-    return 1.0 if true <= own else (sum(r["links"] or r["copies"] for r in sample) - own) / (true - own)
+            if not batch.num_rows:
+                continue
+            ids, labels, copies, component = (np.asarray(c) for c in batch.columns[:4])
+            close = unit(batch.column("embedding")) @ asked.T >= threshold
+            close &= (labels[:, None] == asked_labels) & (ids[:, None] != asked_ids)
+            inside = component[:, None] == asked_components
+            lost = close & ~inside
+            near = pa.array(ids[lost.argmax(axis=0)], pa.int64(), mask=~lost.any(axis=0))
+            counts = [pa.array(copies @ part) for part in (close & inside, lost)]
+            yield pa.RecordBatch.from_arrays([pa.array(asked_ids, pa.int64()), near, *counts], ["vec_id", "near", "held", "lost"])
+
+    everyone = placed.select("vec_id", "label", "copies", F.coalesce("component", "vec_id").alias("component"), "embedding")
+    counted = everyone.mapInArrow(run, "vec_id bigint, near bigint, held bigint, lost bigint").groupBy("vec_id")
+    rows = counted.agg(F.min("near").alias("near"), F.sum("held").alias("held"), F.sum("lost").alias("lost")).collect()
+    shares = [r["held"] / (r["held"] + r["lost"]) for r in rows if r["held"] + r["lost"]]
+    return float(np.mean(shares)) if shares else 1.0, [(r["vec_id"], r["near"]) for r in rows if r["lost"]]
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, least_recall: float = 0.99, trees: int = 8) -> DataFrame:
@@ -201,7 +274,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, least_re
     ``component_id`` is the smallest ``vec_id`` reachable over links, and that vector is
     ``kept``. Vectors that are null, zero or empty, or hold null or non-finite
     components, and those without a label or id, link with nothing; vectors of different
-    widths don't either. Equal vectors are folded before the search.
+    widths don't either. Equal vectors are folded before the search. The search goes on until
+    ``least_recall`` of the links are found; ``trees`` is the least number of cuts to begin with.
     """
     nonzero = F.exists("embedding", lambda x: x != 0)
     good = stored(vectors.where(usable("embedding") & nonzero & F.col("label").isNotNull() & F.col("vec_id").isNotNull()), "vectors")
@@ -212,15 +286,18 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, least_re
     found = []
     for width, count in widths.items():
         same = distinct.where(F.size("embedding") == width)
-        pairs, tried = None, 0
+        pairs, tried, cuts = None, 0, max(trees, cuts_needed(count, threshold, least_recall))
         while True:
-            new = descend(same, count, width, threshold, trees << tried, seed=tried)
+            new, met = descend(same, count, width, threshold, cuts << tried, seed=tried)
             pairs = new if pairs is None else pairs.unionByName(new)
             components = stored(connected_components(pairs), "components")
-            links = stored(links_in_components(same, components, threshold), "links")
-            tried += 1
-            if tried == 4 or recall(same, links, threshold) >= least_recall:
+            held, lost = audit(same, components, threshold, seed=tried)
+            if min(met, held) >= least_recall:
                 break
+            if lost:
+                pairs = pairs.unionByName(vectors.sparkSession.createDataFrame(lost, "a bigint, b bigint"))
+            tried += 1
+        links = stored(links_in_components(same, components, threshold), "links")
         found.append(components.join(links, F.col("node") == F.col("vec_id")).select("node", "component", "links"))
     named = distinct.select("label", "embedding", F.col("vec_id").alias("node"), "copies")
     if found:

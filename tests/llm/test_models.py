@@ -60,6 +60,21 @@ def test_near_duplicate_vectors_equal_brute_force(spark, vectors):
     assert all(got[v[0]]["n_links"] == 0 and got[v[0]]["kept"] for v in vectors if v[0] >= 1000)
 
 
+def test_lone_pairs_are_found_beside_a_dense_group(spark):
+    """Pairs without other neighbours depend on the cuts alone; the group's many links must not hide lost pairs."""
+    random = np.random.default_rng(7)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    single, first = unit(random.normal(size=(3000, 64))), unit(random.normal(size=(400, 64)))
+    aside = random.normal(size=first.shape)
+    aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    second = 0.935 * first + math.sqrt(1 - 0.935**2) * aside
+    group = unit(random.normal(size=(1, 64))) + 0.01 * random.normal(size=(600, 64))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.r_[first, second, single, group])]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    found = vector_dedup.near_duplicate_vectors(df, trees=1).where("vec_id >= 400 AND component_id = vec_id - 400").count()
+    assert found >= 0.98 * 400
+
+
 def test_nearest_vectors_equal_brute_force(spark, vectors):
     df = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>, label int")
     got = topk_search.nearest(df, F.col("vec_id") % 50 == 0, k=5).collect()
