@@ -30,10 +30,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; documents without an id stay."""
-    groups = simhash.near_duplicate_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: that with the smallest id, or one without an id if none has any.
+
+    Rows are numbered, since ids may be missing or repeated; a hash of the row decides between equal ids.
+    """
+    numbered = docs.withColumn("_hash", F.xxhash64(*docs.columns)).withColumn("_row", F.monotonically_increasing_id())
+    numbered = stored(numbered, "numbered")
+    groups = simhash.near_duplicate_groups(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id", "_hash"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_hash", "_row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first._row")
+    # The rows to drop are few, so the texts need not be dealt out again to find them.
+    others = numbered.select("_row").join(kept, "_row", "left_anti")
+    return numbered.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stagehand.llm import bpe, line_dedup, mixing, pii, simhash
 from stagehand.operators.components import connected_components
 
@@ -110,6 +111,15 @@ def test_mix_follows_its_targets(spark):
     assert {r["doc_id"]: r["count"] for r in again if r["doc_id"] != 9001} == {r["doc_id"]: r["taken"] // r["size"] for r in report if r["taken"]}
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    other = " ".join(f"other{i}" for i in range(50))
+    lone = " ".join(f"lone{i}" for i in range(50))
+    made = [(1, LONG), (1, LONG), (2, LONG), (None, LONG), (2, other), (None, lone), (None, lone)]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, LONG), (2, other), (None, lone)])
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert line_dedup.drop_repeated_lines(none).count() == 0
