@@ -23,7 +23,7 @@ CONTEXT = {
 #: Certainty of a valid span without context, and what a context word adds.
 BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "ssn": 0.3}
 CONTEXT_SCORE = 0.3
-#: Code points before a span in which context words count.
+#: Code points on each side of a span in which context words count.
 WINDOW = 40
 
 LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
@@ -94,7 +94,7 @@ def find(text: str, threshold: float = 0.5) -> list[dict]:
     """Spans in code points, end exclusive. E-mail, IP, card and phone need no context to be reported."""
     found = []
     for kind, start, end in candidates(text):
-        near = text[max(0, start - WINDOW) : start].lower()
+        near = f"{text[max(0, start - WINDOW) : start]}\n{text[end : end + WINDOW]}".lower()
         score = min(1.0, BASE_SCORE[kind] + CONTEXT_SCORE * any(w in near for w in CONTEXT[kind]))
         if score >= threshold:
             found.append({"kind": kind, "start": start, "end": end, "score": score})

@@ -136,6 +136,7 @@ PII = [
     ("é +1 (555) 010-9999 or +12", [("phone", 2, 19)]),
     ("IBAN GB82 WEST 1234 5698 7654 32 OK", [("iban", 5, 32)]),
     ("ssn 078-05-1120", [("ssn", 4, 15)]),
+    ("078-05-1120 is my SSN", [("ssn", 0, 11)]),
     ("part 078-05-1120", []),
     ("1" * 100_000 + "@" * 1000 + "+" * 1000, []),
     ("", []),
