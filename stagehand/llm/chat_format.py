@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
+#: Bytes up to which any record can be parsed.
+PARSED_BYTES = 1 << 24
 #: Names that other layouts give the two speakers.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -67,11 +69,16 @@ LAYOUTS: dict[tuple[str, ...], Callable[[Column], Column]] = {
 
 
 def fingerprint(record: Column) -> Column:
-    """Hash of those field paths that the layouts know and this JSON record has; other fields don't count."""
+    """Hash of those field paths that the layouts know and this JSON record has; other fields don't count.
+
+    A record that is too large to be parsed is an error, so that its text isn't lost.
+    """
     value = F.try_parse_json(record)
     paths = sorted({p for layout in LAYOUTS for p in layout})
     present = [F.when(F.try_variant_get(value, f"$.{p}", "variant").isNotNull(), F.lit(p)) for p in paths]
-    return F.xxhash64(F.concat_ws(",", *present))
+    too_large = (F.octet_length(record) > PARSED_BYTES) & value.isNull() & F.json_object_keys(record).isNotNull()
+    error = F.when(too_large, F.raise_error(F.lit("A chat record is too large to be parsed")).cast("string"))
+    return F.xxhash64(F.concat_ws(",", *present, error))
 
 
 def canonical_turns(record: Column | str) -> Column:

@@ -33,6 +33,13 @@ def test_chats_of_all_layouts_come_back(spark):
             assert learned == [text.replace("<|", r"<\|") for role, text in want if role == "assistant"]
 
 
+def test_a_chat_too_large_to_parse_is_an_error(spark):
+    text = F.repeat(F.lit("a"), F.col("id").cast("int"))
+    record = F.concat(F.lit('{"messages": [{"role": "user", "content": "'), text, F.lit('"}]}'))
+    with pytest.raises(Exception, match="too large"):
+        spark.range(21 << 20, (21 << 20) + 1).select(F.size(chat_format.canonical_turns(record))).collect()
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     random = np.random.default_rng(5)
