@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import bpe, chat_format, line_dedup, mixing, pii, quality, simhash, topk_search, toxicity, vector_dedup
+from stagehand.llm import (
+    bpe,
+    chat_format,
+    decontamination,
+    line_dedup,
+    mixing,
+    pii,
+    quality,
+    simhash,
+    topk_search,
+    toxicity,
+    vector_dedup,
+)
 from stagehand.sources.tables import read_table
 
 #: The kinds whose spans depend on the text alone.
@@ -108,3 +120,17 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, PLAIN_KINDS), F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("found")).alias("spans")
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of benchmark items: words inside them, and a digest of the items' ids."""
+    found = decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(ids, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -22,3 +22,11 @@ def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     columns = batch.columns
     for i in range(batch.num_rows):
         yield tuple(c[i].as_py() for c in columns)
+
+
+def unused(name: str, *tables: DataFrame) -> str:
+    """``name``, with underscores added until no column of ``tables`` is called that."""
+    taken = {c.lower() for t in tables for c in t.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
