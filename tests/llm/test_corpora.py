@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stagehand.llm import decontamination
+from stagehand.llm import decontamination, prefix_trie
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -55,3 +55,47 @@ def test_documents_without_a_benchmark(spark):
     none = spark.createDataFrame([], "item_id int, text string")
     assert decontamination.find_passages(docs, none).select("n_words", "n_hit", "items").collect() == [(2, 0, [])]
     assert decontamination.find_passages(docs.limit(0), none).count() == 0
+
+
+def slow_trie(rows, others):
+    """Rows of the trie of ``(conv_id, turn, role, text)``, node by node from all conversations."""
+    convs = defaultdict(list, {i: [] for i in others})
+    for conv, turn, role, text in sorted((r for r in rows if r[0] is not None), key=lambda r: (r[1] is not None, r[1] or 0)):
+        convs[conv].append((role or "", text or ""))
+    members = defaultdict(list)
+    for conv, turns in convs.items():
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv)
+    below = {n: [m for m in members if m[: len(n)] == n] for n in members}
+    for node, ids in members.items():
+        ends = sorted(i for i in ids if len(convs[i]) == len(node))
+        yield (
+            min(ids),
+            len(node),
+            min(members[node[:-1]]) if node else None,
+            len(ids),
+            sum(len(m) == len(node) + 1 for m in below[node]),
+            sum(len(below[m]) == 1 for m in below[node]),
+            sum((len(members[m]) - 1) * len(m[-1][1].encode()) for m in below[node] if m),
+            hashlib.sha256(",".join(map(str, ends)).encode()).hexdigest(),
+        )
+
+
+@pytest.mark.parametrize("shards", [1, 7, 60])
+def test_trie_equals_brute_force(spark, shards):
+    """Copies of one conversation fill several shards, so that its nodes are added up from parts."""
+    random = np.random.default_rng(shards)
+    rows = [(c, t, "user", str(random.choice(["a", "é", "hello"]))) for c in range(150) for t in range(random.integers(1, 6))]
+    rows += [(c, t, "bot", f"same {t}") for c in range(200, 300) for t in range(4)] + [(7000, t, None, "long" * t) for t in range(400)]
+    rows += [(500, None, None, None), (500, 2, "user", "x"), (501, 1, "", ""), (501, 1, "", ""), (None, 0, "user", "a")]
+    others = [0, 900, 901]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", str(shards))
+    try:
+        turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+        found = prefix_trie.conversation_trie(turns, spark.createDataFrame([(i,) for i in others], "conv_id bigint"))
+        assert Counter(map(tuple, found.collect())) == Counter(slow_trie(rows, others))
+        assert prefix_trie.conversation_trie(turns.limit(0)).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
