@@ -6,9 +6,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from stagehand.llm import decontamination, prefix_trie
+from stagehand.llm import decontamination, prefix_trie, spelling
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -99,3 +98,40 @@ def test_trie_equals_brute_force(spark, shards):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def slow_forms(words, min_chars, min_count, ratio):
+    """Rows of the spelling forms, from comparing all pairs of words."""
+
+    def one_edit(a, b):
+        if len(a) > len(b):
+            a, b = b, a
+        i = next((i for i in range(len(a)) if a[i] != b[i]), len(a))
+        return a != b and (a[i + 1 :] == b[i + 1 :] if len(a) == len(b) else a[i:] == b[i + 1 :])
+
+    n = {w: c for w, c in Counter(w for w in words if w).items() if len(w) >= min_chars and c >= min_count}
+    near = {w: [v for v in n if one_edit(w, v)] for w in n}
+    form = {w: min(near[w], key=lambda v: (-n[v], v), default=None) for w in n}
+    form = {w: v if v and n[v] >= ratio * n[w] else None for w, v in form.items()}
+    for w in n:
+        root = w
+        while form[root]:
+            root = form[root]
+        yield w, n[w], len(near[w]), form[w], n.get(form[w]), root
+
+
+@pytest.mark.parametrize("min_chars, shard_words", [(1, 40), (4, 5000), (7, 25)])
+def test_spelling_forms_equal_brute_force(spark, min_chars, shard_words):
+    """Many words share their first letters, so that shards are cut right through them."""
+    random = np.random.default_rng(min_chars)
+    word = lambda: "".join(random.choice(list("abé"), random.integers(1, 5)))
+    words = [x for _ in range(350) for x in [random.choice(["", "commonstart", "ü"]) + word() + random.choice(["", "ending"])] * int(3 ** random.integers(0, 5))]
+    words += [None, "", *["z" * 3000] * 2, *["z" * 2999] * 30, "é", "é"]
+    found = spelling.spelling_forms(spark.createDataFrame([(w,) for w in words], "word string"), min_chars, 2, 3, shard_words)
+    want = Counter(slow_forms(words, min_chars, 2, 3))
+    assert any(w[5] not in (w[0], w[3]) for w in want)
+    assert Counter((r["word"], r["n"], r["n_near"], r["form"], r["form_n"], r["root"]) for r in found.collect()) == want
+
+
+def test_no_words(spark):
+    assert spelling.spelling_forms(spark.createDataFrame([], "word string")).count() == 0
