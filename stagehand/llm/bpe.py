@@ -176,6 +176,9 @@ def tokenizer(spark: SparkSession, path: str | None = None) -> tuple[Callable, C
         offsets = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
+    # Otherwise Spark repeats the encoding for each later expression that reads the ids.
+    encode = encode.asNondeterministic()
+
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         return _vocabulary(shared.value).decode(ids)

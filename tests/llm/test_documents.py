@@ -161,3 +161,10 @@ def test_encoding_equals_the_library(spark):
         want = library.encode(r["text"] or "", add_special_tokens=False).ids
         assert r["ids"] == want
         assert hashlib.md5(r["back"].encode()).digest() == hashlib.md5(library.decode(want, skip_special_tokens=False).encode()).digest()
+
+
+def test_texts_are_encoded_once(spark):
+    encode, decode = bpe.tokenizer(spark)
+    ids = spark.createDataFrame([("a b",)], "text string").select(encode("text").alias("ids"))
+    plan = ids.select(F.size("ids"), F.hash("ids"), decode("ids"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("encode(") == 1
