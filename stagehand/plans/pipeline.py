@@ -1,4 +1,4 @@
-"""One refresh of the whole pipeline for one country, as batch jobs over versioned tables.
+"""One refresh of the whole pipeline for one country, as batch jobs over tables in buckets.
 
 Bootstrap (first run only) builds the curated table from the raw table. Each
 run then does, in order: stage ingest (files → raw, with raw change rows),
@@ -22,7 +22,7 @@ from stagehand.operators.upsert import latest_per_key, merge_files, replicate
 from stagehand.plans.curation import merge_with_log
 from stagehand.plans.raw_reports import bootstrap, ingest_source, missing_key_reasons, with_doc
 from stagehand.schemas import CURATED_COLUMNS, DOCUMENT_COLUMNS, KEY, RAW_COLUMNS
-from stagehand.sources.store import BUCKETS, VersionedTable, cached
+from stagehand.sources.store import BUCKETS, BucketTable, cached
 from stagehand.sources.tables import ts_literal
 
 
@@ -30,12 +30,12 @@ class PipelineTables:
     """The raw, curated and analysis tables of one pipeline below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
-        self.raw = VersionedTable(spark, f"{root}/raw", "file_name", buckets)
-        self.curated = VersionedTable(spark, f"{root}/curated", KEY, buckets)
-        self.analysis = VersionedTable(spark, f"{root}/analysis", KEY, buckets)
+        self.raw = BucketTable(spark, f"{root}/raw", "file_name", buckets)
+        self.curated = BucketTable(spark, f"{root}/curated", KEY, buckets)
+        self.analysis = BucketTable(spark, f"{root}/analysis", KEY, buckets)
 
 
-def _next_version(table: VersionedTable) -> int:
+def _next_version(table: BucketTable) -> int:
     return int(table.latest()["version"]) + 1
 
 
@@ -48,7 +48,7 @@ def bootstrap_tables(t: PipelineTables, raw: DataFrame, now: dt.datetime) -> Non
     if t.raw.latest() is None:
         t.raw.commit(-1, raw.select(*RAW_COLUMNS))
     if t.curated.latest() is None:
-        first = t.raw.read(-1)
+        first = t.raw.read()
         rows = bootstrap(first, now).withColumn("_row_id", F.format_string("r%016x", F.monotonically_increasing_id()))
         rejected = {
             "cast_failures": cast_failures(with_doc(first), "doc", keep=["file_name", "s3_last_modified"]),
@@ -56,7 +56,7 @@ def bootstrap_tables(t: PipelineTables, raw: DataFrame, now: dt.datetime) -> Non
         }
         t.curated.commit(-1, rows, offset=-1, outputs=rejected)
     if t.analysis.latest() is None:
-        t.analysis.commit(-1, t.curated.read(-1).select(*CURATED_COLUMNS).limit(0), offset=-1)
+        t.analysis.commit(-1, t.curated.read().select(*CURATED_COLUMNS).limit(0), offset=-1)
 
 
 def ingest(t: PipelineTables, uploads: DataFrame, now: dt.datetime, days: int = 7) -> int:

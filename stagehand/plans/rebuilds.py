@@ -1,6 +1,6 @@
 """Jobs that write the curated and the analysis table as a whole, or bring them in line.
 
-Each job writes a versioned table below ``root`` (by default a fresh folder of the
+Each job writes a table below ``root`` (by default a fresh folder of the
 session's shared scratch space) and returns the rows it now holds.
 """
 
@@ -24,12 +24,12 @@ from stagehand.plans.stage_reports import stage_now, uploads_log
 from stagehand.schemas import CURATED_COLUMNS, CURATED_DDL, DOCUMENT_COLUMNS, DOCUMENT_FIELDS, KEY
 from stagehand.session import scratch_path, stored
 from stagehand.sources import stage as S
-from stagehand.sources.store import BUCKETS, VersionedTable, cached
+from stagehand.sources.store import BUCKETS, BucketTable, cached
 from stagehand.sources.tables import read_table, ts_literal
 
 
-def keyed_table(spark: SparkSession, root: str | None, purpose: str, buckets: int = BUCKETS) -> VersionedTable:
-    return VersionedTable(spark, root or scratch_path(spark, purpose), KEY, buckets)
+def keyed_table(spark: SparkSession, root: str | None, purpose: str, buckets: int = BUCKETS) -> BucketTable:
+    return BucketTable(spark, root or scratch_path(spark, purpose), KEY, buckets)
 
 
 def resynced(curated: DataFrame, analysis: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def curated_bucket_rewrite(
     source, null_key = document_source(uploads)
     with cached(source) as source:
         merge_with_log(table, table.latest()["version"] + 1, source, stage_now(uploads, now), null_key)
-    rewritten = F.col("bucket").isin(table.rewritten())
+    rewritten = F.col("bucket").isin(table.latest()["buckets"])
     return table.read().select(*CURATED_COLUMNS, table.bucket().alias("bucket")).withColumn("rewritten", rewritten)
 
 
@@ -137,7 +137,7 @@ def run_log(log: DataFrame, known: DataFrame, offset: int | None) -> DataFrame:
     )
 
 
-def replay_feed(table: VersionedTable, log: DataFrame) -> None:
+def replay_feed(table: BucketTable, log: DataFrame) -> None:
     """Apply all versions of the change feed after the offset that ``table`` records.
 
     Rows, offset and the log of runs are published together, so a replay that stopped

@@ -1,12 +1,10 @@
-"""Versioned Parquet tables in key buckets, for jobs that update a table per batch.
-
-Plain Parquet cannot be updated in place. A table here is a set of folders, one or more
-per batch, and ``commits/`` with one marker row per version. The marker lists the folders
-that make up the version, so a batch writes only the buckets that it changed and takes the
-others over. It also holds the offset consumed upstream and where the batch's other
-outputs lie, such as its change rows. A version is visible only once its marker is
-appended: a batch that dies half-way leaves no trace, since every attempt writes to new
-folders, and a replayed batch finds its marker.
+"""Parquet tables that jobs update batch by batch, in buckets of a key.
+
+A batch writes its new rows and its other outputs, such as change rows, beside the table,
+notes that it means to publish them, lets Spark replace the buckets that changed, and notes
+that it is done. A batch that stopped in between is finished from its note before anything
+else is done with the table, and a replayed one finds that it is done already. The notes also
+hold the offset consumed upstream, and further jobs follow a table by reading them as a stream.
 """
 
 from __future__ import annotations
@@ -20,11 +18,10 @@ from contextlib import contextmanager
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType
 
-MARKER = (
-    "version bigint, feed_offset bigint, parts array<string>, columns string, "
-    "outputs map<string,string>, committed_at timestamp_ntz"
+NOTE = (
+    "version bigint, feed_offset bigint, rows string, buckets array<int>, outputs map<string,string>, noted_at timestamp_ntz"
 )
 BUCKET = "_bucket"
 #: Enough for tables of a few gigabytes; give large ones a bucket for each gigabyte or so.
@@ -41,11 +38,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-class VersionedTable:
-    """The table below ``root``. With ``key`` its rows lie in ``buckets`` folders by the key's hash.
+class BucketTable:
+    """The table below ``root``. With ``key`` its rows lie in ``buckets`` partitions by the key's hash.
 
-    Key and number of buckets must stay the same for the life of a table. A bucket is
-    the unit of rewriting, so their number should grow with the table.
+    Columns, key and number of buckets must stay the same for the life of a table, and one
+    job at a time may write it. A bucket is the unit of rewriting, so their number should
+    grow with the table. A DataFrame read from the table is valid until the next batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str | None = None, buckets: int = BUCKETS):
@@ -54,96 +52,99 @@ class VersionedTable:
         self.key = key
         self.buckets = buckets
 
-    def _commits(self) -> DataFrame | None:
+    def _notes(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(MARKER).parquet(f"{self.root}/commits")
+            return self.spark.read.schema(f"{NOTE}, step string").parquet(f"{self.root}/notes")
         except AnalysisException:
             return None
 
+    def _note(self, step: str, note: dict) -> None:
+        row = F.from_json(F.lit(json.dumps(note, default=str)), NOTE)
+        self.spark.range(0, 1, 1, 1).select(row.alias("n")).select("n.*").write.mode("append").parquet(f"{self.root}/notes/step={step}")
+
     def latest(self) -> dict | None:
-        """The newest version's marker, or None for a table without versions."""
-        c = self._commits()
-        row = None if c is None else c.orderBy(F.col("version").desc()).first()
-        return row and row.asDict()
+        """The newest batch's note, or None for a table without any; first finishes a batch that stopped half-way."""
+        notes = self._notes()
+        row = None if notes is None else notes.orderBy(F.col("version").desc(), "step").first()
+        if row is None:
+            return None
+        note = row.asDict()
+        if note.pop("step") == "due":
+            self._publish(note)
+        return note
 
     def is_committed(self, version: int) -> bool:
-        c = self._commits()
-        return c is not None and not c.where(F.col("version") == version).isEmpty()
+        newest = self.latest()
+        return newest is not None and not self._notes().where(F.col("version") == version).isEmpty()
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int") if self.key else F.lit(0)
 
     def buckets_of(self, df: DataFrame) -> list[int]:
         """The buckets that the keys of ``df`` belong to."""
         return [r[0] for r in df.select(self.bucket()).distinct().collect()]
 
-    def rewritten(self) -> list[int]:
-        """The buckets that the newest version wrote; it took the others over from older ones."""
-        marker = self.latest()
-        own = f"data/{marker['version']}-"
-        return [int(p.rpartition("=")[2]) for p in marker["parts"] if p.startswith(own)]
-
-    def read(self, version: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame | None:
-        """The table at ``version`` (default: the newest), or only some of its buckets; None if there is none."""
-        c = self._commits()
-        marker = self.latest() if version is None or c is None else c.where(F.col("version") == version).first()
-        if marker is None:
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame | None:
+        """The table's rows, or those of some buckets; None if there is no table yet."""
+        if self.latest() is None:
             return None
-        parts = marker["parts"]
+        schema = self.spark.read.parquet(f"{self.root}/columns").schema
+        rows = self.spark.read.schema(schema.add(BUCKET, IntegerType())).parquet(f"{self.root}/rows")
         if buckets is not None:
-            ends = tuple(f"/{BUCKET}={b}" for b in buckets)
-            parts = [p for p in parts if p.endswith(ends)]
-        schema = StructType.fromJson(json.loads(marker["columns"]))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{p}" for p in parts])
+            rows = rows.where(F.col(BUCKET).isin(list(buckets)))
+        return rows.drop(BUCKET)
 
     def output(self, name: str, after: int | None = None) -> DataFrame | None:
-        """What the versions newer than ``after`` wrote under ``name``; None if they wrote nothing."""
-        c = self._commits()
-        if c is None:
+        """What the batches after version ``after`` wrote under ``name``; None if they wrote nothing."""
+        if self.latest() is None:
             return None
-        newer = c if after is None else c.where(F.col("version") > after)
-        paths = [r[0] for r in newer.select(F.col("outputs")[name].alias("p")).where("p IS NOT NULL").collect()]
+        notes = self._notes().where("step = 'done'")
+        return self.noted_output(notes if after is None else notes.where(F.col("version") > after), name)
+
+    def noted_output(self, notes: DataFrame, name: str) -> DataFrame | None:
+        """What the batches of some notes wrote under ``name``."""
+        paths = [r[0] for r in notes.select(F.col("outputs")[name].alias("p")).where("p IS NOT NULL").distinct().collect()]
         return self.spark.read.parquet(*[f"{self.root}/{p}" for p in paths]) if paths else None
 
+    def follow(self) -> DataFrame:
+        """The notes of finished batches as a stream, for jobs that take the table's outputs further."""
+        return self.spark.readStream.schema(NOTE).parquet(f"{self.root}/notes/step=done")
+
     def commit(
         self, version: int, table: DataFrame, offset: int | None = None,
         outputs: dict[str, DataFrame] | None = None, buckets: Iterable[int] | None = None,
     ) -> None:
-        """Write ``table`` and the other outputs, then publish them as ``version``.
+        """Make ``table`` the table's rows, together with the other outputs.
 
         With ``buckets``, ``table`` holds the new rows of these buckets only and the
         others stay as they are.
         """
         attempt = f"{version}-{uuid.uuid4().hex[:12]}"
-        data, kept = f"data/{attempt}", []
-        if self.key is None:
-            table.write.parquet(f"{self.root}/{data}")
-            parts = [data]
-        else:
-            if buckets is not None:
-                buckets = list(buckets)
-                ends = tuple(f"/{BUCKET}={b}" for b in buckets)
-                kept = [p for p in self.latest()["parts"] if not p.endswith(ends)]
-            parts = [] if buckets == [] else self._write_buckets(table, data)
-        written = {}
-        for name, rows in (outputs or {}).items():
-            written[name] = f"{name}/{attempt}"
-            rows.write.parquet(f"{self.root}/{written[name]}")
-        marker = {
-            "version": int(version), "feed_offset": offset, "parts": kept + parts, "columns": table.schema.json(), "outputs": written,
-            "committed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(timespec="milliseconds"),
+        if self._notes() is None:
+            table.limit(0).write.mode("overwrite").parquet(f"{self.root}/columns")
+        note = {
+            "version": int(version), "feed_offset": offset, "rows": None, "outputs": {},
+            "buckets": None if buckets is None else list(buckets), "noted_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
         }
-        row = self.spark.range(0, 1, 1, 1).select(F.from_json(F.lit(json.dumps(marker)), MARKER).alias("m")).select("m.*")
-        row.write.mode("append").parquet(f"{self.root}/commits")
-
-    def _write_buckets(self, table: DataFrame, data: str) -> list[str]:
-        rows = table.withColumn(BUCKET, self.bucket())
-        # Rebalancing gives each bucket few files, and a large bucket several tasks.
-        rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.root}/{data}")
-        found = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{data}").select(BUCKET).distinct().collect()
-        return [f"{data}/{BUCKET}={r[0]}" for r in found]
+        for name, rows in (outputs or {}).items():
+            note["outputs"][name] = f"{name}/{attempt}"
+            rows.write.parquet(f"{self.root}/{note['outputs'][name]}")
+        if note["buckets"] != []:
+            note["rows"] = f"staged/{attempt}"
+            # Rebalancing gives each bucket few files, and a large bucket several tasks.
+            staged = table.withColumn(BUCKET, self.bucket()).hint("rebalance", BUCKET)
+            staged.write.parquet(f"{self.root}/{note['rows']}")
+        self._note("due", note)
+        self._publish(note)
+
+    def _publish(self, note: dict) -> None:
+        """Replaces the noted buckets, or all rows. Doing it again changes nothing."""
+        if note["rows"]:
+            mode = "static" if note["buckets"] is None else "dynamic"
+            staged = self.spark.read.parquet(f"{self.root}/{note['rows']}")
+            writer = staged.write.mode("overwrite").option("partitionOverwriteMode", mode)
+            writer.partitionBy(BUCKET).parquet(f"{self.root}/rows")
+        self._note("done", note)
 
     def merge(
         self, version: int, source: DataFrame, merged: Callable[[DataFrame], DataFrame], offset: int | None = None,

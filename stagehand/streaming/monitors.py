@@ -1,6 +1,6 @@
 """Streaming monitors over the upload stream and the change log.
 
-Each keeps a small versioned state table updated per micro-batch and is
+Each keeps a small state table updated per micro-batch and is
 idempotent under replays (a committed batch is skipped) and restarts (offsets
 are in the checkpoint).
 """
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stagehand.schemas import CHANGE_COLUMNS
 from stagehand.sources import stage as S
-from stagehand.sources.store import VersionedTable
+from stagehand.sources.store import BucketTable
 from stagehand.streaming.pipeline import _versioned_handler, run_stream
 
 LISTING_DDL = "file_name string, upload_id bigint, size bigint, last_modified timestamp_ntz"
@@ -32,7 +32,7 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 
 def start_stage_listing(spark: SparkSession, uploads: DataFrame, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Keep the stage inventory (latest upload per path) current from the upload stream."""
-    table = VersionedTable(spark, root)
+    table = BucketTable(spark, root)
     if table.latest() is None:
         table.commit(-1, _empty(spark, LISTING_DDL))
 
@@ -44,7 +44,7 @@ def start_stage_listing(spark: SparkSession, uploads: DataFrame, root: str, chec
 
 
 def read_listing(spark: SparkSession, root: str) -> DataFrame:
-    return VersionedTable(spark, root).read()
+    return BucketTable(spark, root).read()
 
 
 # ------------------------------------------------------------------- volume
@@ -57,8 +57,8 @@ def start_upload_volume(spark: SparkSession, uploads: DataFrame, root: str, chec
     (day, path) set so a path seen again on the same day is not counted twice.
     Each batch also writes the totals of the days it changed as the output ``changes``.
     """
-    totals = VersionedTable(spark, f"{root}/totals")
-    paths = VersionedTable(spark, f"{root}/paths")
+    totals = BucketTable(spark, f"{root}/totals")
+    paths = BucketTable(spark, f"{root}/paths")
     if totals.latest() is None:
         totals.commit(-1, _empty(spark, VOLUME_DDL))
     if paths.latest() is None:
@@ -88,10 +88,9 @@ def start_upload_volume(spark: SparkSession, uploads: DataFrame, root: str, chec
 
 def read_upload_volume(spark: SparkSession, root: str) -> DataFrame:
     """Current per-day totals: uploads, bytes, distinct paths and empty files."""
-    totals = VersionedTable(spark, f"{root}/totals")
-    head = totals.latest()
+    totals = BucketTable(spark, f"{root}/totals")
     t = totals.read()
-    p = VersionedTable(spark, f"{root}/paths").read(head["version"])
+    p = BucketTable(spark, f"{root}/paths").read()
     n_paths = p.groupBy("day").agg(F.count(F.lit(1)).alias("n_paths"))
     return t.join(n_paths, "day", "left").select(
         "day", "n_uploads", "n_bytes", F.coalesce("n_paths", F.lit(0)).cast("bigint").alias("n_paths"), "n_empty"
@@ -109,8 +108,8 @@ def start_change_counts(spark: SparkSession, changes: DataFrame, root: str, chec
     arriving batches later is still recognised. Rows touched per version are a
     (version, row id) set, since a version's rows may span batches.
     """
-    counts = VersionedTable(spark, f"{root}/counts")
-    touched = VersionedTable(spark, f"{root}/touched")
+    counts = BucketTable(spark, f"{root}/counts")
+    touched = BucketTable(spark, f"{root}/touched")
     if counts.latest() is None:
         counts.commit(-1, _empty(spark, COUNTS_DDL))
     if touched.latest() is None:
@@ -137,10 +136,9 @@ def start_change_counts(spark: SparkSession, changes: DataFrame, root: str, chec
 
 
 def read_change_counts(spark: SparkSession, root: str) -> DataFrame:
-    counts = VersionedTable(spark, f"{root}/counts")
-    head = counts.latest()
+    counts = BucketTable(spark, f"{root}/counts")
     c = counts.read()
-    t = VersionedTable(spark, f"{root}/touched").read(head["version"])
+    t = BucketTable(spark, f"{root}/touched").read()
     n = t.groupBy("_version").agg(F.count(F.lit(1)).alias("n_rows_touched"))
     return c.join(n, "_version", "left").select(
         "_version", "n_inserts", "n_updates", "n_deletes", F.coalesce("n_rows_touched", F.lit(0)).cast("bigint").alias("n_rows_touched")

@@ -2,7 +2,7 @@
 
 Every micro-batch answers its new turns with the same steps as the batch
 replay (routing, recorded completion, extraction, run, one repair) and appends
-them to a versioned table of answered turns. A turn's memory is the last N
+them to a table of answered turns. A turn's memory is the last N
 remembered turns of its session before it, so it is computed over the answered
 turns of the sessions present in the batch (earlier batches included), which
 makes the final answers equal to the batch replay whatever the batch
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stagehand.plans.questions import answer_turns, with_memory
-from stagehand.sources.store import VersionedTable
+from stagehand.sources.store import BucketTable
 from stagehand.sources.tables import read_table
 from stagehand.streaming.pipeline import run_stream
 
@@ -30,7 +30,7 @@ def start_question_answering(
     spark: SparkSession, questions: DataFrame, warehouse: str, root: str, checkpoint: str, trigger=None
 ) -> StreamingQuery:
     """Answer a streamed question log (``agent_questions`` rows) into the table at ``root``."""
-    table = VersionedTable(spark, root)
+    table = BucketTable(spark, root)
     sessions = read_table(spark, warehouse, "agent_sessions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -53,4 +53,4 @@ def start_question_answering(
 
 
 def read_answers(spark: SparkSession, root: str) -> DataFrame:
-    return VersionedTable(spark, root).read()
+    return BucketTable(spark, root).read()

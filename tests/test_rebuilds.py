@@ -4,7 +4,7 @@ from stagehand.plans import rebuilds
 from stagehand.plans.curation import curated_to_analysis, raw_to_curated_merge
 from stagehand.plans.registry_reports import reconcile, registry
 from stagehand.schemas import CHANGE_DDL, CURATED_COLUMNS, CURATED_DDL, KEY
-from stagehand.sources.store import VersionedTable
+from stagehand.sources.store import BucketTable
 
 
 def rows(df):
@@ -29,7 +29,7 @@ def test_resync_leaves_only_same_and_orphan(spark, tables_dir, scratch):
     after = rebuilds.analysis_resync(spark, tables_dir, scratch)
     states = {r["state"] for r in reconcile(registry(spark, tables_dir), after).select("state").distinct().collect()}
     assert states <= {"same", "orphan"}
-    report = VersionedTable(spark, scratch, KEY).output("report").first()
+    report = BucketTable(spark, scratch, KEY).output("report").first()
     assert report["n_missing"] > 0
 
 
@@ -69,7 +69,7 @@ def test_replication_log_equals_a_replay_and_resumes(spark, tables_dir, scratch)
 
     log = change_log(spark, tables_dir)
     half = log.agg({"_version": "avg"}).first()[0]
-    table = VersionedTable(spark, scratch, KEY)
+    table = BucketTable(spark, scratch, KEY)
     table.commit(0, spark.createDataFrame([], CURATED_DDL))
     rebuilds.replay_feed(table, log.where(f"_version <= {half}"))
     rebuilds.replay_feed(table, log)
@@ -92,7 +92,7 @@ def test_replication_log_equals_a_replay_and_resumes(spark, tables_dir, scratch)
 
 def test_a_version_of_deletions_is_a_run_without_rows(spark, scratch):
     change = dict.fromkeys(CURATED_COLUMNS) | {KEY: "a", "_action": "DELETE", "_is_update": True, "_row_id": "r", "_version": 4}
-    table = VersionedTable(spark, scratch, KEY)
+    table = BucketTable(spark, scratch, KEY)
     table.commit(0, spark.createDataFrame([], CURATED_DDL))
     rebuilds.replay_feed(table, spark.createDataFrame([change], CHANGE_DDL))
     assert [tuple(r) for r in table.output("runs").collect()] == [(None, 4, 0, 0, 0)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stagehand.plans.curation import curated_to_analysis
 from stagehand.schemas import CHANGE_COLUMNS, CHANGE_DDL, CURATED_COLUMNS, CURATED_DDL, KEY, RAW_DDL, UPLOAD_DDL
-from stagehand.sources.store import VersionedTable
+from stagehand.sources.store import BucketTable
 from stagehand.streaming import monitors as M
 from stagehand.streaming import pipeline as SP
 
@@ -74,7 +74,7 @@ def test_stage_ingest_stream_restart_equals_sequential(spark, scratch):
         _land(spark, uploads, inbox, cond)
         stream = spark.readStream.schema(uploads.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
         SP.start_stage_ingest(spark, stream, raw, root, ckpt, NOW).awaitTermination()
-    got = sorted((r[0], r[1], json.loads(r[3])) for r in VersionedTable(spark, root).read().collect())
+    got = sorted((r[0], r[1], json.loads(r[3])) for r in BucketTable(spark, root).read().collect())
     assert got == _sequential(_uploads(), _raw())
 
 
@@ -88,7 +88,7 @@ def test_within_batch_order_matches_sequential(spark):
 
 def test_replayed_batch_is_skipped(spark, scratch):
     uploads = spark.createDataFrame(_uploads(), UPLOAD_DDL)
-    table = VersionedTable(spark, f"{scratch}/listing")
+    table = BucketTable(spark, f"{scratch}/listing")
     table.commit(-1, spark.createDataFrame([], M.LISTING_DDL))
 
     def apply(batch, state, batch_id):
@@ -131,7 +131,7 @@ def test_analysis_ignores_batch_boundaries(spark, scratch):
     handler = SP.analysis_handler(spark, scratch)
     for i, rows in enumerate(batches):
         handler(spark.createDataFrame(rows, CHANGE_DDL), i)
-    got = {r[KEY]: r["name"] for r in VersionedTable(spark, scratch).read().collect()}
+    got = {r[KEY]: r["name"] for r in BucketTable(spark, scratch).read().collect()}
     assert got == {"K": "from z", "L": "new", "M": "end", "N": "late"}
     log = spark.createDataFrame(sum(batches, []), CHANGE_DDL)
     assert got == {r[KEY]: r["name"] for r in curated_to_analysis(log, analysis).collect()}
