@@ -62,6 +62,7 @@ CURATED_COLUMNS: tuple[str, ...] = DOCUMENT_COLUMNS + AUDIT_COLUMNS
 CHANGE_META_COLUMNS: tuple[str, ...] = ("_action", "_is_update", "_row_id", "_version")
 CHANGE_COLUMNS: tuple[str, ...] = CURATED_COLUMNS + CHANGE_META_COLUMNS
 RAW_COLUMNS: tuple[str, ...] = ("file_name", "s3_last_modified", "load_timestamp", "raw_data")
+RAW_CHANGE_COLUMNS: tuple[str, ...] = RAW_COLUMNS + CHANGE_META_COLUMNS
 
 CURATED_DDL = ", ".join(
     [f"{f.name} {SPARK_TYPES[f.kind]}" for f in DOCUMENT_FIELDS]

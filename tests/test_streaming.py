@@ -26,18 +26,29 @@ def _uploads():
         (8, "a.json", -3, '{"v":4}'),       # same time again: keeps v3
         (9, "e.json", -1, ""),
         (10, "raw.json", -1, '{"v":7}'),    # replaces both rows of a multi-record raw file
+        (11, "raw.json", -2, '{"v":8}'),
+        (12, "same.json", -1, '{"v":9}'),   # the time that the raw row has already
+        (13, "same.json", -2, '{"v":10}'),
+        (14, "timeless.json", -1, '{"v":11}'),  # a raw row without a time never differs
+        (15, "timeless.json", -2, '{"v":12}'),
     ]
     return [(u, f, NOW + D(days=d), len(b), b) for u, f, d, b in spec]
 
 
 def _raw():
     return [("raw.json", NOW - D(days=30), NOW - D(days=29), '{"v":5}'),
-            ("raw.json", NOW - D(days=30), NOW - D(days=29), '{"v":6}')]
+            ("raw.json", NOW - D(days=30), NOW - D(days=29), '{"v":6}'),
+            ("same.json", NOW - D(days=1), NOW, '{"v":0}'),
+            ("timeless.json", None, NOW, '{"v":0}')]
+
+
+def _value(doc):
+    return json.loads(doc) if isinstance(doc, str) else doc
 
 
 def _sequential(uploads, raw):
-    """Apply uploads one at a time, as the stage task's merge does, in plain Python."""
-    rows = [list(r) for r in raw]
+    """(rows, change log) from applying uploads one at a time, as the stage task's merge does, in plain Python."""
+    rows, log = [list(r) for r in raw], []
     for uid, name, ts, _, body in sorted(uploads):
         if ts < NOW - D(days=7):
             continue
@@ -56,10 +67,13 @@ def _sequential(uploads, raw):
         mine = [r for r in rows if r[0] == name]
         if not mine:
             rows.append([name, ts, None, doc])
+            log.append((uid, name, ts, str(doc), "INSERT", False))
         for r in mine:
-            if r[1] != ts:
+            if r[1] is not None and r[1] != ts:
+                log.append((uid, name, r[1], str(_value(r[3])), "DELETE", True))
                 r[1], r[3] = ts, doc
-    return sorted((r[0], r[1], json.loads(r[3]) if isinstance(r[3], str) else r[3]) for r in rows)
+                log.append((uid, name, ts, str(doc), "INSERT", True))
+    return sorted(((r[0], r[1], _value(r[3])) for r in rows), key=str), sorted(log)
 
 
 def _land(spark, df, folder, cond):
@@ -74,16 +88,26 @@ def test_stage_ingest_stream_restart_equals_sequential(spark, scratch):
         _land(spark, uploads, inbox, cond)
         stream = spark.readStream.schema(uploads.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
         SP.start_stage_ingest(spark, stream, raw, root, ckpt, NOW).awaitTermination()
-    got = sorted((r[0], r[1], json.loads(r[3])) for r in BucketTable(spark, root).read().collect())
-    assert got == _sequential(_uploads(), _raw())
+    table = BucketTable(spark, root)
+    assert _both(table.read(), table.output("changes")) == _sequential(_uploads(), _raw())
+    ids = table.output("changes").groupBy("_row_id").agg(F.countDistinct("file_name").alias("n")).collect()
+    assert {r["n"] for r in ids} == {1} and table.read().select("_row_id").distinct().count() == table.read().count()
+
+
+def _both(raw, log):
+    """Rows and change log, comparable with those of the plain version."""
+    rows = [(r["file_name"], r["s3_last_modified"], json.loads(r["raw_data"])) for r in raw.collect()]
+    changes = [
+        (r["_version"], r["file_name"], r["s3_last_modified"], str(json.loads(r["raw_data"])), r["_action"], r["_is_update"]) for r in log.collect()
+    ]
+    return sorted(rows, key=str), sorted(changes)
 
 
 def test_within_batch_order_matches_sequential(spark):
     uploads = spark.createDataFrame(_uploads(), UPLOAD_DDL)
-    raw = spark.createDataFrame(_raw(), RAW_DDL)
-    out = SP.apply_uploads_to_raw(raw, uploads, NOW, NOW, span=2).collect()
-    got = sorted((r["file_name"], r["s3_last_modified"], json.loads(r["raw_data"])) for r in out)
-    assert got == _sequential(_uploads(), _raw())
+    raw = SP.with_row_ids(spark.createDataFrame(_raw(), RAW_DDL))
+    changes = SP.upload_changes(raw, uploads, NOW, NOW, span=2)
+    assert _both(SP.with_changes(raw, changes), changes) == _sequential(_uploads(), _raw())
 
 
 def test_replayed_batch_is_skipped(spark, scratch):
