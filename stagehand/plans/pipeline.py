@@ -22,6 +22,7 @@ from stagehand.operators.upsert import latest_per_key, merge_files, replicate
 from stagehand.plans.curation import merge_with_log
 from stagehand.plans.raw_reports import bootstrap, ingest_source, missing_key_reasons, with_doc
 from stagehand.schemas import CURATED_COLUMNS, DOCUMENT_COLUMNS, KEY, RAW_COLUMNS
+from stagehand.sources import stage as S
 from stagehand.sources.store import BUCKETS, BucketTable, cached
 from stagehand.sources.tables import ts_literal
 
@@ -35,16 +36,14 @@ class PipelineTables:
         self.analysis = BucketTable(spark, f"{root}/analysis", KEY, buckets)
 
 
-def _next_version(table: BucketTable) -> int:
-    return int(table.latest()["version"]) + 1
-
-
 def bootstrap_tables(t: PipelineTables, raw: DataFrame, now: dt.datetime) -> None:
     """Give each table that has none its first version, -1.
 
     The curated table's outputs hold what the bootstrap could not take whole:
     ``cast_failures`` and documents with a ``missing_key``.
     """
+    for table in (t.raw, t.curated, t.analysis):
+        table.finish()
     if t.raw.latest() is None:
         t.raw.commit(-1, raw.select(*RAW_COLUMNS))
     if t.curated.latest() is None:
@@ -59,21 +58,43 @@ def bootstrap_tables(t: PipelineTables, raw: DataFrame, now: dt.datetime) -> Non
         t.analysis.commit(-1, t.curated.read().select(*CURATED_COLUMNS).limit(0), offset=-1)
 
 
+def due_files(raw: BucketTable, files: DataFrame, now: dt.datetime) -> DataFrame:
+    """Those of ``files(file_name, s3_last_modified)`` that a merge into the raw table would change, by name and time alone."""
+    source = files.select("file_name", "s3_last_modified", F.lit(None).cast("string").alias("raw_data"))
+    due = merge_files(raw.read(), source, ts_literal(now)).where("_op != 'keep'").select("file_name").distinct()
+    return files.join(due, "file_name", "left_semi")
+
+
+def merge_into_raw(raw: BucketTable, source: DataFrame, now: dt.datetime) -> int:
+    """Merge files with their first documents into the raw table; returns the raw rows changed."""
+    with cached(source) as source:
+        if source.isEmpty():
+            return 0
+        version = raw.next_version()
+
+        def changes(rows: DataFrame) -> dict[str, DataFrame]:
+            changed = rows.where("_op != 'keep'").select(*RAW_COLUMNS)
+            return {"changes": changed.withColumn("_version", F.lit(version).cast("bigint"))}
+
+        return raw.merge(version, source, lambda rows: merge_files(rows, source, ts_literal(now)), outputs=changes)
+
+
 def ingest(t: PipelineTables, uploads: DataFrame, now: dt.datetime, days: int = 7) -> int:
     """Merge new and re-uploaded files of the lookback into the raw table; returns the raw rows changed."""
+    # Most files of the lookback are known already.
     with cached(ingest_source(uploads, now, days)) as files:
-        # Most files of the lookback are known already. Names and times alone tell which are not.
-        due = merge_files(t.raw.read(), files, ts_literal(now)).where("_op != 'keep'").select("file_name").distinct()
-        with cached(files.join(due, "file_name", "left_semi")) as source:
-            if source.isEmpty():
-                return 0
-            version = _next_version(t.raw)
+        return merge_into_raw(t.raw, due_files(t.raw, files, now), now)
 
-            def changes(rows: DataFrame) -> dict[str, DataFrame]:
-                changed = rows.where("_op != 'keep'").select(*RAW_COLUMNS)
-                return {"changes": changed.withColumn("_version", F.lit(version).cast("bigint"))}
 
-            return t.raw.merge(version, source, lambda raw: merge_files(raw, source, ts_literal(now)), outputs=changes)
+def ingest_folder(raw: BucketTable, stage: str, now: dt.datetime, days: int = 7) -> int:
+    """One rescan of a folder of files: merge what is new or overwritten into the raw table.
+
+    The folder is listed, and only files that lie in the lookback and that the raw table lacks, or has
+    with another time, are opened. Returns the raw rows changed.
+    """
+    listed = S.list_stage(raw.spark, stage, now - dt.timedelta(days=days)).withColumn("s3_last_modified", F.col("last_modified"))
+    with cached(due_files(raw, listed, now)) as due:
+        return merge_into_raw(raw, ingest_source(S.read_files(due, stage), now, days), now)
 
 
 def curate(t: PipelineTables, now: dt.datetime) -> int:
@@ -89,7 +110,7 @@ def curate(t: PipelineTables, now: dt.datetime) -> int:
     order = ["_version", "s3_last_modified", "file_name"]
     with cached(flatten(with_doc(changed), "doc", keep=order)) as docs:
         source = latest_per_key(docs.where(F.col(KEY).isNotNull()), KEY, order).select(*DOCUMENT_COLUMNS)
-        return merge_with_log(t.curated, _next_version(t.curated), source, now, docs.where(F.col(KEY).isNull()), head)
+        return merge_with_log(t.curated, t.curated.next_version(), source, now, docs.where(F.col(KEY).isNull()), head)
 
 
 def publish(t: PipelineTables) -> int:
@@ -99,7 +120,7 @@ def publish(t: PipelineTables) -> int:
     if log is None:
         return 0
     with cached(C.latest_post_image_per_key(log, None)) as source:
-        return t.analysis.merge(_next_version(t.analysis), source, lambda rows: replicate(rows, source), head)
+        return t.analysis.merge(t.analysis.next_version(), source, lambda rows: replicate(rows, source), head)
 
 
 def refresh(

@@ -112,7 +112,7 @@ def curated_bucket_rewrite(
         table.commit(0, registry_with_row_ids(spark, warehouse))
     source, null_key = document_source(uploads)
     with cached(source) as source:
-        merge_with_log(table, table.latest()["version"] + 1, source, stage_now(uploads, now), null_key)
+        merge_with_log(table, table.next_version(), source, stage_now(uploads, now), null_key)
     rewritten = F.col("bucket").isin(table.latest()["buckets"])
     return table.read().select(*CURATED_COLUMNS, table.bucket().alias("bucket")).withColumn("rewritten", rewritten)
 
@@ -143,15 +143,15 @@ def replay_feed(table: BucketTable, log: DataFrame) -> None:
     Rows, offset and the log of runs are published together, so a replay that stopped
     can be repeated: it starts again from the same offset, or finds nothing to do.
     """
-    marker = table.latest()
-    offset = marker["feed_offset"]
+    table.finish()
+    offset = table.latest()["feed_offset"]
     pending = log if offset is None else log.where(F.col("_version") > offset)
     head = pending.agg(F.max("_version")).first()[0]
     if head is None:
         return
     runs = run_log(pending, table.read().select(KEY), offset)
     with cached(C.latest_post_image_per_key(pending, None)) as source:
-        table.merge(marker["version"] + 1, source, lambda rows: replicate(rows, source), head, lambda _: {"runs": runs})
+        table.merge(table.next_version(), source, lambda rows: replicate(rows, source), head, lambda _: {"runs": runs})
 
 
 def replication_runs(spark: SparkSession, warehouse: str, root: str | None = None) -> DataFrame:

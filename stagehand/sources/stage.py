@@ -1,7 +1,7 @@
 """The stage: object versions landing as JSON files, and the documents inside them.
 
-Two inputs describe a stage. A folder of files read with Spark's ``binaryFile``
-source (:func:`read_stage`) gives the current files; the upload log, one row per
+Two inputs describe a stage. A folder of files (:func:`read_stage`) gives the current
+ones; the upload log, one row per
 object version ever written (``upload_id``, ``file_name``, ``last_modified``,
 ``size``, ``body``), also gives the history of re-uploads. Everything downstream
 takes the upload-log shape.
@@ -10,42 +10,38 @@ takes the upload-log shape.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.functions import json_docs as J
+from stagehand.sources.folder import list_files, with_bodies
 from stagehand.sources.tables import ts_literal
 
 UPLOAD_COLUMNS = ("upload_id", "file_name", "last_modified", "size", "body")
 
 
-def read_stage(spark: SparkSession, root: str) -> DataFrame:
+def list_stage(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
+    """The stage's file inventory read from storage: relative name, size and modification time.
+
+    With ``since``, only files modified then or later.
+    """
+    files = list_files(spark, root).select("file_name", "size", "last_modified")
+    return files if since is None else files.where(F.col("last_modified") >= ts_literal(since))
+
+
+def read_stage(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
     """Current files below ``root`` in upload-log shape, names relative to ``root``.
 
     ``upload_id`` is NULL: a listing has no arrival order, and each name occurs once.
-    ``root`` may have a scheme or not. Spark's file listing skips empty files and
-    names starting with '_' or '.', so those are not seen.
+    ``root`` may have a scheme or not. Files older than ``since`` aren't opened.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    # Paths are percent-escaped URIs of the qualified root; '+' is literal and must survive decoding.
-    decoded = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
-    below = re.sub("^[a-z0-9.+-]+:/*", "/", qualified(spark, root)).rstrip("/") + "/"
-    plain = F.regexp_replace(decoded, "^[a-zA-Z0-9.+-]+:/*", "/")
-    return files.select(
-        F.lit(None).cast("bigint").alias("upload_id"),
-        F.substr(plain, F.lit(len(below) + 1)).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
-        F.col("length").alias("size"),
-        F.decode(F.col("content"), "UTF-8").alias("body"),
-    )
+    return read_files(list_stage(spark, root, since), root)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme and the absolute folder that Spark resolves it to."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+def read_files(listed: DataFrame, root: str) -> DataFrame:
+    """Some files of :func:`list_stage` in upload-log shape."""
+    return with_bodies(listed, root).select(F.lit(None).cast("bigint").alias("upload_id"), *UPLOAD_COLUMNS[1:])
 
 
 def with_whole(uploads: DataFrame) -> DataFrame:
@@ -107,8 +103,3 @@ def within_lookback(df: DataFrame, ts_col: str, now: dt.datetime, days: int = 7)
     """Rows with ``ts_col >= now - days`` (boundary kept, no upper bound)."""
     cutoff = ts_literal(now - dt.timedelta(days=days))
     return df.where(F.col(ts_col) >= cutoff)
-
-
-def list_stage(spark: SparkSession, root: str) -> DataFrame:
-    """The stage's file inventory read from storage: relative name, size and modification time."""
-    return read_stage(spark, root).select("file_name", "size", "last_modified")

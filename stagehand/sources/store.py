@@ -2,8 +2,8 @@
 
 A batch writes its new rows and its other outputs, such as change rows, beside the table,
 notes that it means to publish them, lets Spark replace the buckets that changed, and notes
-that it is done. A batch that stopped in between is finished from its note before anything
-else is done with the table, and a replayed one finds that it is done already. The notes also
+that it is done. A batch that stopped in between is finished from its note before the next
+one starts, and a replayed one finds that it is done already. The notes also
 hold the offset consumed upstream, and further jobs follow a table by reading them as a stream.
 """
 
@@ -51,6 +51,7 @@ class BucketTable:
         self.root = root.rstrip("/")
         self.key = key
         self.buckets = buckets
+        self._finished = False
 
     def _notes(self) -> DataFrame | None:
         try:
@@ -63,19 +64,30 @@ class BucketTable:
         self.spark.range(0, 1, 1, 1).select(row.alias("n")).select("n.*").write.mode("append").parquet(f"{self.root}/notes/step={step}")
 
     def latest(self) -> dict | None:
-        """The newest batch's note, or None for a table without any; first finishes a batch that stopped half-way."""
+        """The note of the newest batch that is done, or None for a table without any."""
         notes = self._notes()
-        row = None if notes is None else notes.orderBy(F.col("version").desc(), "step").first()
-        if row is None:
-            return None
-        note = row.asDict()
-        if note.pop("step") == "due":
-            self._publish(note)
-        return note
+        row = None if notes is None else notes.where("step = 'done'").orderBy(F.col("version").desc()).first()
+        return row and row.asDict()
+
+    def finish(self) -> None:
+        """Finish a batch that an earlier run left half-way. Only the table's writer may do this."""
+        if self._finished:
+            return
+        notes = self._notes()
+        newest = None if notes is None else notes.orderBy(F.col("version").desc(), "step").first()
+        if newest is not None and newest["step"] == "due":
+            self._publish(newest.asDict())
+        self._finished = True
 
     def is_committed(self, version: int) -> bool:
-        newest = self.latest()
-        return newest is not None and not self._notes().where(F.col("version") == version).isEmpty()
+        """Whether the writer has done a batch already."""
+        self.finish()
+        notes = self._notes()
+        return notes is not None and not notes.where(F.col("version") == version).isEmpty()
+
+    def next_version(self) -> int:
+        self.finish()
+        return self.latest()["version"] + 1
 
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int") if self.key else F.lit(0)
@@ -119,10 +131,11 @@ class BucketTable:
         With ``buckets``, ``table`` holds the new rows of these buckets only and the
         others stay as they are.
         """
+        self.finish()
         attempt = f"{version}-{uuid.uuid4().hex[:12]}"
         if self._notes() is None:
             table.limit(0).write.mode("overwrite").parquet(f"{self.root}/columns")
-        note = {
+        note: dict = {
             "version": int(version), "feed_offset": offset, "rows": None, "outputs": {},
             "buckets": None if buckets is None else list(buckets), "noted_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
         }
@@ -134,8 +147,10 @@ class BucketTable:
             # Rebalancing gives each bucket few files, and a large bucket several tasks.
             staged = table.withColumn(BUCKET, self.bucket()).hint("rebalance", BUCKET)
             staged.write.parquet(f"{self.root}/{note['rows']}")
+        self._finished = False
         self._note("due", note)
         self._publish(note)
+        self._finished = True
 
     def _publish(self, note: dict) -> None:
         """Replaces the noted buckets, or all rows. Doing it again changes nothing."""
@@ -156,6 +171,7 @@ class BucketTable:
         them after the merge, with ``_op`` ('keep' for an unchanged row). Only buckets
         with changes are written. ``outputs`` derives the other outputs from that result.
         """
+        self.finish()
         current = self.read(buckets=self.buckets_of(source))
         with cached(merged(current)) as rows:
             counts = rows.where("_op != 'keep'").groupBy(self.bucket().alias(BUCKET)).count().collect()

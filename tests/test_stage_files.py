@@ -1,11 +1,16 @@
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
+from stagehand.plans.pipeline import due_files, ingest_folder
 from stagehand.plans.raw_reports import bulk_load, stage_ingest
+from stagehand.schemas import RAW_DDL
 from stagehand.session import stored
 from stagehand.sources import stage as S
+from stagehand.sources.store import BucketTable
+from stagehand.streaming.pipeline import start_folder_ingest
 
 
 def _write(root, rel, text):
@@ -22,7 +27,11 @@ def test_read_stage_names_and_documents(spark, tmp_path):
     _write(root, "ke/fixes+retries/R2.json", '{"registration_number":"R2"}\n{"registration_number":"R3"}\nbroken')
     _write(root, "KE/Registry/CS/X1.JSON", '{\n  "registration_number": "CS/X1"\n}')
     os.utime(os.path.join(root, "ke/manual uploads/A B.json"), (1_700_000_000, 1_700_000_000))
+    for name in ("_archive/50%.json", ".hidden", "ke/empty.json"):
+        _write(root, name, "")
     files = S.read_stage(spark, root)
+    assert {r["file_name"] for r in files.where("body = ''").collect()} == {"_archive/50%.json", ".hidden", "ke/empty.json"}
+    files = files.where("size > 0")
     names = sorted(r["file_name"] for r in files.collect())
     assert names == ["KE/Registry/CS/X1.JSON", "ke/fixes+retries/R2.json", "ke/manual uploads/A B.json"]
     listing = {r["file_name"]: r for r in S.list_stage(spark, root).collect()}
@@ -54,3 +63,47 @@ def test_files_on_a_stage_load_and_reload(spark, tmp_path):
         "ke/a.json": ("keep", '{"registration_number":"R1"}'), "ke/b.json": ("update", '{"registration_number":"R3"}')
     }
     assert bulk_load(S.read_stage(spark, root), raw, now).count() == 2
+
+
+def _raw(table):
+    return {r["file_name"]: r["raw_data"] for r in table.read().collect()}
+
+
+def test_rescans_of_a_folder_merge_what_changed(spark, tmp_path, scratch):
+    """Documents are made up for the test. A file that is too old, or known already, isn't opened."""
+    root = str(tmp_path / "stage")
+    for i in range(3):
+        _write(root, f"_ke/{i}/new.json", f'{{"n":{i}}}')
+    os.utime(_write(root, "old.json", '{"n":9}'), (1_700_000_000, 1_700_000_000))
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    opened = S.read_stage(spark, root, now - dt.timedelta(days=7))
+    assert "old.json" not in {r["file_name"] for r in opened.collect()}
+
+    table = BucketTable(spark, scratch, "file_name")
+    table.commit(0, spark.createDataFrame([("gone.json", None, None, "{}")], RAW_DDL))
+    assert ingest_folder(table, root, now) == 3
+    _write(root, "_ke/1/new.json", '{"n":10}')
+    due = due_files(table, S.list_stage(spark, "file:" + root).withColumn("s3_last_modified", F.col("last_modified")), now)
+    assert {r["file_name"] for r in due.collect()} == {"_ke/1/new.json", "old.json"}
+    assert ingest_folder(table, "file:" + root, now) == 1
+    assert ingest_folder(table, root, now) == 0
+    assert _raw(table) == {"gone.json": "{}", "_ke/0/new.json": '{"n":0}', "_ke/1/new.json": '{"n":10}', "_ke/2/new.json": '{"n":2}'}
+
+
+def test_a_folder_is_rescanned_on_a_schedule(spark, tmp_path, scratch):
+    root = str(tmp_path / "stage")
+    _write(root, "a.json", '{"n":1}')
+    raw = spark.createDataFrame([], RAW_DDL)
+    query = start_folder_ingest(spark, root, raw, f"{scratch}/raw", f"{scratch}/checkpoint", every="1 second")
+    try:
+        table = BucketTable(spark, f"{scratch}/raw", "file_name")
+        for body in ('{"n":1}', '{"n":2}'):
+            _write(root, "a.json", body)
+            for _ in range(120):
+                if (table.output("changes") is not None) and table.output("changes").where(F.col("raw_data") == body).count():
+                    break
+                time.sleep(0.5)
+            else:
+                raise AssertionError(f"{body} wasn't ingested: {query.exception()}")
+    finally:
+        query.stop()
