@@ -73,8 +73,8 @@ HOST_TYPES = [
     (r"^VARIANT|^OBJECT|^ARRAY", "string"),
 ]
 
-#: Functions that reach outside the query: other classes, files or hosts.
-UNSAFE_FUNCTIONS = r"(?i)\b(reflect|java_method|try_reflect|read_files|input_file_name)\s*\("
+#: Expressions that reach outside the query: Java methods, functions of the session's owner, names of files.
+UNSAFE_EXPRESSIONS = {"CallMethodViaReflection", "ScalaUDF", "PythonUDF", "PythonUDAF", "InputFileName"}
 _LIMIT = r"(?i)\blimit\s+\d+"
 _PERIOD = r"(?!\s*(years?|months?|weeks?|days?|hours?|minutes?))"
 _ASKED_ROWS = rf"(?i)\b(top|first|last|latest|limit|newest|oldest)\s+\d+\b{_PERIOD}|\b\d+\s+(rows|results|records|businesses)\b"
@@ -119,6 +119,21 @@ def _spark_type(host: str) -> str:
 # ------------------------------------------------------------- safety check
 
 
+def expressions_of(query: DataFrame) -> set[str]:
+    """Class names of all expressions in a query's analysed plan, subqueries included. Nothing runs."""
+    items = lambda seq: [seq.apply(i) for i in range(seq.size())]
+    names, plans, expressions = set(), [query._jdf.queryExecution().analyzed()], []
+    while plans:
+        plan = plans.pop()
+        plans += items(plan.children()) + items(plan.subqueries())
+        expressions += items(plan.expressions())
+    while expressions:
+        expression = expressions.pop()
+        names.add(expression.getClass().getSimpleName())
+        expressions += items(expression.children())
+    return names
+
+
 class Sandbox:
     """A Spark session of its own for each routed table, which is the only one that its queries find.
 
@@ -141,13 +156,14 @@ class Sandbox:
         Spark's own analysis decides: 'not_a_query' for what can't stand as a subquery,
         'other_table' for tables that the session lacks. A query that fails for another
         reason, such as a wrong column, is accepted and has its error. Functions that
-        reach outside are refused by name, wherever they stand outside a string.
+        reach outside are looked for in the analysed plan, so their spelling doesn't matter.
         """
         text = re.sub(r";\s*$", "", sql.strip())
-        if re.search(UNSAFE_FUNCTIONS, re.sub(r"'(?:[^']|'')*'", "''", text)):
-            return "unsafe_function", None, None
         try:
-            return "ok", self.sessions[table].sql(f"SELECT * FROM (\n{text}\n)"), None
+            query = self.sessions[table].sql(f"SELECT * FROM (\n{text}\n)")
+            if expressions_of(query) & UNSAFE_EXPRESSIONS:
+                return "unsafe_function", None, None
+            return "ok", query, None
         except ParseException as e:
             return "not_a_query", None, str(e)
         except AnalysisException as e:

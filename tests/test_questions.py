@@ -19,6 +19,13 @@ STATEMENTS = [
     ("SELECT * FROM `KE_ANALYSIS`", "other_table", "rejected"),
     ("SELECT * FROM KE_DATA a, KE_ANALYSIS b", "other_table", "rejected"),
     ("SELECT reflect('java.lang.System', 'exit', 1) FROM KE_DATA", "unsafe_function", "rejected"),
+    ("SELECT `reflect`('java.lang.Math', 'abs', -1) FROM KE_DATA", "unsafe_function", "rejected"),
+    ("SELECT name FROM KE_DATA ORDER BY java_method /* spaced */ ('java.lang.Math', 'abs', -1)", "unsafe_function", "rejected"),
+    ("SELECT try_reflect('java.lang.Math', 'abs', -1) FROM KE_DATA", "unsafe_function", "rejected"),
+    ("SELECT system.builtin.reflect('java.lang.Math', 'abs', -1) FROM KE_DATA", "ok", "error"),  # Spark finds no such name
+    ("WITH c AS (SELECT Reflect('java.lang.Math', 'abs', -1) x) SELECT * FROM KE_DATA WHERE year IN (SELECT x FROM c)", "unsafe_function", "rejected"),
+    ("SELECT name FROM KE_DATA WHERE EXISTS (SELECT input_file_name())", "unsafe_function", "rejected"),
+    ("SELECT 'reflect(' FROM KE_DATA", "ok", "rows"),
     ("DROP TABLE KE_DATA", "not_a_query", "rejected"),
     ("SELECT no_such FROM KE_DATA", "ok", "error"),
 ]
