@@ -13,10 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
-#: Bytes up to which any record can be parsed.
-PARSED_BYTES = 1 << 24
-#: Names that other layouts give the two speakers.
-ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
+#: Names that exports with ``from`` and ``value`` give the two speakers.
+SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
+#: Texts may be as long as a value can be.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _turn(role: str | Column, text: Column) -> Column:
@@ -24,73 +29,83 @@ def _turn(role: str | Column, text: Column) -> Column:
     return F.struct(role.alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
 
-def _list(field: str, role: str, text: str) -> Callable[[Column], Column]:
-    """A list of messages, each with its role."""
+def _speaker(name: Column) -> Column:
+    known = F.create_map(*[F.lit(x) for pair in SPEAKERS.items() for x in pair])
+    return F.coalesce(known[name], name)
 
-    def turns(record: Column) -> Column:
-        items = F.from_json(record, f"{field} array<struct<{role}: string, {text}: string>>")[field]
-        known = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
-        return F.transform(items, lambda m: _turn(F.coalesce(known[m[role]], m[role]), m[text]))
 
-    return turns
+def _list(role: str, text: str, named: Callable[[Column], Column] = lambda name: name) -> Callable[[Column, Column], Column]:
+    """A list of messages, each with its role."""
+    return lambda fields, messages: F.transform(messages, lambda m: _turn(named(m[role]), m[text]))
 
 
-def _pair(*fields: tuple[str, str]) -> Callable[[Column], Column]:
+def _pair(*names: tuple[str, str]) -> Callable[[Column, Column], Column]:
     """One field for each turn; a system text that is null or empty makes no turn."""
 
-    def turns(record: Column) -> Column:
-        values = F.from_json(record, ", ".join(f"{name} string" for name, _ in fields))
-        made = F.array(*[_turn(role, values[name]) for name, role in fields])
+    def turns(fields: Column, messages: Column) -> Column:
+        made = F.array(*[_turn(role, fields[name]) for name, role in names])
         return F.filter(made, lambda t: (t["role"] != "system") | (t["text"] != ""))
 
     return turns
 
 
-def _instruction(record: Column) -> Column:
+def _instruction(fields: Column, messages: Column) -> Column:
     """An instruction with an input below it, and the answer."""
-    v = F.from_json(record, "instruction string, input string, output string")
-    asked = F.concat_ws("\n", v["instruction"], F.when(v["input"] != "", v["input"]))
-    return F.array(_turn("user", asked), _turn("assistant", v["output"]))
+    asked = F.concat_ws("\n", fields["instruction"], F.when(fields["input"] != "", fields["input"]))
+    return F.array(_turn("user", asked), _turn("assistant", fields["output"]))
 
 
-#: Nested field paths of each layout, sorted, and what makes turns of it.
-LAYOUTS: dict[tuple[str, ...], Callable[[Column], Column]] = {
-    ("messages", "messages[0].content", "messages[0].role"): _list("messages", "role", "content"),
-    ("messages",): _list("messages", "role", "content"),
-    ("conversations", "conversations[0].from", "conversations[0].value"): _list("conversations", "from", "value"),
-    ("conversations",): _list("conversations", "from", "value"),
+#: Nested field paths of each layout, sorted, and what makes turns of a record's fields and its list of messages.
+#: The first layout whose paths a record has is taken.
+LAYOUTS: dict[tuple[str, ...], Callable[[Column, Column], Column]] = {
+    ("messages", "messages[].from", "messages[].value"): _list("from", "value", _speaker),
+    ("messages",): _list("role", "content"),
+    ("conversations", "conversations[].content", "conversations[].role"): _list("role", "content"),
+    ("conversations",): _list("from", "value", _speaker),
     ("completion", "prompt"): _pair(("prompt", "user"), ("completion", "assistant")),
-    ("prompt", "response"): _pair(("prompt", "user"), ("response", "assistant")),
     ("prompt", "response", "system"): _pair(("system", "system"), ("prompt", "user"), ("response", "assistant")),
+    ("prompt", "response"): _pair(("prompt", "user"), ("response", "assistant")),
     ("answer", "question"): _pair(("question", "user"), ("answer", "assistant")),
     ("instruction", "output"): _instruction,
-    ("input", "instruction", "output"): _instruction,
 }
+LISTS = ("messages", "conversations")
 
 
-def fingerprint(record: Column) -> Column:
-    """Hash of those field paths that the layouts know and this JSON record has; other fields don't count.
+def fingerprints(fields: Column, messages: Column) -> Column:
+    """For each layout the hash of those of its field paths that a record has."""
+    name = F.when(F.map_contains_key(fields, LISTS[0]), LISTS[0]).otherwise(LISTS[1])
+    nested = F.transform(F.flatten(F.transform(messages, lambda m: F.map_keys(m))), lambda key: F.concat(name, F.lit("[]."), key))
+    present = F.concat(F.map_keys(fields), F.coalesce(F.array_distinct(nested), F.array().cast("array<string>")))
 
-    A record that is too large to be parsed is an error, so that its text isn't lost.
-    """
-    value = F.try_parse_json(record)
-    paths = sorted({p for layout in LAYOUTS for p in layout})
-    present = [F.when(F.try_variant_get(value, f"$.{p}", "variant").isNotNull(), F.lit(p)) for p in paths]
-    too_large = (F.octet_length(record) > PARSED_BYTES) & value.isNull() & F.json_object_keys(record).isNotNull()
-    error = F.when(too_large, F.raise_error(F.lit("A chat record is too large to be parsed")).cast("string"))
-    return F.xxhash64(F.concat_ws(",", *present, error))
+    def of(paths: tuple[str, ...], present: Column) -> Column:
+        known = F.array(*map(F.lit, paths))
+        return F.xxhash64(F.array_join(F.array_intersect(known, present), ","))
+
+    return _once(present, lambda p: F.array(*[of(paths, p) for paths in LAYOUTS]))
 
 
 def canonical_turns(record: Column | str) -> Column:
     """The turns of a JSON record as an array of (role, text); null if it has none of the layouts.
 
-    A null text or role is an empty one. Broken JSON and null records have no layout.
+    A null text or role is an empty one, as is one that a message lacks, and other fields don't matter.
+    Broken JSON and null records have no layout. A record is parsed twice: for its fields, and for its messages.
     """
     record = F.col(record) if isinstance(record, str) else record
-    mark, turns = fingerprint(record), F.lit(None)
-    for paths, mapping in LAYOUTS.items():
-        turns = F.when(mark == F.xxhash64(F.lit(",".join(paths))), mapping(record)).otherwise(turns)
-    return turns
+
+    def choose(fields: Column, messages: Column, marks: Column) -> Column:
+        turns = F.lit(None).cast("array<struct<role: string, text: string>>")
+        for i, (paths, mapping) in reversed([*enumerate(LAYOUTS.items())]):
+            turns = F.when(marks[i] == F.xxhash64(F.lit(",".join(paths))), mapping(fields, messages)).otherwise(turns)
+        return turns
+
+    def read(fields: Column) -> Column:
+        messages = F.from_json(F.coalesce(*[fields[name] for name in LISTS], F.lit("[]")), "array<map<string,string>>", ANY_LENGTH)
+        return _once(
+            F.coalesce(messages, F.array().cast("array<map<string,string>>")),
+            lambda m: _once(fingerprints(fields, m), lambda marks: choose(fields, m, marks)),
+        )
+
+    return _once(F.from_json(record, "map<string,string>", ANY_LENGTH), read)
 
 
 def escaped(text: Column) -> Column:

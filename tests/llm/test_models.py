@@ -16,7 +16,16 @@ CHATS = [
     ({"conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}]}, [("user", "a"), ("assistant", "b")]),
     ({"instruction": "i", "input": "x", "output": "o"}, [("user", "i\nx"), ("assistant", "o")]),
     ({"system": "s", "prompt": "p", "response": "r"}, [("system", "s"), ("user", "p"), ("assistant", "r")]),
+    ({"messages": [{"role": "human"}, {"role": "bot", "content": "c"}, {}], "system": "not used"}, [("human", ""), ("bot", "c"), ("", "")]),
+    ({"messages": [{"from": "model", "value": "v", "at": 3}]}, [("assistant", "v")]),
+    ({"messages": None}, []),
+    ({"prompt": "p", "response": None, "question": "q"}, [("user", "p"), ("assistant", "")]),
+    ({"prompt": "p", "completion": "c"}, [("user", "p"), ("assistant", "c")]),
+    ({"question": "q", "answer": "a"}, [("user", "q"), ("assistant", "a")]),
+    ({"instruction": "i", "output": "o"}, [("user", "i"), ("assistant", "o")]),
     ({"other": 1}, None),
+    ([1], None),
+    ({}, None),
 ]
 
 
@@ -33,11 +42,22 @@ def test_chats_of_all_layouts_come_back(spark):
             assert learned == [text.replace("<|", r"<\|") for role, text in want if role == "assistant"]
 
 
-def test_a_chat_too_large_to_parse_is_an_error(spark):
-    text = F.repeat(F.lit("a"), F.col("id").cast("int"))
-    record = F.concat(F.lit('{"messages": [{"role": "user", "content": "'), text, F.lit('"}]}'))
-    with pytest.raises(Exception, match="too large"):
-        spark.range(21 << 20, (21 << 20) + 1).select(F.size(chat_format.canonical_turns(record))).collect()
+def test_broken_records_have_no_turns(spark):
+    df = spark.createDataFrame([(None,), ("",), ("{",), ('{"messages": [',)], "record string")
+    assert df.where(chat_format.canonical_turns("record").isNotNull()).count() == 0
+
+
+def test_a_very_long_chat_comes_back_whole(spark):
+    rows = spark.range(22_000_000, 22_000_001).select(
+        F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("user").alias("role"), F.repeat(F.lit("a"), F.col("id").cast("int")).alias("text")
+    )
+    turns = chat_format.message_records(rows).select(chat_format.canonical_turns("record").alias("turns"))
+    assert turns.select(F.size("turns"), F.length(F.col("turns")[0]["text"])).first() == (1, 22_000_000)
+
+
+def test_no_chats(spark):
+    none = spark.createDataFrame([], "conv_id bigint, turn int, role string, text string")
+    assert chat_format.message_records(none).select(chat_format.segments(chat_format.canonical_turns("record"))).count() == 0
 
 
 @pytest.fixture(scope="module")
