@@ -12,7 +12,7 @@ Objects with a repeated key do not parse at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Second array element appended after the candidate text; written with a JSON
@@ -34,6 +34,17 @@ def wrap_parse(text: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("\n," + _MARKER_JSON + "]")))
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with more columns, each computed once a row however many later expressions and filters use it.
+
+    Spark copies an ordinary column's expression into the filters that it moves down, but not
+    that of a column which a generator makes.
+    """
+    for name, value in columns.items():
+        df = df.select(*[c for c in df.columns if c != name], F.explode(F.array(value)).alias(name))
+    return df
+
+
 def unwrap(wrapped: Column) -> Column:
     """The JSON value of a :func:`wrap_parse` result when the text was exactly one value, else NULL."""
     ok = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_MARKER_VALUE)) & F.variant_get(

@@ -36,6 +36,14 @@ class PipelineTables:
         self.analysis = BucketTable(spark, f"{root}/analysis", KEY, buckets)
 
 
+def bootstrap_rejects(raw: DataFrame) -> dict[str, DataFrame]:
+    """What a bootstrap can't take whole: values that don't fit their column, and documents without a key."""
+    return {
+        "cast_failures": cast_failures(with_doc(raw), "doc", keep=["file_name", "s3_last_modified"]),
+        "missing_key": missing_key_reasons(raw).drop("doc"),
+    }
+
+
 def bootstrap_tables(t: PipelineTables, raw: DataFrame, now: dt.datetime) -> None:
     """Give each table that has none its first version, -1.
 
@@ -49,11 +57,7 @@ def bootstrap_tables(t: PipelineTables, raw: DataFrame, now: dt.datetime) -> Non
     if t.curated.latest() is None:
         first = t.raw.read()
         rows = bootstrap(first, now).withColumn("_row_id", F.format_string("r%016x", F.monotonically_increasing_id()))
-        rejected = {
-            "cast_failures": cast_failures(with_doc(first), "doc", keep=["file_name", "s3_last_modified"]),
-            "missing_key": missing_key_reasons(first).drop("doc"),
-        }
-        t.curated.commit(-1, rows, offset=-1, outputs=rejected)
+        t.curated.commit(-1, rows, offset=-1, outputs=bootstrap_rejects(first))
     if t.analysis.latest() is None:
         t.analysis.commit(-1, t.curated.read().select(*CURATED_COLUMNS).limit(0), offset=-1)
 

@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.functions.json_docs import is_object, json_kind, parse_one
+from stagehand.functions.json_docs import computed_once, is_object, json_kind, parse_one
 from stagehand.operators.flatten import cast_failures as _cast_failures
 from stagehand.operators.flatten import flatten, has_key
 from stagehand.operators.upsert import merge_files
 from stagehand.plans.stage_reports import stage_now, uploads_log
-from stagehand.schemas import CURATED_COLUMNS, DOCUMENT_COLUMNS, RAW_COLUMNS
+from stagehand.schemas import DOCUMENT_COLUMNS, RAW_COLUMNS
 from stagehand.sources import stage as S
 from stagehand.sources.tables import next_midnight, read_table, ts_literal
 
@@ -21,24 +21,19 @@ def raw_table(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_table(spark, warehouse, "raw_docs").select(*RAW_COLUMNS)
 
 
-def raw_documents(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The raw table prepared for parsing every document."""
-    return raw_table(spark, warehouse)
-
-
 def with_doc(raw: DataFrame) -> DataFrame:
     """Add ``doc``: the raw_data text parsed as one JSON value (NULL if it is not)."""
-    return raw.withColumn("doc", parse_one(F.col("raw_data")))
+    return computed_once(raw, doc=parse_one(F.col("raw_data")))
 
 
 def flatten_documents(spark: SparkSession, warehouse: str) -> DataFrame:
     """Raw object documents as file_name plus the 15 typed business columns."""
-    return flatten(with_doc(raw_documents(spark, warehouse)), "doc", keep=["file_name"])
+    return flatten(with_doc(raw_table(spark, warehouse)), "doc", keep=["file_name"])
 
 
 def cast_failures(spark: SparkSession, warehouse: str) -> DataFrame:
     """Present values that cannot be cast to their curated column type."""
-    return _cast_failures(with_doc(raw_documents(spark, warehouse)), "doc", keep=["file_name"])
+    return _cast_failures(with_doc(raw_table(spark, warehouse)), "doc", keep=["file_name"])
 
 
 def missing_key_reasons(raw: DataFrame) -> DataFrame:
@@ -56,7 +51,7 @@ def missing_key_reasons(raw: DataFrame) -> DataFrame:
 
 def documents_missing_key(spark: SparkSession, warehouse: str) -> DataFrame:
     """Raw documents with no usable registration number."""
-    m = missing_key_reasons(raw_documents(spark, warehouse))
+    m = missing_key_reasons(raw_table(spark, warehouse))
     return m.select("file_name", "s3_last_modified", "reason", "raw_data")
 
 
@@ -103,12 +98,6 @@ def bootstrap(raw: DataFrame, now: dt.datetime) -> DataFrame:
     )
 
 
-def bootstrap_curated(spark: SparkSession, warehouse: str, now: dt.datetime | None = None) -> DataFrame:
-    """The curated table as its first load from the raw table would build it."""
-    raw = raw_table(spark, warehouse)
-    return bootstrap(raw, raw_now(raw, now)).select(*CURATED_COLUMNS)
-
-
 def bulk_load(uploads: DataFrame, raw: DataFrame, now: dt.datetime) -> DataFrame:
     """Rows a bulk load appends: every document of the current files not yet loaded.
 
@@ -128,12 +117,6 @@ def bulk_load(uploads: DataFrame, raw: DataFrame, now: dt.datetime) -> DataFrame
     )
 
 
-def bulk_load_stage(spark: SparkSession, warehouse: str, now: dt.datetime | None = None) -> DataFrame:
-    """Documents of the current stage files that a bulk load would append to raw."""
-    u = uploads_log(spark, warehouse)
-    return bulk_load(u, raw_table(spark, warehouse), stage_now(u, now))
-
-
 def ingest_source(uploads: DataFrame, now: dt.datetime, days: int = 7) -> DataFrame:
     """The stage task's source: recent current files with their first document, one row per file."""
     cur = S.within_lookback(S.current_files(uploads), "last_modified", now, days)
@@ -148,13 +131,6 @@ def stage_ingest(uploads: DataFrame, raw: DataFrame, now: dt.datetime, days: int
     return merge_files(raw, ingest_source(uploads, now, days), ts_literal(now))
 
 
-def stage_ingest_run(spark: SparkSession, warehouse: str, now: dt.datetime | None = None) -> DataFrame:
-    """The raw table after one scheduled stage-ingest run."""
-    u = uploads_log(spark, warehouse)
-    merged = stage_ingest(u, raw_table(spark, warehouse), stage_now(u, now))
-    return merged.select(*RAW_COLUMNS)
-
-
 def raw_merge_actions(spark: SparkSession, warehouse: str, now: dt.datetime | None = None) -> DataFrame:
     """What one stage-ingest run would do to each recent stage file: insert, update or keep."""
     u = uploads_log(spark, warehouse)

@@ -17,21 +17,17 @@ from stagehand.operators import changes as C
 from stagehand.operators.ordered import previous_in_group, running_sum
 from stagehand.operators.upsert import latest_per_key, replicate
 from stagehand.plans.change_reports import change_log
-from stagehand.plans.curation import document_source, merge_with_log, registry_with_row_ids
+from stagehand.plans.loads import opened_table
 from stagehand.plans.raw_reports import raw_table, with_doc
 from stagehand.plans.registry_reports import reconcile, registry
 from stagehand.plans.stage_reports import stage_now, uploads_log
 from stagehand.schemas import CURATED_COLUMNS, CURATED_DDL, DOCUMENT_COLUMNS, DOCUMENT_FIELDS, KEY
-from stagehand.session import scratch_path, stored
+from stagehand.session import stored
 from stagehand.sources import stage as S
-from stagehand.sources.store import BUCKETS, BucketTable, cached
+from stagehand.sources.store import BucketTable, cached
 from stagehand.sources.tables import read_table, ts_literal
 
 
-def keyed_table(spark: SparkSession, root: str | None, purpose: str, buckets: int = BUCKETS) -> BucketTable:
-    return BucketTable(spark, root or scratch_path(spark, purpose), KEY, buckets)
-
-
 def resynced(curated: DataFrame, analysis: DataFrame) -> DataFrame:
     """The analysis table with exactly the curated rows of every curated key; other keys' rows stay."""
     keys = curated.select(F.col(KEY).alias("_key")).distinct()
@@ -50,7 +46,7 @@ def analysis_resync(spark: SparkSession, warehouse: str, root: str | None = None
         F.count_if(F.col("state") == "missing_in_analysis").alias("n_missing"),
         F.count_if(F.col("state") == "differs").alias("n_differed"),
     )
-    table = keyed_table(spark, root, "analysis")
+    table = opened_table(spark, root, "analysis")
     table.commit(0, resynced(curated, analysis), outputs={"report": report})
     return table.read()
 
@@ -94,29 +90,11 @@ def curated_rebuild(spark: SparkSession, warehouse: str, now: dt.datetime | None
     uploads = uploads_log(spark, warehouse)
     docs = stored(all_documents(raw_table(spark, warehouse), uploads), "documents")
     quarantine = docs.where("unusable IS NOT NULL").select("file_name", "upload_id", "doc_index", F.col("unusable").alias("document"))
-    table = keyed_table(spark, root, "curated")
+    table = opened_table(spark, root, "curated")
     table.commit(0, newest_documents(docs, stage_now(uploads, now)), outputs={"quarantine": quarantine})
     return table.read()
 
 
-def curated_bucket_rewrite(
-    spark: SparkSession, warehouse: str, now: dt.datetime | None = None, root: str | None = None, buckets: int = BUCKETS
-) -> DataFrame:
-    """Merges the staged documents into a curated table in buckets, and tells which buckets were rewritten.
-
-    Documents without a registration number go to the output ``null_key``.
-    """
-    uploads = uploads_log(spark, warehouse)
-    table = keyed_table(spark, root, "curated", buckets)
-    if table.latest() is None:
-        table.commit(0, registry_with_row_ids(spark, warehouse))
-    source, null_key = document_source(uploads)
-    with cached(source) as source:
-        merge_with_log(table, table.next_version(), source, stage_now(uploads, now), null_key)
-    rewritten = F.col("bucket").isin(table.latest()["buckets"])
-    return table.read().select(*CURATED_COLUMNS, table.bucket().alias("bucket")).withColumn("rewritten", rewritten)
-
-
 def run_log(log: DataFrame, known: DataFrame, offset: int | None) -> DataFrame:
     """What one replication run for each version of ``log`` inserts and updates, on top of the keys in ``known``."""
     images = log.where("_action = 'INSERT'").select("_version", KEY).distinct()
@@ -156,7 +134,7 @@ def replay_feed(table: BucketTable, log: DataFrame) -> None:
 
 def replication_runs(spark: SparkSession, warehouse: str, root: str | None = None) -> DataFrame:
     """Rebuilds the analysis table from the change feed; one row for each version with what it inserted and updated."""
-    table = keyed_table(spark, root, "analysis")
+    table = opened_table(spark, root, "analysis")
     if table.latest() is None:
         table.commit(0, spark.createDataFrame([], CURATED_DDL))
     replay_feed(table, change_log(spark, warehouse))

@@ -46,7 +46,7 @@ def read_files(listed: DataFrame, root: str) -> DataFrame:
 
 def with_whole(uploads: DataFrame) -> DataFrame:
     """Add ``_whole``: the body's variant when the whole body is one JSON value."""
-    return uploads.withColumn("_whole", J.parse_one(F.col("body")))
+    return J.computed_once(uploads, _whole=J.parse_one(F.col("body")))
 
 
 def upload_documents(uploads: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def upload_rejects(uploads: DataFrame) -> DataFrame:
 def with_first_document(uploads: DataFrame, out: str = "doc") -> DataFrame:
     """Add the first document of each upload's body (NULL when it has none)."""
     u = with_whole(uploads)
-    return u.withColumn(out, J.first_document(F.col("body"), F.col("_whole"))).drop("_whole")
+    return J.computed_once(u, **{out: J.first_document(F.col("body"), F.col("_whole"))}).drop("_whole")
 
 
 def with_document_count(uploads: DataFrame, out: str = "n_records") -> DataFrame:
