@@ -77,7 +77,7 @@ def merge_into_raw(raw: BucketTable, source: DataFrame, now: dt.datetime) -> int
         version = raw.next_version()
 
         def changes(rows: DataFrame) -> dict[str, DataFrame]:
-            changed = rows.where("_op != 'keep'").select(*RAW_COLUMNS)
+            changed = rows.where("_op != 'keep'").select(*RAW_COLUMNS, (F.col("_op") == "update").alias("_is_update"))
             return {"changes": changed.withColumn("_version", F.lit(version).cast("bigint"))}
 
         return raw.merge(version, source, lambda rows: merge_files(rows, source, ts_literal(now)), outputs=changes)
@@ -104,17 +104,19 @@ def ingest_folder(raw: BucketTable, stage: str, now: dt.datetime, days: int = 7)
 def curate(t: PipelineTables, now: dt.datetime) -> int:
     """Merge the raw documents changed since the last run into the curated table; returns the rows changed.
 
-    Per business the newest raw version counts, then the newest file. Documents
-    without a key go to the output ``null_key``.
+    Raw rows count as they are now. Of several documents of a business that of the newest file
+    wins. Documents without a key go to the output ``null_key``.
     """
     head = t.raw.latest()["version"]
     changed = t.raw.output("changes", after=t.curated.latest()["feed_offset"])
     if changed is None:
         return 0
-    order = ["_version", "s3_last_modified", "file_name"]
+    newest = changed.groupBy("file_name").agg(F.max("_version").alias("_version"))
+    changed = changed.join(newest, ["file_name", "_version"], "left_semi")
+    order = ["s3_last_modified", "file_name"]
     with cached(flatten(with_doc(changed), "doc", keep=order)) as docs:
         source = latest_per_key(docs.where(F.col(KEY).isNotNull()), KEY, order).select(*DOCUMENT_COLUMNS)
-        return merge_with_log(t.curated, t.curated.next_version(), source, now, docs.where(F.col(KEY).isNull()), head)
+        return merge_with_log(t.curated, t.curated.next_version(), source, now, {"null_key": docs.where(F.col(KEY).isNull())}, head)
 
 
 def publish(t: PipelineTables) -> int:
@@ -124,7 +126,8 @@ def publish(t: PipelineTables) -> int:
     if log is None:
         return 0
     with cached(C.latest_post_image_per_key(log, None)) as source:
-        return t.analysis.merge(t.analysis.next_version(), source, lambda rows: replicate(rows, source), head)
+        changes = lambda rows: {"changes": rows.where("_op != 'keep'").select(KEY, (F.col("_op") == "update").alias("_is_update"))}
+        return t.analysis.merge(t.analysis.next_version(), source, lambda rows: replicate(rows, source), head, changes)
 
 
 def refresh(
