@@ -82,9 +82,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``embedding``; a component x counts as
     floor(256 * x), and scores stay exact up to 2**41. Ties go to the smaller id; there
     are fewer rows if there are fewer vectors. Vectors that are null or hold null or
-    non-finite components take no part, and vectors of different widths don't meet.
+    non-finite components take no part, and vectors of different widths don't meet. Rows that
+    repeat an id are one vector, the least of them if they differ.
     """
-    good = stored(vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", "embedding"), "vectors")
+    good = vectors.where(usable("embedding") & F.col("vec_id").isNotNull())
+    good = stored(good.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vectors")
     asked = good.where(is_query)
     known, n = tiles(good, good.count())
     queries, _ = tiles(asked, asked.count())

@@ -274,11 +274,14 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, least_re
     ``component_id`` is the smallest ``vec_id`` reachable over links, and that vector is
     ``kept``. Vectors that are null, zero or empty, or hold null or non-finite
     components, and those without a label or id, link with nothing; vectors of different
-    widths don't either. Equal vectors are folded before the search. The search goes on until
+    widths don't either. Rows that repeat an id are one vector, the least of them if they
+    differ, and get the same result. Equal vectors are folded before the search. The search goes on until
     ``least_recall`` of the links are found; ``trees`` is the least number of cuts to begin with.
     """
     nonzero = F.exists("embedding", lambda x: x != 0)
-    good = stored(vectors.where(usable("embedding") & nonzero & F.col("label").isNotNull() & F.col("vec_id").isNotNull()), "vectors")
+    good = vectors.where(usable("embedding") & nonzero & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
+    good = good.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("v")).select("vec_id", "v.label", "v.embedding")
+    good = stored(good, "vectors")
     distinct = stored(
         good.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct"
     )
@@ -310,7 +313,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, least_re
         F.coalesce("component", "node").alias("_component"),
     )
     component = F.coalesce("_component", "vec_id")
-    return vectors.join(member, F.col("vec_id") == F.col("_id"), "left").select(
+    return vectors.select("vec_id").join(member, F.col("vec_id") == F.col("_id"), "left").select(
         "vec_id",
         F.coalesce("_links", F.lit(0)).cast("bigint").alias("n_links"),
         component.alias("component_id"),

@@ -71,9 +71,12 @@ def vectors(spark):
 
 
 def test_near_duplicate_vectors_equal_brute_force(spark, vectors):
-    df = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>, label int")
-    got = {r["vec_id"]: r for r in vector_dedup.near_duplicate_vectors(df).collect()}
-    assert len(got) == len(vectors)
+    """Some rows come twice, and columns are named like those that the search makes."""
+    df = spark.createDataFrame(vectors + vectors[:40], "vec_id bigint, embedding array<double>, label int")
+    df = df.withColumns(dict.fromkeys(("copies", "node", "links", "component"), F.lit("x")))
+    rows = vector_dedup.near_duplicate_vectors(df).collect()
+    got = {r["vec_id"]: r for r in rows}
+    assert len(got) == len(vectors) and len(rows) == len(vectors) + 40 and len({*map(tuple, rows)}) == len(got)
     plain = [v for v in vectors if v[0] < 1000]
     unit = np.array([v[1] for v in plain])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
@@ -103,7 +106,8 @@ def test_lone_pairs_are_found_beside_a_dense_group(spark):
 
 
 def test_nearest_vectors_equal_brute_force(spark, vectors):
-    df = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>, label int")
+    """Some rows come twice."""
+    df = spark.createDataFrame(vectors + vectors[:120], "vec_id bigint, embedding array<double>, label int")
     got = topk_search.nearest(df, F.col("vec_id") % 50 == 0, k=5).collect()
     plain = [(i, v) for i, v, _ in vectors if v and len(v) == 16 and all(x is not None and math.isfinite(x) for x in v)]
     ids, whole = np.array([i for i, _ in plain]), np.floor(256 * np.array([v for _, v in plain])).astype(np.int64)
@@ -113,6 +117,7 @@ def test_nearest_vectors_equal_brute_force(spark, vectors):
         best = [j for j in np.lexsort((ids, -scores)) if ids[j] != i][:5]
         want |= {(i, rank + 1, ids[j], scores[j]) for rank, j in enumerate(best)}
     assert {(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in got if r["query_id"] != 1000} == want
+    assert len({*map(tuple, got)}) == len(got)
 
 
 def labelled(spark, bad):
