@@ -134,7 +134,7 @@ def test_listing_stream_equals_batch(spark, scratch):
         stream = spark.readStream.schema(uploads.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
         M.start_stage_listing(spark, stream, root, ckpt).awaitTermination()
     got = {r["file_name"]: r["upload_id"] for r in M.read_listing(spark, root).collect()}
-    assert got == {"a.json": 8, "b.json": 4, "c.json": 5, "d.json": 7, "e.json": 9, "raw.json": 10}
+    assert got == {"a.json": 8, "b.json": 4, "c.json": 5, "d.json": 7, "e.json": 9, "raw.json": 11, "same.json": 13, "timeless.json": 15}
 
 
 def _change(key, name, version, row_id, action="INSERT"):
