@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagehand.llm.tables import WORD
+from stagehand.llm.tables import WORD, unused
 from stagehand.session import stored
 
 MAX_REPEATS = 3
@@ -134,6 +134,7 @@ def mix_report(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int
 def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int = 0) -> DataFrame:
     """The rows of ``docs`` in the order of the mix, each as often as the mix takes it."""
     _, _, taken = mix_plan(docs, weights, seed)
-    taken = taken.select(F.col("doc_id").alias("_id"), F.col("source").alias("_of"), F.col("finish").alias("_finish"))
-    same = docs["doc_id"].eqNullSafe(taken["_id"]) & docs["source"].eqNullSafe(taken["_of"])
-    return docs.join(taken, same).orderBy("_finish", "_id").select(docs.columns)
+    at, of, finish = (unused(name, docs) for name in ("at", "of", "finish"))
+    taken = taken.select(F.col("doc_id").alias(at), F.col("source").alias(of), F.col("finish").alias(finish))
+    same = F.col("doc_id").eqNullSafe(F.col(at)) & F.col("source").eqNullSafe(F.col(of))
+    return docs.join(taken, same).orderBy(finish, at).select(docs.columns)

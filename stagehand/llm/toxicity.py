@@ -3,8 +3,9 @@
 One transducer turns words into the symbols insult, threat, target, negation and
 report. The others read symbols and rewrite them: an insult or threat that is negated,
 aimed at somebody or reported as another's words becomes a symbol of its own. Composed,
-they are one machine that reads a clause once. A document's score adds the weights of
-what its clauses turned into, so a word counts by how it is used.
+they are one machine that reads a clause forwards; what is aimed at somebody named after it is
+found by the last one on the way back. A document's score adds the weights of what its
+clauses turned into, so a word counts by how it is used.
 
 The words that insult differ between corpora: they are learned as word beginnings from
 labelled documents, beside a short list to start from, and so are the weights.
@@ -15,7 +16,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ OUTPUTS = {
     "threat": 0.3, "threat targeted": 1.5, "threat negated": 0.0, "threat reported": 0.3,
 }
 BIAS = -2.0
-#: A negation or target reaches this many words ahead, a report to the end of its clause.
+#: A negation reaches this many words ahead, a target as many both ways, a report to the end of its clause.
 REACH = 3
 
 CLAUSE_END = re.compile(r"[.!?;:\n]")
@@ -56,6 +57,14 @@ class Transducer:
     def step(self, state: int, symbol: str) -> tuple[int, str]:
         return self.moves.get((state, symbol), (max(0, state - 1) if state <= REACH else state, symbol))
 
+    def written(self, symbols: Iterable[str]) -> list[str]:
+        """What the machine writes for a clause."""
+        state, out = 0, []
+        for symbol in symbols:
+            state, symbol = self.step(state, symbol)
+            out.append(symbol)
+        return out
+
     def then(self, other: Transducer) -> Transducer:
         """The machine that feeds this one's output to ``other``."""
         symbols = {*WORDS, "insult", "word", *OUTPUTS}
@@ -79,8 +88,9 @@ def marks(trigger: str, change: str, lasting: bool = False) -> Transducer:
     return Transducer(moves, armed + 1)
 
 
+AIMED = marks("target", "targeted")
 #: What is reported is not marked as negated or aimed as well: the first change stays.
-GRAMMAR = marks("report", "reported", lasting=True).then(marks("negation", "negated")).then(marks("target", "targeted"))
+GRAMMAR = marks("report", "reported", lasting=True).then(marks("negation", "negated")).then(AIMED)
 
 
 class Lexicon:
@@ -103,11 +113,8 @@ class Lexicon:
         while hit := self.harmful.search(text, at):
             start = max(at, *(text.rfind(c, at, hit.start()) + 1 for c in ".!?;:\n"))
             end = m.start() if (m := CLAUSE_END.search(text, hit.end())) else len(text)
-            state = 0
-            for word in WORD.finditer(text, start, end):
-                state, written = GRAMMAR.moves[state, self.symbol(word[0])]
-                if written in OUTPUTS:
-                    found[written] += 1
+            clause = GRAMMAR.written(self.symbol(word[0]) for word in WORD.finditer(text, start, end))
+            found.update(symbol for symbol in AIMED.written(reversed(clause)) if symbol in OUTPUTS)
             at = end
         return found
 
@@ -165,13 +172,18 @@ def harmful_beginnings(toxic: DataFrame, others: DataFrame, least_share: float =
     return sorted(s for s in kept if not any(s[:n] in kept for n in range(SHORTEST, len(s))))
 
 
+def strength(counts: Iterable[int]) -> np.ndarray:
+    """How much each output counts for: once is one, and every doubling adds about one more, without an end."""
+    return np.log2(1 + np.array([*counts], float))
+
+
 def fit(counts: list[tuple[Counter, int]], steps: int = 400) -> dict[str, float]:
     """Weights and bias by logistic regression that starts from, and is held near, the ones above."""
     names = list(OUTPUTS)
     prior = np.array([*OUTPUTS.values(), BIAS])
     if not counts:
         return dict(zip([*names, "bias"], prior, strict=True))
-    x = np.array([[*(min(c[n], 5) for n in names), 1] for c, _ in counts], float)
+    x = np.array([[*strength(c[n] for n in names), 1] for c, _ in counts])
     y = np.array([label for _, label in counts], float)
     weights = prior.copy()
     for _ in range(steps):
@@ -215,10 +227,11 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 1500) -> tuple[lis
 def score(text: Column | str, insults: list[str], weights: dict[str, float]) -> Column:
     """Probability that each text is toxic; a null or empty text has what the bias alone gives."""
     lexicon = Lexicon(insults)
+    by_output = np.array([weights[name] for name in OUTPUTS])
 
     def one(text: str) -> float:
-        total = weights["bias"] + sum(weights[name] * min(n, 5) for name, n in lexicon.read(text).items())
-        return float(1 / (1 + np.exp(-total)))
+        found = lexicon.read(text)
+        return float(1 / (1 + np.exp(-weights["bias"] - by_output @ strength(found[name] for name in OUTPUTS))))
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:

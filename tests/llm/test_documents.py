@@ -55,6 +55,33 @@ def test_repeated_lines_stay_in_the_last_document(docs, rows, batches):
     assert Counter((r["doc_id"], r["text"], r["n_lines"], r["n_dropped"]) for r in got) == want
 
 
+def test_ids_may_be_texts_and_any_column_name_may_be_taken(spark):
+    taken = ("at", "no_id", "gone", "kept", "line", "_gone", "_kept", "_doc_id")
+    made = [(f"d{i}", f"{i}\n{SHARED}", *taken) for i in range(8)] + [(None, f"x\n{SHARED}", *taken), (None, None, *taken)]
+    df = spark.createDataFrame(made, ["doc_id", "text", *taken])
+    got = line_dedup.drop_repeated_lines(df).collect()
+    assert {(r["doc_id"], r["text"], *(r[c] for c in taken)) for r in got} == {
+        *((f"d{i}", str(i), *taken) for i in range(7)), ("d7", f"7\n{SHARED}", *taken), (None, "x", *taken), (None, "", *taken)
+    }
+
+
+def test_runs_are_compacted_and_joined_without_a_shuffle(spark):
+    runs = line_dedup.LineRuns(spark, min_docs=2, fan_in=3)
+    batch = lambda first, doc_id: spark.range(first, first + 100).select(
+        F.col("id").cast("string").cast("binary").alias("line"), F.lit(doc_id).alias("doc_id")
+    )
+    for start in (0, 50, 80, 90):
+        runs.add(batch(start, 1000 - start))
+    assert [len(level) for level in runs.levels] == [1, 1]
+    new = batch(0, 5).groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
+    left = runs.unsettled(new)
+    assert left._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1  # that of the new lines
+    assert {int(r["line"]) for r in left.collect()} == {*range(50)}
+    counts = {int(r["line"]): (r["n_docs"], r["last_doc"]) for r in runs.counted().collect()}
+    assert (counts[10], counts[60], counts[189]) == ((1, 1000), (2, 1000), (1, 910)) and len(counts) == 190
+    runs.close()
+
+
 def slow_fingerprint(text):
     words = [w for w in re.split("[\x20\x09-\x0d]+", lowered(text or "")) if w]
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
@@ -111,13 +138,19 @@ def test_mix_follows_its_targets(spark):
     assert {r["doc_id"]: r["count"] for r in again if r["doc_id"] != 9001} == {r["doc_id"]: r["taken"] // r["size"] for r in report if r["taken"]}
 
 
+def test_columns_of_the_mix_may_have_any_name(spark):
+    taken = ("at", "of", "finish", "_id", "_of", "_finish")
+    df = spark.createDataFrame([(i, "a b", "s", *taken) for i in range(20)], ["doc_id", "text", "source", *taken])
+    assert {tuple(r)[3:] for r in mixing.mixed(df).collect()} == {taken}
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     other = " ".join(f"other{i}" for i in range(50))
     lone = " ".join(f"lone{i}" for i in range(50))
     made = [(1, LONG), (1, LONG), (2, LONG), (None, LONG), (2, other), (None, lone), (None, lone)]
-    docs = spark.createDataFrame(made, "doc_id bigint, text string")
+    docs = spark.createDataFrame([(*m, "mine", "mine") for m in made], "doc_id bigint, text string, row string, digest string")
     kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
-    assert Counter(map(tuple, kept)) == Counter([(1, LONG), (2, other), (None, lone)])
+    assert Counter(map(tuple, kept)) == Counter((*m, "mine", "mine") for m in [(1, LONG), (2, other), (None, lone)])
 
 
 def test_empty_table(spark):

@@ -148,13 +148,23 @@ def test_toxicity_of_held_out_texts(spark):
     assert accuracy(df, toxicity.score("text", insults, weights)) > 0.95
 
 
+def test_every_insult_adds_to_the_score(spark):
+    df = spark.range(1, 30).select(F.repeat(F.lit("idiot. "), F.col("id").cast("int")).alias("text"), "id")
+    weights = {**toxicity.OUTPUTS, "bias": -9.0}
+    scores = [r[0] for r in df.orderBy("id").select(toxicity.score("text", [], weights)).collect()]
+    assert all(a < b for a, b in zip(scores, scores[1:]))
+
+
 @pytest.mark.parametrize(
     "text, outputs",
     [
         ("You are an idiot.", {"insult targeted": 1}),
         ("He is not an idiot. Idiot!", {"insult negated": 1, "insult": 1}),
         ("She said that the man was an idiot", {"insult reported": 1}),
-        ("I will kill you", {"threat": 1}),
+        ("I will kill you", {"threat targeted": 1}),
+        ("She said that he would kill you", {"threat reported": 1}),
+        ("Nobody would kill time. You know.", {"threat": 1}),
+        ("idiot " * 9, {"insult": 9}),
         ("skilled idiomatic clauses", {}),
     ],
 )
