@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stagehand.llm import bpe, line_dedup, mixing, simhash, toxicity
 from stagehand.llm.queries import held_out
+from stagehand.llm.tables import unused
 from stagehand.session import stored
 from stagehand.sources.tables import read_table
 
@@ -34,15 +35,17 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Rows are numbered, since ids may be missing or repeated; a hash of the row decides between equal ids.
     """
-    numbered = docs.withColumn("_hash", F.xxhash64(*docs.columns)).withColumn("_row", F.monotonically_increasing_id())
+    row, digest = unused("row", docs), unused("digest", docs)
+    numbered = docs.withColumns({digest: F.xxhash64(*docs.columns), row: F.monotonically_increasing_id()})
     numbered = stored(numbered, "numbered")
-    groups = simhash.near_duplicate_groups(numbered.select(F.col("_row").alias("doc_id"), "text"))
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id", "_hash"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_hash", "_row")).alias("first")
-    kept = members.groupBy("component_id").agg(first).select("first._row")
+    groups = simhash.near_duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text"))
+    rows = numbered.select(F.col(row).alias("row"), "doc_id", F.col(digest).alias("digest"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows, "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest", "row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first.row")
     # The rows to drop are few, so the texts need not be dealt out again to find them.
-    others = numbered.select("_row").join(kept, "_row", "left_anti")
-    return numbered.join(others, "_row", "left_anti").select(docs.columns)
+    others = rows.join(kept, "row", "left_anti").select(F.col("row").alias(row))
+    return numbered.join(others, row, "left_anti").select(docs.columns)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
