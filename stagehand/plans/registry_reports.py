@@ -144,17 +144,12 @@ def entity_type_mismatches(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def contact_duplicates(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Normalised e-mail addresses used by two or more distinct registration numbers.
-
-    Addresses are counted first, so that only the numbers of shared ones are gathered.
-    """
-    r = registry(spark, warehouse)
-    pairs = r.select(normal_email().alias("email"), KEY).where("email != ''").distinct()
-    shared = pairs.groupBy("email").agg(F.count(F.lit(1)).alias("n_businesses")).where("n_businesses >= 2")
-    numbers = pairs.join(shared.select("email"), "email", "left_semi").groupBy("email").agg(
-        F.array_sort(F.collect_list(KEY)).alias("registration_numbers")
+    """Normalised e-mail addresses used by two or more distinct registration numbers."""
+    used = registry(spark, warehouse).select(normal_email().alias("email"), KEY).where("email != ''")
+    numbers = used.groupBy("email").agg(F.array_sort(F.collect_set(KEY)).alias("registration_numbers"))
+    return numbers.select("email", F.size("registration_numbers").cast("bigint").alias("n_businesses"), "registration_numbers").where(
+        "n_businesses >= 2"
     )
-    return shared.join(numbers, "email").select("email", "n_businesses", "registration_numbers")
 
 
 def linked(curated: DataFrame) -> DataFrame:

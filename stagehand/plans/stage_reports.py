@@ -172,13 +172,11 @@ def heavy_hitter_paths(spark: SparkSession, warehouse: str, share: float = 0.01)
 
 def key_inventory(docs: DataFrame) -> DataFrame:
     """Per top-level key and ``entity.`` key of object documents: occurrences by JSON type."""
-    objs = docs.where(is_object(F.col("doc"))).select("doc")
-    top = objs.select(F.explode(F.variant_get(F.col("doc"), "$", "map<string,variant>")).alias("k", "v"))
-    ent = objs.select(F.variant_get(F.col("doc"), "$.entity", "variant").alias("e")).where(is_object(F.col("e")))
-    sub = ent.select(F.explode(F.variant_get(F.col("e"), "$", "map<string,variant>")).alias("k", "v")).select(
-        F.concat(F.lit("entity."), F.col("k")).alias("k"), "v"
-    )
-    kv = top.unionByName(sub).select(F.col("k").alias("path"), json_kind(F.col("v")).alias("kind"))
+    members = lambda v: F.map_entries(F.variant_get(v, "$", "map<string,variant>"))
+    entity = F.variant_get(F.col("doc"), "$.entity", "variant")
+    below = F.transform(members(F.when(is_object(entity), entity)), lambda m: F.struct(F.concat(F.lit("entity."), m["key"]).alias("key"), m["value"].alias("value")))
+    every = F.concat(members(F.col("doc")), F.coalesce(below, F.array()))
+    kv = docs.where(is_object(F.col("doc"))).select(F.inline(every)).select(F.col("key").alias("path"), json_kind(F.col("value")).alias("kind"))
 
     def n(kind):
         return F.count(F.when(F.col("kind") == kind, 1)).alias(f"n_{kind}")

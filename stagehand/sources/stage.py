@@ -91,12 +91,13 @@ def current_files(uploads: DataFrame) -> DataFrame:
 
 
 def newest_version_per_file(uploads: DataFrame) -> DataFrame:
-    """Per file_name the upload with the greatest last_modified, ties to the greatest upload_id."""
-    cols = [c for c in uploads.columns if c != "file_name"]
-    latest = uploads.groupBy("file_name").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("last_modified", "upload_id")).alias("_u")
-    )
-    return latest.select("file_name", *[F.col(f"_u.{c}").alias(c) for c in cols])
+    """Per file_name the upload with the greatest last_modified, ties to the greatest upload_id.
+
+    As in :func:`current_files`, the winners are chosen without their bodies.
+    """
+    newest = uploads.groupBy("file_name").agg(F.max(F.struct("last_modified", "upload_id")).alias("_newest"))
+    newest = newest.select(F.col("_newest.upload_id").alias("_id"))
+    return uploads.join(newest, F.col("upload_id") == F.col("_id"), "left_semi")
 
 
 def within_lookback(df: DataFrame, ts_col: str, now: dt.datetime, days: int = 7) -> DataFrame:
