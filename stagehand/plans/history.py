@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.operators.flatten import flatten
@@ -13,10 +13,15 @@ from stagehand.schemas import KEY, TRACKED_COLUMNS
 from stagehand.session import stored
 from stagehand.sources import stage as S
 
-#: Documents are ordered by upload, then by place in it: room for 2^31 documents in each of 2^32 uploads.
+#: Documents are ordered by upload, then by place in it: room for 2^31 documents in each upload.
 PLACES = 1 << 31
 
 
+def document_order() -> Column:
+    """The number that orders staged documents, ``upload_id * PLACES + doc_index``; a decimal, so that any id fits."""
+    return F.col("upload_id").cast("decimal(19,0)") * F.lit(PLACES).cast("decimal(10,0)") + F.col("doc_index")
+
+
 def states(docs: DataFrame, span: int = DEFAULT_SPAN * PLACES) -> DataFrame:
     """The states that each business went through in ``docs``, with their validity.
 
@@ -41,6 +46,5 @@ def states(docs: DataFrame, span: int = DEFAULT_SPAN * PLACES) -> DataFrame:
 def business_history(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every state that each business went through in the staged documents, in order of arrival."""
     docs = flatten(S.upload_documents(uploads_log(spark, warehouse)), keep=["upload_id", "doc_index", "last_modified"])
-    seq = F.col("upload_id") * F.lit(PLACES) + F.col("doc_index")
-    keyed = docs.where(F.col(KEY).isNotNull()).select(KEY, *TRACKED_COLUMNS, "last_modified", seq.alias("seq"))
+    keyed = docs.where(F.col(KEY).isNotNull()).select(KEY, *TRACKED_COLUMNS, "last_modified", document_order().alias("seq"))
     return states(stored(keyed, "documents"))

@@ -2,8 +2,8 @@ import datetime as dt
 import random
 
 from stagehand.operators.ordered import running_sum
-from stagehand.plans.history import states
-from stagehand.schemas import KEY, SPARK_TYPES, TRACKED
+from stagehand.plans.history import business_history, states
+from stagehand.schemas import KEY, SPARK_TYPES, TRACKED, UPLOAD_DDL
 
 
 def test_running_sum_matches_brute_force(spark):
@@ -40,3 +40,12 @@ def test_states_match_a_replay_in_order(spark):
     }
     got = states(df, span=11).select(KEY, "state_no", "valid_from", "valid_to", "is_current", "n_documents", "name").collect()
     assert {(r[0], r[1]): tuple(r[2:]) for r in got} == want
+
+
+def test_uploads_may_have_any_number(spark, scratch):
+    ids = [5, 1 << 40, (1 << 63) - 1]
+    bodies = ['{"registration_number":"R","name":"%s"}' % name for name in "aab"]  # made up for the test
+    uploads = [(i, "f.json", dt.datetime(2025, 1, n + 1), len(b), b) for n, (i, b) in enumerate(zip(ids, bodies, strict=True))]
+    spark.createDataFrame(uploads, UPLOAD_DDL).write.parquet(f"{scratch}/stage_uploads.parquet")
+    got = business_history(spark, scratch).select("state_no", "name", "n_documents", "is_current").collect()
+    assert sorted(map(tuple, got)) == [(1, "a", 2, False), (2, "b", 1, True)]
