@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stagehand.operators.flatten import flatten
 from stagehand.operators.ordered import DEFAULT_SPAN, running_sum
-from stagehand.plans.history import PLACES
+from stagehand.plans.history import PLACES, document_order
 from stagehand.plans.raw_reports import raw_table, with_doc
 from stagehand.plans.registry_reports import registry
 from stagehand.plans.stage_reports import uploads_log
@@ -16,7 +16,7 @@ from stagehand.session import stored
 from stagehand.sources import stage as S
 
 #: A place where a value was stated. Greater ones count: staged before raw, then the later one.
-PLACE = "struct<staged: boolean, seq: bigint, modified: timestamp_ntz, file_name: string, doc_no: bigint>"
+PLACE = "struct<staged: boolean, seq: decimal(31,0), modified: timestamp_ntz, file_name: string, doc_no: bigint>"
 
 
 def stated(records: DataFrame, place: Column, held: bool = False) -> DataFrame:
@@ -30,7 +30,7 @@ def value_sources(curated: DataFrame, staged: DataFrame, loaded: DataFrame, span
     """For every distinct value that ``curated`` holds of a business, the last document that stated it.
 
     ``staged`` holds typed documents with ``file_name`` and ``seq``, a number that orders
-    them (``upload_id * PLACES + doc_index``); ``loaded`` those of the raw table with
+    them (see :func:`document_order`); ``loaded`` those of the raw table with
     ``file_name`` and ``s3_last_modified``, which count where no staged one has the value.
     ``n_later`` is the number of the business's staged documents after the source, which
     no longer stated the value; it counts all of them if the source isn't staged.
@@ -61,7 +61,6 @@ def value_sources(curated: DataFrame, staged: DataFrame, loaded: DataFrame, span
 def value_lineage(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every value in the curated table with the file that last stated it, or ``none`` if no file did."""
     docs = flatten(S.upload_documents(uploads_log(spark, warehouse)), keep=["upload_id", "doc_index", "file_name"])
-    seq = F.col("upload_id") * F.lit(PLACES) + F.col("doc_index")
-    staged = stored(docs.select(KEY, *TRACKED_COLUMNS, "file_name", seq.alias("seq")), "documents")
+    staged = stored(docs.select(KEY, *TRACKED_COLUMNS, "file_name", document_order().alias("seq")), "documents")
     loaded = flatten(with_doc(raw_table(spark, warehouse)), keep=["file_name", "s3_last_modified"])
     return value_sources(registry(spark, warehouse), staged, loaded)

@@ -4,8 +4,8 @@ import datetime as dt
 import random
 
 from stagehand.plans.history import PLACES
-from stagehand.plans.lineage import value_sources
-from stagehand.schemas import CURATED_DDL, KEY, TRACKED_COLUMNS
+from stagehand.plans.lineage import value_lineage, value_sources
+from stagehand.schemas import CURATED_DDL, KEY, RAW_DDL, TRACKED_COLUMNS, UPLOAD_DDL
 
 DAY = dt.datetime(2025, 3, 1)
 
@@ -68,3 +68,18 @@ def test_sources_equal_a_plain_search(spark):
     rows = [tuple(r) for r in got.collect()]
     assert set(rows) == want and len(rows) == len(want)
     assert {r[3] for r in rows} >= {"stage", "none"}
+
+
+def test_uploads_may_have_any_number(spark, scratch):
+    body = '{"registration_number":"R","name":"a"}'
+    uploads = [(i, f"{i}.json", DAY, len(body), body) for i in (5, 1 << 40, (1 << 63) - 1)]
+    held = spark.createDataFrame([("R", "a")], f"{KEY} string, name string")
+    tables = {
+        "stage_uploads": spark.createDataFrame(uploads, UPLOAD_DDL),
+        "raw_docs": spark.createDataFrame([], RAW_DDL),
+        "registry": spark.createDataFrame([], CURATED_DDL).unionByName(held, allowMissingColumns=True),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    last = (1 << 63) - 1
+    assert [tuple(r) for r in value_lineage(spark, scratch).collect()] == [("R", "name", "a", "stage", last, f"{last}.json", 0)]
