@@ -39,6 +39,8 @@ from stagehand.sources.tables import read_table
 
 DEFAULT_ROW_CAP = 50
 PREVIEW_ROWS = 5
+#: Rows of an answer that are fetched at once. Answers with fewer are counted by that, longer ones by a second job.
+FETCHED_ROWS = 100
 
 # What the model is told. A statement is planned by Spark in a session that holds this
 # one table, so these are the conditions under which an answer can run at all.
@@ -120,18 +122,8 @@ def _spark_type(host: str) -> str:
 
 
 def expressions_of(query: DataFrame) -> set[str]:
-    """Class names of all expressions in a query's analysed plan, subqueries included. Nothing runs."""
-    items = lambda seq: [seq.apply(i) for i in range(seq.size())]
-    names, plans, expressions = set(), [query._jdf.queryExecution().analyzed()], []
-    while plans:
-        plan = plans.pop()
-        plans += items(plan.children()) + items(plan.subqueries())
-        expressions += items(plan.expressions())
-    while expressions:
-        expression = expressions.pop()
-        names.add(expression.getClass().getSimpleName())
-        expressions += items(expression.children())
-    return names
+    """Class names of all operators and expressions in a query's analysed plan, subqueries included. Nothing runs."""
+    return set(re.findall(r'"class":"[^"]*?([\w$]+)"', query._jdf.queryExecution().analyzed().toJSON()))
 
 
 class Sandbox:
@@ -220,9 +212,9 @@ def _run_one(sandbox: Sandbox, table: str, sql: str, cap: int | None, execute: b
     try:
         df = df if cap is None else df.limit(cap)
         lines = df.select(F.to_json(F.struct("*")).alias("j"))
-        first = [r["j"] for r in lines.limit(PREVIEW_ROWS).collect()]
-        n = df.count() if len(first) == PREVIEW_ROWS else len(first)
-        return verdict, "rows" if n else "empty", n, df.columns, "\n".join(first), None
+        first = [r["j"] for r in lines.limit(FETCHED_ROWS).collect()]
+        n = df.count() if len(first) == FETCHED_ROWS else len(first)
+        return verdict, "rows" if n else "empty", n, df.columns, "\n".join(first[:PREVIEW_ROWS]), None
     except Exception as e:  # a failure at run time is an outcome of the turn
         return verdict, "error", None, None, None, str(e).strip() or type(e).__name__
 

@@ -70,3 +70,13 @@ def test_repair_prompt_has_the_whole_error(spark):
     failed = spark.createDataFrame([("SELECT x", "line one\nline two", "KE_DATA", "name STRING")], "sql string, error_text string, table_name string, schema_text string")
     text = Q.repair_prompt(failed).first()["repair_messages"][0]["content"]
     assert "line one\nline two" in text and "SELECT x" in text and "name STRING" in text
+
+
+def test_a_short_answer_is_counted_as_it_is_fetched(spark, tables, monkeypatch):
+    def again(_):
+        raise RuntimeError("the query ran again")
+
+    monkeypatch.setattr(type(spark.range(1)), "count", again)
+    sandbox = Q.Sandbox(spark, tables)
+    got = Q._run_one(sandbox, "KE_DATA", "SELECT explode(sequence(1, 20)) n FROM KE_DATA", None, True)
+    assert got[1:3] == ("rows", 40) and len(got[4].splitlines()) == Q.PREVIEW_ROWS
