@@ -9,8 +9,8 @@ prompts and all turns can be answered at once, with each session's memory
 then derived by ordered window steps.
 
 Generated statements run through ``spark.sql`` on the driver, because only the
-driver can plan SQL; each distinct statement is planned once and runs as a
-distributed job, and only its row count and a five-row preview come back.
+driver can plan SQL; each distinct statement is planned once, similar ones run
+in one distributed job, and only row counts and five-row previews come back.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 from pyspark.errors import AnalysisException, ParseException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagehand.functions import text as T
@@ -82,6 +82,10 @@ _PERIOD = r"(?!\s*(years?|months?|weeks?|days?|hours?|minutes?))"
 _ASKED_ROWS = rf"(?i)\b(top|first|last|latest|limit|newest|oldest)\s+\d+\b{_PERIOD}|\b\d+\s+(rows|results|records|businesses)\b"
 #: Statements planned between two writes of their outcomes.
 STATEMENT_BATCH = 200
+#: Statements that run in one job at most.
+JOB_STATEMENTS = 25
+#: Words of statements that need all rows of their table before they give any. They decide only what runs together.
+WHOLE_TABLE = r"(?i)\b(by|distinct|join|over|count|sum|avg|min|max)\b"
 
 
 # ------------------------------------------------------------------ tables
@@ -193,30 +197,71 @@ def run_statements(
     sandbox = Sandbox(spark, tables)
     path = scratch_path(spark, "outcomes")
     spark.createDataFrame([], OUTCOMES).write.parquet(path)
-    todo = statements.select("table_name", "sql", "capped").where("sql IS NOT NULL").distinct().toLocalIterator()
+    # In this order statements that differ little are neighbours, and run in one job.
+    todo = statements.select("table_name", "sql", "capped").where("sql IS NOT NULL").distinct().sort("table_name", "sql", "capped").toLocalIterator()
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         while batch := list(islice(todo, STATEMENT_BATCH)):
-            done = pool.map(lambda r: (*r, *_run_one(sandbox, r["table_name"], r["sql"], cap if r["capped"] else None, execute)), batch)
-            spark.createDataFrame(list(done), OUTCOMES).write.mode("append").parquet(path)
+            groups = _groups(batch) if execute else [[r] for r in batch]
+            done = pool.map(lambda g: _run_together(sandbox, [(r["table_name"], r["sql"], cap if r["capped"] else None) for r in g], execute), groups)
+            rows = [(*r, *outcome) for g, outcomes in zip(groups, done, strict=True) for r, outcome in zip(g, outcomes, strict=True)]
+            spark.createDataFrame(rows, OUTCOMES).write.mode("append").parquet(path)
     return spark.read.schema(OUTCOMES).parquet(path)
 
 
+def _groups(statements: list[Row]) -> list[list[Row]]:
+    """Which statements run in one job: neighbours on one table that need all of its rows.
+
+    Spark then computes what they have in common, such as equal aggregates, once. Others stop
+    after their first rows and run alone.
+    """
+    alone, whole = [], {}
+    for r in statements:
+        if re.search(WHOLE_TABLE, r["sql"]):
+            whole.setdefault(r["table_name"], []).append(r)
+        else:
+            alone.append([r])
+    return [rows[k : k + JOB_STATEMENTS] for rows in whole.values() for k in range(0, len(rows), JOB_STATEMENTS)] + alone
+
+
 def _run_one(sandbox: Sandbox, table: str, sql: str, cap: int | None, execute: bool) -> tuple:
-    verdict, df, error = sandbox.plan(table, sql)
+    return _run_together(sandbox, [(table, sql, cap)], execute)[0]
+
+
+def _run_together(sandbox: Sandbox, statements: list[tuple[str, str, int | None]], execute: bool) -> list[tuple]:
+    """The outcome of each (table, sql, cap)."""
+    plans = [sandbox.plan(table, sql) for table, sql, _ in statements]
+    queries = {i: q if cap is None else q.limit(cap) for i, ((_, q, _), (_, _, cap)) in enumerate(zip(plans, statements, strict=True)) if q is not None}
+    results = _results(queries) if execute and queries else {}
+    return [_outcome(*plan, results.get(i)) for i, plan in enumerate(plans)]
+
+
+def _results(queries: dict[int, DataFrame]) -> dict[int, tuple[int, list[str]] | Exception]:
+    """Number of rows and the first of them as JSON, or the error that stopped the query."""
+    try:
+        lines = [q.select(F.lit(i).alias("i"), F.to_json(F.struct("*")).alias("j")).limit(FETCHED_ROWS) for i, q in queries.items()]
+        first: dict[int, list[str]] = {i: [] for i in queries}
+        for r in reduce(DataFrame.unionAll, lines).collect():
+            first[r["i"]].append(r["j"])
+        return {i: (q.count() if len(first[i]) == FETCHED_ROWS else len(first[i]), first[i][:PREVIEW_ROWS]) for i, q in queries.items()}
+    except Exception as e:  # a failure at run time is an outcome of its statement alone
+        if len(queries) == 1:
+            return dict.fromkeys(queries, e)
+        ids = list(queries)
+        halves = ids[: len(ids) // 2], ids[len(ids) // 2 :]
+        return _results({i: queries[i] for i in halves[0]}) | _results({i: queries[i] for i in halves[1]})
+
+
+def _outcome(verdict: str, query: DataFrame | None, error: str | None, result: tuple[int, list[str]] | Exception | None) -> tuple:
     if verdict != "ok":
         return verdict, "rejected", None, None, None, error or verdict
-    if df is None:
+    if query is None:
         return verdict, "error", None, None, None, error
-    if not execute:
-        return verdict, None, None, df.columns, None, None
-    try:
-        df = df if cap is None else df.limit(cap)
-        lines = df.select(F.to_json(F.struct("*")).alias("j"))
-        first = [r["j"] for r in lines.limit(FETCHED_ROWS).collect()]
-        n = df.count() if len(first) == FETCHED_ROWS else len(first)
-        return verdict, "rows" if n else "empty", n, df.columns, "\n".join(first[:PREVIEW_ROWS]), None
-    except Exception as e:  # a failure at run time is an outcome of the turn
-        return verdict, "error", None, None, None, str(e).strip() or type(e).__name__
+    if result is None:
+        return verdict, None, None, query.columns, None, None
+    if isinstance(result, Exception):
+        return verdict, "error", None, None, None, str(result).strip() or type(result).__name__
+    n, first = result
+    return verdict, "rows" if n else "empty", n, query.columns, "\n".join(first), None
 
 
 # --------------------------------------------------------------- the turns

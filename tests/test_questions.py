@@ -80,3 +80,27 @@ def test_a_short_answer_is_counted_as_it_is_fetched(spark, tables, monkeypatch):
     sandbox = Q.Sandbox(spark, tables)
     got = Q._run_one(sandbox, "KE_DATA", "SELECT explode(sequence(1, 20)) n FROM KE_DATA", None, True)
     assert got[1:3] == ("rows", 40) and len(got[4].splitlines()) == Q.PREVIEW_ROWS
+
+
+def test_similar_statements_run_in_one_job_and_fail_alone(spark, monkeypatch):
+    collected = []
+    collect = type(spark.range(1)).collect
+    monkeypatch.setattr(type(spark.range(1)), "collect", lambda df: collected.append(df) or collect(df))
+    table = {"KE_DATA": lambda session: session.range(300).selectExpr("id", "id % 7 AS part")}
+    counts = [f"SELECT part, count(*) n FROM KE_DATA GROUP BY part ORDER BY part LIMIT {k}" for k in range(1, 9)]
+    schema = "table_name string, sql string, capped boolean"
+
+    def outcomes(statements):
+        rows = Q.run_statements(spark, spark.createDataFrame([("KE_DATA", s, False) for s in statements], schema), table)
+        return {r["sql"]: r for r in collect(rows)}
+
+    got = outcomes(counts)
+    assert len(collected) == 1
+    assert [got[s]["n_rows"] for s in counts] == [1, 2, 3, 4, 5, 6, 7, 7]
+    assert got[counts[1]]["preview"] == '{"part":0,"n":43}\n{"part":1,"n":43}'
+
+    failing = "SELECT sum(CAST('x' || id AS INT)) FROM KE_DATA"
+    got = outcomes([*counts, failing, "SELECT id FROM KE_DATA ORDER BY id"])
+    assert got[failing]["status"] == "error" and "CAST_INVALID_INPUT" in got[failing]["error"]
+    assert [got[s]["n_rows"] for s in counts] == [1, 2, 3, 4, 5, 6, 7, 7]
+    assert got["SELECT id FROM KE_DATA ORDER BY id"]["n_rows"] == 300
