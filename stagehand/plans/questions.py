@@ -139,6 +139,7 @@ class Sandbox:
 
     def __init__(self, spark: SparkSession, tables: dict[str, Callable[[SparkSession], DataFrame]]):
         self.sessions = {}
+        self._unsafe: dict[tuple[str, str], bool] = {}
         for name, opened in tables.items():
             session = spark.newSession()
             session.conf.set("spark.sql.runSQLOnFiles", "false")
@@ -157,7 +158,7 @@ class Sandbox:
         text = re.sub(r";\s*$", "", sql.strip())
         try:
             query = self.sessions[table].sql(f"SELECT * FROM (\n{text}\n)")
-            if expressions_of(query) & UNSAFE_EXPRESSIONS:
+            if self._is_unsafe(table, text, query):
                 return "unsafe_function", None, None
             return "ok", query, None
         except ParseException as e:
@@ -166,6 +167,16 @@ class Sandbox:
             missing = (e.getCondition() or "").startswith("TABLE_OR_VIEW_NOT_FOUND")
             return "other_table" if missing else "ok", None, str(e)
 
+    def _is_unsafe(self, table: str, text: str, query: DataFrame) -> bool:
+        """Whether the plan reaches outside. Reading a plan is slow; statements that differ only in their limit have the same expressions."""
+        shape = table, re.sub(_LIMIT, "limit", text)
+        unsafe = self._unsafe.get(shape)
+        if unsafe is None:
+            if len(self._unsafe) >= STATEMENT_BATCH:
+                self._unsafe.clear()
+            unsafe = self._unsafe[shape] = bool(expressions_of(query) & UNSAFE_EXPRESSIONS)
+        return unsafe
+
 
 def limit_requested(question: Column, sql: Column) -> Column:
     """True when the question or its SQL asks for a number of rows."""

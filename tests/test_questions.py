@@ -104,3 +104,13 @@ def test_similar_statements_run_in_one_job_and_fail_alone(spark, monkeypatch):
     assert got[failing]["status"] == "error" and "CAST_INVALID_INPUT" in got[failing]["error"]
     assert [got[s]["n_rows"] for s in counts] == [1, 2, 3, 4, 5, 6, 7, 7]
     assert got["SELECT id FROM KE_DATA ORDER BY id"]["n_rows"] == 300
+
+
+def test_plans_of_statements_that_differ_in_their_limit_are_read_once(spark, tables, monkeypatch):
+    read = []
+    monkeypatch.setattr(Q, "expressions_of", lambda query, f=Q.expressions_of: read.append(query) or f(query))
+    sandbox = Q.Sandbox(spark, tables)
+    assert {sandbox.plan("KE_DATA", f"SELECT name FROM KE_DATA LIMIT {k}")[0] for k in range(5)} == {"ok"}
+    assert len(read) == 1
+    unsafe = "SELECT reflect('java.lang.Math', 'abs', -1) FROM KE_DATA LIMIT {}"
+    assert [sandbox.plan("KE_DATA", unsafe.format(k))[0] for k in (1, 2)] == ["unsafe_function"] * 2
