@@ -72,7 +72,8 @@ def due_files(raw: BucketTable, files: DataFrame, now: dt.datetime) -> DataFrame
 def merge_into_raw(raw: BucketTable, source: DataFrame, now: dt.datetime) -> int:
     """Merge files with their first documents into the raw table; returns the raw rows changed."""
     with cached(source) as source:
-        if source.isEmpty():
+        touched = raw.buckets_of(source)
+        if not touched:
             return 0
         version = raw.next_version()
 
@@ -80,7 +81,7 @@ def merge_into_raw(raw: BucketTable, source: DataFrame, now: dt.datetime) -> int
             changed = rows.where("_op != 'keep'").select(*RAW_COLUMNS, (F.col("_op") == "update").alias("_is_update"))
             return {"changes": changed.withColumn("_version", F.lit(version).cast("bigint"))}
 
-        return raw.merge(version, source, lambda rows: merge_files(rows, source, ts_literal(now)), outputs=changes)
+        return raw.merge(version, source, lambda rows: merge_files(rows, source, ts_literal(now)), outputs=changes, touched=touched)
 
 
 def ingest(t: PipelineTables, uploads: DataFrame, now: dt.datetime, days: int = 7) -> int:

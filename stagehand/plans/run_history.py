@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.plans.pipeline import PipelineTables, curate, ingest, publish
-from stagehand.sources.store import BucketTable
+from stagehand.sources.store import BucketTable, one_row
 
 RUN_DDL = (
     "name string, batch_id bigint, scheduled_time timestamp_ntz, query_start_time timestamp_ntz, completed_time timestamp_ntz, "
@@ -45,9 +45,9 @@ class RunLog:
         It is skipped when ``source``, the table whose changes it takes, has none that ``target`` hasn't
         consumed. An error leaves it ``FAILED``, and what it should have taken waits for the next run.
         """
-        known = self.read().where((F.col("name") == name) & (F.col("batch_id") == batch_id)).first()
+        known = self.read().where((F.col("name") == name) & (F.col("batch_id") == batch_id)).collect()
         if known:
-            return known["state"]
+            return known[0]["state"]
         row = dict.fromkeys(c.split()[0] for c in RUN_DDL.split(", ")) | {"name": name, "batch_id": batch_id, "scheduled_time": scheduled}
         target.finish()
         before = target.latest()
@@ -62,7 +62,7 @@ class RunLog:
             except Exception as error:  # whatever stops a task belongs into the history
                 row |= {"state": "FAILED", "error_message": str(error)}
             row["completed_time"] = _utc_now()
-        self.spark.createDataFrame([row], RUN_DDL).coalesce(1).write.mode("append").parquet(self.path)
+        one_row(self.spark, RUN_DDL, row).write.mode("append").parquet(self.path)
         return row["state"]
 
 

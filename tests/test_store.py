@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stagehand.sources.store import BucketTable
+from stagehand.sources.store import BucketTable, cached
 
 
 def _upper(source):
@@ -78,3 +78,21 @@ def test_a_batch_that_stopped_half_way_is_finished(spark, scratch, monkeypatch,
     assert again.is_committed(1) and again.latest()["version"] == 1
     assert sorted(map(tuple, again.read().collect())) == [("a", "new"), ("b", "x")]
     assert again.output("changes", after=0).where("_op = 'update'").count() == 1
+
+
+def test_unchanged_notes_are_fetched_once(spark, scratch):
+    table = BucketTable(spark, scratch, "k")
+    rows = spark.createDataFrame([("a", "x")], "k string, v string")
+    table.commit(0, rows)
+    assert table.latest()["version"] == 0
+    spark.sparkContext.setJobGroup(scratch, "looks at the notes")
+    assert table.is_committed(0) and not table.is_committed(1) and table.latest()["version"] == 0 and table.next_version() == 1
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)
+    BucketTable(spark, scratch, "k").commit(1, rows)
+    assert table.latest()["version"] == 1
+
+
+def test_what_is_kept_for_several_passes_has_few_partitions_when_small(spark):
+    rows = spark.range(100).withColumnRenamed("id", "k")
+    with cached(rows.hint("merge").join(rows, "k", "full_outer")) as kept:
+        assert kept.count() == 100 and kept.rdd.getNumPartitions() == 1
