@@ -9,7 +9,7 @@ prompts and all turns can be answered at once, with each session's memory
 then derived by ordered window steps.
 
 Generated statements run through ``spark.sql`` on the driver, because only the
-driver can plan SQL; each distinct statement is planned once, similar ones run
+driver can plan SQL; statements that differ only in their limit run once, similar ones run
 in one distributed job, and only row counts and five-row previews come back.
 """
 
@@ -19,7 +19,7 @@ import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
-from itertools import islice
+from itertools import groupby, islice
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -80,10 +80,12 @@ UNSAFE_EXPRESSIONS = {"CallMethodViaReflection", "ScalaUDF", "PythonUDF", "Pytho
 _LIMIT = r"(?i)\blimit\s+\d+"
 _PERIOD = r"(?!\s*(years?|months?|weeks?|days?|hours?|minutes?))"
 _ASKED_ROWS = rf"(?i)\b(top|first|last|latest|limit|newest|oldest)\s+\d+\b{_PERIOD}|\b\d+\s+(rows|results|records|businesses)\b"
-#: Statements planned between two writes of their outcomes.
+#: Statements planned between two writes of their outcomes, and variants of one that are kept together.
 STATEMENT_BATCH = 200
 #: Statements that run in one job at most.
 JOB_STATEMENTS = 25
+#: A statement's own limit. Without remarks, a limit at the very end belongs to the whole statement.
+LAST_LIMIT = re.compile(r"(?is)^(?!.*(?:--|/\*))(.*\S)\s+limit\s+(\d{1,9})\s*;?\s*$")
 #: Words of statements that need all rows of their table before they give any. They decide only what runs together.
 WHOLE_TABLE = r"(?i)\b(by|distinct|join|over|count|sum|avg|min|max)\b"
 
@@ -203,34 +205,74 @@ def run_statements(
     (first five rows as JSON lines) and ``error``, the whole message. With ``capped``
     true the result is limited to ``cap`` rows. Without ``execute`` accepted
     statements are only planned. Outcomes are appended to a table batch by batch, so
-    the driver never holds more than one batch.
+    the driver never holds more than one batch. Statements that differ only in their last
+    limit run once, with the greatest of these limits: the others' answers are its first rows.
     """
     sandbox = Sandbox(spark, tables)
     path = scratch_path(spark, "outcomes")
     spark.createDataFrame([], OUTCOMES).write.parquet(path)
     # In this order statements that differ little are neighbours, and run in one job.
-    todo = statements.select("table_name", "sql", "capped").where("sql IS NOT NULL").distinct().sort("table_name", "sql", "capped").toLocalIterator()
+    distinct = statements.select("table_name", "sql", "capped").where("sql IS NOT NULL").distinct().sort("table_name", "capped", "sql")
+    alike = groupby(distinct.toLocalIterator(), lambda r: (r["table_name"], r["capped"], _without_limit(r["sql"])[0]))
+    families = (Family(part, cap) for _, rows in alike for part in iter(lambda rows=rows: list(islice(rows, STATEMENT_BATCH)), []))
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        while batch := list(islice(todo, STATEMENT_BATCH)):
-            groups = _groups(batch) if execute else [[r] for r in batch]
-            done = pool.map(lambda g: _run_together(sandbox, [(r["table_name"], r["sql"], cap if r["capped"] else None) for r in g], execute), groups)
-            rows = [(*r, *outcome) for g, outcomes in zip(groups, done, strict=True) for r, outcome in zip(g, outcomes, strict=True)]
+        while batch := list(islice(families, STATEMENT_BATCH)):
+            groups = _groups(batch) if execute else [[f] for f in batch]
+            done = pool.map(lambda g: _run_together(sandbox, [f.widest for f in g], execute), groups)
+            widest = [(f, outcome) for g, outcomes in zip(groups, done, strict=True) for f, outcome in zip(g, outcomes, strict=True)]
+            rows = [row for rows in pool.map(lambda w: w[0].outcomes(sandbox, w[1], execute), widest) for row in rows]
             spark.createDataFrame(rows, OUTCOMES).write.mode("append").parquet(path)
     return spark.read.schema(OUTCOMES).parquet(path)
 
 
-def _groups(statements: list[Row]) -> list[list[Row]]:
+def _without_limit(sql: str) -> tuple[str, int | None]:
+    """A statement without its last limit, and that limit."""
+    found = LAST_LIMIT.match(sql)
+    return (found[1], int(found[2])) if found else (sql, None)
+
+
+class Family:
+    """Statements that are equal but for their last limit. ``widest`` is the (table, sql, cap) with the greatest one."""
+
+    def __init__(self, statements: list[Row], cap: int | None):
+        self.statements = statements
+        self.limits = [_without_limit(r["sql"])[1] for r in statements]
+        self.first = max(range(len(statements)), key=lambda i: self.limits[i] or 0)
+        self.cap = cap if statements[0]["capped"] else None
+        self.widest = self._run(self.first)
+
+    def _run(self, i: int) -> tuple[str, str, int | None]:
+        return self.statements[i]["table_name"], self.statements[i]["sql"], self.cap
+
+    def outcomes(self, sandbox: Sandbox, widest: tuple, execute: bool) -> list[tuple]:
+        """Each statement with its outcome, given that of the widest one. If that failed, the others run themselves, for their own messages."""
+        verdict, status, n, columns, preview, error = widest
+        rows = []
+        for i, (r, limit) in enumerate(zip(self.statements, self.limits, strict=True)):
+            if i == self.first or (error is None and n is None):
+                outcome = widest
+            elif error is not None:
+                outcome = _run_together(sandbox, [self._run(i)], execute)[0]
+            else:
+                kept = min(n, limit)
+                outcome = verdict, "rows" if kept else "empty", kept, columns, "\n".join(preview.split("\n")[:kept]), None
+            rows.append((*r, *outcome))
+        return rows
+
+
+def _groups(families: list[Family]) -> list[list[Family]]:
     """Which statements run in one job: neighbours on one table that need all of its rows.
 
     Spark then computes what they have in common, such as equal aggregates, once. Others stop
     after their first rows and run alone.
     """
     alone, whole = [], {}
-    for r in statements:
-        if re.search(WHOLE_TABLE, r["sql"]):
-            whole.setdefault(r["table_name"], []).append(r)
+    for f in families:
+        table, sql, _ = f.widest
+        if re.search(WHOLE_TABLE, sql):
+            whole.setdefault(table, []).append(f)
         else:
-            alone.append([r])
+            alone.append([f])
     return [rows[k : k + JOB_STATEMENTS] for rows in whole.values() for k in range(0, len(rows), JOB_STATEMENTS)] + alone
 
 

@@ -114,3 +114,29 @@ def test_plans_of_statements_that_differ_in_their_limit_are_read_once(spark, tab
     assert len(read) == 1
     unsafe = "SELECT reflect('java.lang.Math', 'abs', -1) FROM KE_DATA LIMIT {}"
     assert [sandbox.plan("KE_DATA", unsafe.format(k))[0] for k in (1, 2)] == ["unsafe_function"] * 2
+
+
+def test_statements_that_differ_in_their_last_limit_run_once(spark, monkeypatch):
+    ran = []
+    monkeypatch.setattr(Q, "_results", lambda queries, f=Q._results: ran.extend(queries) or f(queries))
+    table = {"KE_DATA": lambda session: session.range(300)}
+    limited = {f"SELECT id FROM KE_DATA ORDER BY id LIMIT {k}{end}": k for k in (0, 2, 7, 150) for end in ("", ";")}
+    others = {
+        "SELECT id FROM KE_DATA ORDER BY id": 300,
+        "SELECT id FROM KE_DATA ORDER BY id -- LIMIT 5": 300,
+        "SELECT id FROM KE_DATA WHERE id IN (SELECT id FROM KE_DATA LIMIT 3)": 3,
+    }
+    asked = spark.createDataFrame([("KE_DATA", s, False) for s in limited | others], "table_name string, sql string, capped boolean")
+    got = {r["sql"]: r for r in Q.run_statements(spark, asked, table).collect()}
+    assert {s: r["n_rows"] for s, r in got.items()} == limited | others
+    assert got["SELECT id FROM KE_DATA ORDER BY id LIMIT 2"]["preview"] == '{"id":0}\n{"id":1}'
+    assert got["SELECT id FROM KE_DATA ORDER BY id LIMIT 0"]["status"] == "empty"
+    assert len(ran) <= 1 + len(others)
+
+
+def test_variants_of_a_failing_statement_have_their_own_outcomes(spark):
+    table = {"KE_DATA": lambda session: session.range(0, 300, 1, 1)}
+    sql = "SELECT CAST(if(id > 20, 'x', '1') AS INT) n FROM KE_DATA LIMIT {}"
+    asked = spark.createDataFrame([("KE_DATA", sql.format(k), False) for k in (3, 50)], "table_name string, sql string, capped boolean")
+    got = {r["sql"]: r["status"] for r in Q.run_statements(spark, asked, table).collect()}
+    assert got == {sql.format(3): "rows", sql.format(50): "error"}
