@@ -169,3 +169,15 @@ def test_curated_stream_keeps_documents_without_a_key(spark, scratch):
     SP.curated_handler(spark, scratch)(uploads, 0)
     assert [(r[KEY], r["name"]) for r in table.read().collect()] == [("R1", "one")]
     assert [(r["file_name"], r["name"]) for r in table.output("null_key").collect()] == [("1.json", "nobody")]
+
+
+def test_documents_take_no_part_in_ordering_uploads(spark, monkeypatch):
+    ordered = []
+    monkeypatch.setattr(SP, "previous_in_group", lambda df, *a, f=SP.previous_in_group, **k: ordered.append(df.columns) or f(df, *a, **k))
+    now = dt.datetime(2025, 3, 8)
+    raw = spark.createDataFrame([("a", now, now, "1")], "file_name string, s3_last_modified timestamp_ntz, load_timestamp timestamp_ntz, raw_data string")
+    later = [(k, "a", now + dt.timedelta(hours=k), 1, str(k + 1)) for k in (1, 2)]
+    uploads = spark.createDataFrame(later, "upload_id bigint, file_name string, last_modified timestamp_ntz, size bigint, body string")
+    rows = SP.upload_changes(SP.with_row_ids(raw), uploads, now, now).orderBy("_version", "_action").collect()
+    assert [(r["_version"], r["_action"], r["raw_data"]) for r in rows] == [(1, "DELETE", "1"), (1, "INSERT", "2"), (2, "DELETE", "2"), (2, "INSERT", "3")]
+    assert ordered and not any("raw_data" in columns or "body" in columns for columns in ordered)
