@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stagehand.schemas import CHANGE_COLUMNS
 from stagehand.sources import stage as S
-from stagehand.sources.store import BucketTable
+from stagehand.sources.store import BucketTable, cached
 from stagehand.streaming.pipeline import _versioned_handler, run_stream
 
 LISTING_DDL = "file_name string, upload_id bigint, size bigint, last_modified timestamp_ntz"
@@ -104,7 +104,7 @@ def start_change_counts(spark: SparkSession, changes: DataFrame, root: str, chec
     """Per-version change counts from a streamed change log, each distinct row counted once.
 
     Repeated deliveries are removed by the stream's own deduplication state
-    (``dropDuplicates`` over all columns, kept in the checkpoint), so a repeat
+    (``dropDuplicates`` over a digest of all columns, kept in the checkpoint), so a repeat
     arriving batches later is still recognised. Rows touched per version are a
     (version, row id) set, since a version's rows may span batches.
     """
@@ -114,11 +114,18 @@ def start_change_counts(spark: SparkSession, changes: DataFrame, root: str, chec
         counts.commit(-1, _empty(spark, COUNTS_DDL))
     if touched.latest() is None:
         touched.commit(-1, _empty(spark, TOUCHED_DDL))
-    distinct_rows = changes.select(*CHANGE_COLUMNS).dropDuplicates()
+    digest = F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in CHANGE_COLUMNS])), 256)
+    counted = changes.select("_version", "_action", "_is_update", "_row_id", digest.alias("_digest"))
+    distinct_rows = counted.dropDuplicates(["_digest"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if counts.is_committed(batch_id) or batch.isEmpty():
-            return
+        if not counts.is_committed(batch_id):
+            # Every pass over the batch would look up all its rows in the deduplication state again.
+            with cached(batch.drop("_digest")) as rows:
+                if not rows.isEmpty():
+                    count(rows, batch_id)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
         add = batch.groupBy("_version").agg(
             F.count(F.when((F.col("_action") == "INSERT") & ~F.col("_is_update"), 1)).alias("n_inserts"),
             F.count(F.when((F.col("_action") == "INSERT") & F.col("_is_update"), 1)).alias("n_updates"),

@@ -181,3 +181,18 @@ def test_documents_take_no_part_in_ordering_uploads(spark, monkeypatch):
     rows = SP.upload_changes(SP.with_row_ids(raw), uploads, now, now).orderBy("_version", "_action").collect()
     assert [(r["_version"], r["_action"], r["raw_data"]) for r in rows] == [(1, "DELETE", "1"), (1, "INSERT", "2"), (2, "DELETE", "2"), (2, "INSERT", "3")]
     assert ordered and not any("raw_data" in columns or "body" in columns for columns in ordered)
+
+
+def test_change_counts_look_up_each_row_once(spark, scratch):
+    """Repeats count once, also in a later batch; rows that differ by a microsecond or by a null are different ones."""
+    row = dict.fromkeys(CHANGE_COLUMNS) | {KEY: "A", "updated_at": NOW, "_action": "INSERT", "_is_update": True, "_row_id": "r", "_version": 1}
+    other = [row | {"updated_at": NOW + D(microseconds=1)}, row | {"name": ""}, row | {"_action": "DELETE"}]
+    looked_up = 0
+    for rows in ([row, row, *other], [row, row | {"_row_id": "s"}]):
+        arrived = spark.createDataFrame([tuple(r[c] for c in CHANGE_COLUMNS) for r in rows], spark.createDataFrame([], CHANGE_DDL).select(*CHANGE_COLUMNS).schema)
+        arrived.write.mode("append").parquet(f"{scratch}/in")
+        query = M.start_change_counts(spark, spark.readStream.schema(arrived.schema).parquet(f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        looked_up += sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"])
+    assert [tuple(r) for r in M.read_change_counts(spark, f"{scratch}/out").collect()] == [(1, 0, 4, 1, 2)]
+    assert looked_up == 5
