@@ -96,3 +96,14 @@ def test_what_is_kept_for_several_passes_has_few_partitions_when_small(spark):
     rows = spark.range(100).withColumnRenamed("id", "k")
     with cached(rows.hint("merge").join(rows, "k", "full_outer")) as kept:
         assert kept.count() == 100 and kept.rdd.getNumPartitions() == 1
+
+
+def test_rows_are_written_once_and_read_as_they_were(spark, scratch):
+    table = BucketTable(spark, scratch, "k")
+    table.commit(0, spark.range(100).select(F.col("id").cast("string").alias("k"), F.lit("old").alias("v")))
+    before = table.read()
+    source = spark.range(100).select(F.col("id").cast("string").alias("k"), F.lit("new").alias("v"))
+    assert table.merge(1, source, _upper(source)) == 100
+    assert {r["v"] for r in before.collect()} == {"old"} and {r["v"] for r in table.read().collect()} == {"new"}
+    written = spark.read.option("recursiveFileLookup", "true").schema("k string, v string").parquet(scratch)
+    assert written.where("v = 'new'").count() == 100
